@@ -2,14 +2,16 @@
 
 Each round is a handful of joins and grouped aggregates over edge tables;
 the driver only loops over rounds and reads one scalar per round to decide
-whether to stop. Round results are checkpointed to the shared folder, so
-plans stay short and a lost executor costs at most one round.
+whether to stop. Round results are written as tables under the shared
+checkpoint folder and read back, so plans stay short and a lost executor
+costs at most one round.
 """
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockwave.plans.storage import cut_lineage
+from stockwave.plans.storage import Rounds
 
 
 def user_influence_rank(
@@ -17,6 +19,7 @@ def user_influence_rank(
     damping: float = 0.85,
     tolerance: float = 1e-7,
     max_rounds: int = 500,
+    rounds_per_cut: int = 4,
 ) -> DataFrame:
     """PageRank of users, where a subscriber retweeting from a user endorses that user.
 
@@ -26,33 +29,45 @@ def user_influence_rank(
     evenly over all N users. Rounds stop when no rank changes by more than
     ``tolerance`` relative to itself; the result then lies within about
     ``tolerance * damping / (1 - damping)`` of the fixed point.
+
+    Edges, nodes and ranks are hash-partitioned by node id and kept in memory
+    (spilling to disk), so a round joins them without moving them and has a
+    single shuffle: the rank each user receives. The round's one action
+    returns the largest relative change and the rank mass of users that
+    endorse nobody. Every ``rounds_per_cut`` rounds the ranks are written to
+    the shared folder and read back, which bounds what a lost executor must
+    recompute.
     """
+    spark = retweets.sparkSession
+    rounds = Rounds(spark, "influence_rank")
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keep = StorageLevel.MEMORY_AND_DISK
     u, s = F.col("USER_ID"), F.col("SUBSCRIBER_ID")
     weights = (
         retweets.where(u.isNotNull() & s.isNotNull() & (u != s))
-        .groupBy(s.alias("src"), u.alias("dst"))
+        .groupBy(s.alias("id"), u.alias("dst"))
         .agg(F.count(F.lit(1)).alias("w"))
     )
-    out_weight = weights.groupBy("src").agg(F.sum("w").alias("total"))
-    edges = cut_lineage(
-        weights.join(out_weight, "src").select("src", "dst", (F.col("w") / F.col("total")).alias("share"))
-    )
-    nodes = cut_lineage(
-        weights.select(F.col("src").alias("id"))
-        .union(weights.select(F.col("dst").alias("id")))
+    out_weight = weights.groupBy("id").agg(F.sum("w").alias("total"))
+    edges = rounds.save(weights.join(out_weight, "id").select("id", "dst", (F.col("w") / F.col("total")).alias("share")))
+    edges = edges.repartition(parts, "id").persist(keep)
+    nodes = rounds.save(
+        edges.select("id")
+        .union(edges.select(F.col("dst").alias("id")))
         .distinct()
-        .join(out_weight.select(F.col("src").alias("id"), F.lit(False).alias("dangling")), "id", "left")
+        .join(out_weight.select("id", F.lit(False).alias("dangling")), "id", "left")
         .select("id", F.coalesce("dangling", F.lit(True)).alias("dangling"))
     )
-    n = nodes.count()
+    nodes = nodes.repartition(parts, "id").persist(keep)
+    n, dangling_count = nodes.agg(F.count(F.lit(1)), F.count(F.when(F.col("dangling"), 1))).first()
     if n == 0:
         return nodes.select(F.col("id").alias("USER_ID"), F.lit(0.0).alias("rank"))
     ranks = nodes.withColumn("rank", F.lit(1.0 / n))
-    dangling_mass = ranks.where("dangling").agg(F.sum("rank")).first()[0] or 0.0
+    dangling_mass = dangling_count / n
     base = (1.0 - damping) / n
-    for _ in range(max_rounds):
+    for done in range(1, max_rounds + 1):
         received = (
-            edges.join(ranks.select(F.col("id").alias("src"), "rank"), "src")
+            edges.join(ranks.select("id", "rank"), "id")
             .groupBy(F.col("dst").alias("id"))
             .agg(F.sum(F.col("rank") * F.col("share")).alias("received"))
         )
@@ -62,7 +77,9 @@ def user_influence_rank(
             "dangling",
             (F.lit(base) + F.lit(damping) * (F.coalesce("received", F.lit(0.0)) + spread)).alias("rank"),
         )
-        new = cut_lineage(new)
+        if done % rounds_per_cut == 0:
+            new = rounds.save(new).repartition(parts, "id")
+        new = new.persist(keep)
         change, dangling_mass = (
             new.join(ranks.select("id", F.col("rank").alias("old")), "id")
             .agg(
@@ -71,10 +88,14 @@ def user_influence_rank(
             )
             .first()
         )
+        ranks.unpersist()
         ranks = new
         if change < tolerance:
             break
-    return ranks.select(F.col("id").alias("USER_ID"), "rank")
+    result = rounds.save(ranks.select(F.col("id").alias("USER_ID"), "rank"))
+    for cached in (ranks, edges, nodes):
+        cached.unpersist()
+    return result
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -109,7 +130,11 @@ def retweet_communities(retweets: DataFrame, max_rounds: int = 200) -> DataFrame
     "Connected Components in MapReduce and Beyond" (SoCC 2014): every round
     is linear in the edges, no node's neighbourhood is paired up, and the
     edge set converges to one star per component centred on its smallest id.
+    A round is one job writing the new edge set and one comparing it with the
+    previous set (a full outer join counting unmatched edges).
     """
+    spark = retweets.sparkSession
+    rounds = Rounds(spark, "communities")
     u, s = F.col("USER_ID"), F.col("SUBSCRIBER_ID")
     nodes = (
         retweets.where(u.isNotNull())
@@ -117,18 +142,22 @@ def retweet_communities(retweets: DataFrame, max_rounds: int = 200) -> DataFrame
         .union(retweets.where(s.isNotNull()).select(s.alias("id")))
         .distinct()
     )
-    edges = cut_lineage(
+    edges = rounds.save(
         retweets.where(u.isNotNull() & s.isNotNull() & (u != s))
         .select(F.greatest(u, s).alias("hi"), F.least(u, s).alias("lo"))
         .distinct()
     )
-    size = edges.count()
     for _ in range(max_rounds):
-        nxt = cut_lineage(_small_star(_large_star(edges)))
-        nxt_size = nxt.count()
-        same = nxt_size == size and nxt.subtract(edges).isEmpty()
-        edges, size = nxt, nxt_size
-        if same:
+        nxt = rounds.save(_small_star(_large_star(edges)))
+        settled = (
+            nxt.withColumn("_new", F.lit(1))
+            .join(edges.withColumn("_old", F.lit(1)), ["hi", "lo"], "full_outer")
+            .where(F.col("_new").isNull() | F.col("_old").isNull())
+            .isEmpty()
+        )
+        rounds.discard(edges)
+        edges = nxt
+        if settled:
             break
     centre = edges.groupBy("hi").agg(F.min("lo").alias("centre"))
     return nodes.join(centre, nodes["id"] == centre["hi"], "left").select(
@@ -143,35 +172,39 @@ def message_distances(retweets: DataFrame, message_users: DataFrame, max_rounds:
     owners are at distance 0, and each round follows the distinct edges
     carrying the message out of the newest frontier, keeping pairs not seen
     before. Depth is unbounded; the search stops when a frontier is empty.
-    Returns (USER_ID, MESSAGE_ID, dist).
+    Every frontier is written once; the pairs seen so far are the union of the
+    written frontiers. Returns (USER_ID, MESSAGE_ID, dist).
     """
+    spark = retweets.sparkSession
+    rounds = Rounds(spark, "cascade_distances")
     m = F.col("MESSAGE_ID")
     owners = (
         message_users.where(F.col("USER_ID").isNotNull() & m.isNotNull())
         .select("USER_ID", "MESSAGE_ID")
         .distinct()
     )
-    hops = cut_lineage(
+    hops = rounds.save(
         retweets.where(F.col("USER_ID").isNotNull() & F.col("SUBSCRIBER_ID").isNotNull() & m.isNotNull())
         .select("USER_ID", "SUBSCRIBER_ID", "MESSAGE_ID")
         .distinct()
         .join(owners.select("MESSAGE_ID").distinct(), "MESSAGE_ID", "left_semi")
     )
-    seen = cut_lineage(owners.withColumn("dist", F.lit(0)))
-    frontier = seen
+    frontier = rounds.save(owners.withColumn("dist", F.lit(0)))
+    seen = frontier
     for depth in range(1, max_rounds + 1):
         reached = (
             frontier.select("USER_ID", "MESSAGE_ID")
             .join(hops, ["USER_ID", "MESSAGE_ID"])
             .select(F.col("SUBSCRIBER_ID").alias("USER_ID"), "MESSAGE_ID")
             .distinct()
-            .join(seen, ["USER_ID", "MESSAGE_ID"], "left_anti")
+            .join(seen.select("USER_ID", "MESSAGE_ID"), ["USER_ID", "MESSAGE_ID"], "left_anti")
             .withColumn("dist", F.lit(depth))
         )
-        frontier = cut_lineage(reached)
+        frontier = rounds.save(reached)
         if frontier.isEmpty():
             break
-        seen = cut_lineage(seen.unionByName(frontier))
+        seen = seen.unionByName(frontier)
+    rounds.discard(hops)
     return seen
 
 

@@ -4,7 +4,7 @@ Everything goes under the shared folder the cluster names in
 ``spark.checkpoint.dir``. Only when the session names none (a local run) is a
 fresh temporary folder taken and registered as the checkpoint folder. Every
 job writes to a new, uniquely named sub-folder, so no run overwrites another
-run's files and nothing needs deleting.
+run's files.
 """
 
 import os
@@ -32,11 +32,35 @@ def work_path(spark: SparkSession, name: str) -> str:
     return os.path.join(shared_root(spark), "stockwave", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the reliable checkpoint folder and return it with a short plan.
+class Rounds:
+    """Round results of an iterative job, written as Parquet tables under one new folder.
 
-    Used between rounds of iterative jobs, so a lost executor recomputes at
-    most one round and plans do not grow with the number of rounds.
+    Reading a round back gives a plan that starts at a file scan, so plans do
+    not grow with the number of rounds and a lost executor recomputes at most
+    the current round. Rounds a job no longer needs are deleted; only folders
+    written by this object are ever deleted.
     """
-    shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark = spark
+        self.root = work_path(spark, name)
+        self.count = 0
+        self._paths: dict[int, str] = {}
+
+    def save(self, df: DataFrame) -> DataFrame:
+        """Write ``df`` as the next round and return it read back."""
+        self.count += 1
+        path = f"{self.root}/round-{self.count:05d}"
+        df.write.parquet(path)
+        saved = self.spark.read.parquet(path)
+        self._paths[id(saved)] = path
+        return saved
+
+    def discard(self, saved: DataFrame) -> None:
+        """Delete a round returned by :meth:`save` once nothing will read it again."""
+        path = self._paths.pop(id(saved), None)
+        if path is None:
+            return
+        jvm = self.spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
