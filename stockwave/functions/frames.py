@@ -42,7 +42,7 @@ def prior_max(
     df: DataFrame,
     key: str,
     order: list[str],
-    block: Column,
+    blocks: list[Column],
     value: Column,
     out: str,
 ) -> DataFrame:
@@ -50,20 +50,21 @@ def prior_max(
 
     "Earlier" follows ``order``. A plain window partitioned by the key would
     send every row of a busy key to one task, so rows are cut into blocks
-    (``block`` must be monotone in ``order``): a window inside each
-    (key, block) gives the maximum before the row within its block, a grouped
-    summary gives each block's maximum, and a window over the small summary
-    gives the maximum of all earlier blocks. The larger of the two is the
-    prefix maximum.
+    (``blocks``, ordered like ``order`` and constant over runs of it): a
+    window inside each (key, block) gives the maximum before the row within
+    its block, a grouped summary gives each block's maximum, and a window over
+    the small summary gives the maximum of all earlier blocks. The larger of
+    the two is the prefix maximum.
     """
-    blocked = df.withColumn("_block", block).withColumn("_value", value)
-    in_block = Window.partitionBy(key, "_block").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    names = [f"_block{i}" for i in range(len(blocks))]
+    blocked = df.select("*", *[b.alias(n) for b, n in zip(blocks, names)], value.alias("_value"))
+    in_block = Window.partitionBy(key, *names).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     rows = blocked.withColumn("_in_block", F.max("_value").over(in_block))
-    summary = blocked.groupBy(key, "_block").agg(F.max("_value").alias("_block_max"))
-    earlier = Window.partitionBy(key).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    summary = summary.select(key, "_block", F.max("_block_max").over(earlier).alias("_before"))
+    summary = blocked.groupBy(key, *names).agg(F.max("_value").alias("_block_max"))
+    earlier = Window.partitionBy(key).orderBy(*names).rowsBetween(Window.unboundedPreceding, -1)
+    summary = summary.select(key, *names, F.max("_block_max").over(earlier).alias("_before"))
     return (
-        rows.join(summary, [key, "_block"], "left")
+        rows.join(summary, [key, *names], "left")
         .withColumn(out, F.greatest("_in_block", "_before"))
-        .drop("_block", "_value", "_in_block", "_before")
+        .drop(*names, "_value", "_in_block", "_before")
     )

@@ -215,7 +215,7 @@ def reading_deltas(amounts: DataFrame, block_ms: int = MS_PER_DAY) -> DataFrame:
     points = known.groupBy("positionId", "eventTime").agg(F.max("amount").alias("amount"))
     block = F.floor(F.col("eventTime") / F.lit(block_ms))
     with_prev = prior_max(
-        points, "positionId", ["eventTime"], block, F.struct("eventTime", "amount"), "_prev"
+        points, "positionId", ["eventTime"], [block], F.struct("eventTime", "amount"), "_prev"
     )
     return with_prev.select(
         "positionId",
@@ -248,23 +248,27 @@ def reading_anomalies(amounts: DataFrame, min_readings: int = 10, sigmas: float
     )
 
 
-def late_readings(amounts: DataFrame, arrival: str = "arrival", block_rows: int = 1 << 20) -> DataFrame:
+def late_readings(
+    amounts: DataFrame, arrival: list[str] | None = None, block_rows: int = 1 << 20
+) -> DataFrame:
     """Readings that arrived after a newer reading of the same position had arrived.
 
-    ``arrival`` is a column giving arrival order (for a Parquet scan, the file's
-    row index). Output: the late reading, the newest time already seen for its
-    position, and how far behind it was.
+    ``arrival`` names the columns giving arrival order, most significant
+    first, the last one a row counter (for stored files: modification time,
+    path, row index). Output: the late reading, its arrival columns, the
+    newest time already seen for its position and how far behind it was.
     """
+    arrival = arrival or ["arrival"]
     known = readings(amounts)
-    block = F.floor(F.col(arrival) / F.lit(block_rows))
-    seen = prior_max(known, "positionId", [arrival], block, F.col("eventTime"), "newest_before")
+    blocks = [F.col(c) for c in arrival[:-1]] + [F.floor(F.col(arrival[-1]) / F.lit(block_rows))]
+    seen = prior_max(known, "positionId", arrival, blocks, F.col("eventTime"), "newest_before")
     return (
         seen.where(F.col("eventTime") < F.col("newest_before"))
         .select(
             "positionId",
             "amount",
             "eventTime",
-            arrival,
+            *arrival,
             "newest_before",
             (F.col("newest_before") - F.col("eventTime")).alias("lateness_ms"),
         )
