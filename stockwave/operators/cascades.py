@@ -7,7 +7,7 @@ repeated edges are separate members and a self-retweet pairs with itself.
 
 Chain counts never list chains: for a middle user B and message m, the
 number of chains through (B, m) is ``in(B, m) * out(B, m)``, so counts come
-from two grouped counts and a one-to-one join. Only
+from one grouped count of edge ends per (user, message). Only
 :func:`second_wave_paths`, whose output *is* the list of chains, joins edges
 to edges.
 
@@ -59,6 +59,37 @@ def _out_counts(retweets: DataFrame) -> DataFrame:
     )
 
 
+def edge_ends(retweets: DataFrame) -> DataFrame:
+    """Both ends of every edge carrying a known message: (B, MESSAGE_ID, i, o).
+
+    An edge is one incoming end (i = 1) at its subscriber and one outgoing
+    end (o = 1) at its user; unknown ends are dropped.
+    """
+    sides = F.array(
+        F.struct(F.col("SUBSCRIBER_ID").alias("B"), F.lit(1).alias("i"), F.lit(0).alias("o")),
+        F.struct(F.col("USER_ID").alias("B"), F.lit(0).alias("i"), F.lit(1).alias("o")),
+    )
+    return (
+        retweets.where(F.col("MESSAGE_ID").isNotNull())
+        .select("MESSAGE_ID", F.inline(sides))
+        .where(F.col("B").isNotNull())
+    )
+
+
+def in_out_counts(ends: DataFrame) -> DataFrame:
+    """Edges into and out of each (user, message), from :func:`edge_ends` rows."""
+    return ends.groupBy("B", "MESSAGE_ID").agg(F.sum("i").alias("n_in"), F.sum("o").alias("n_out"))
+
+
+def chains_per_middle_user(counts: DataFrame) -> DataFrame:
+    """Second-wave count per user from in/out counts: the sum over messages of n_in * n_out."""
+    return (
+        counts.where((F.col("n_in") > 0) & (F.col("n_out") > 0))
+        .groupBy(F.col("B").alias("SUBSCRIBER_ID"))
+        .agg(F.sum(F.col("n_in") * F.col("n_out")).alias("NUMBER_RETWEETS"))
+    )
+
+
 def second_wave_paths(retweets: DataFrame) -> DataFrame:
     """Every two-hop chain A -> B -> C carrying one message, as the full multiset.
 
@@ -79,13 +110,13 @@ def second_wave_paths(retweets: DataFrame) -> DataFrame:
 
 
 def second_wave_counts(retweets: DataFrame) -> DataFrame:
-    """Chains through each middle user B: the sum over messages of in(B, m) * out(B, m)."""
-    return (
-        _in_counts(retweets)
-        .join(_out_counts(retweets), ["B", "MESSAGE_ID"], "inner")
-        .groupBy(F.col("B").alias("SUBSCRIBER_ID"))
-        .agg(F.sum(F.col("n_in") * F.col("n_out")).alias("NUMBER_RETWEETS"))
-    )
+    """Chains through each middle user B: the sum over messages of in(B, m) * out(B, m).
+
+    One scan: every edge contributes its two ends to a single grouped count
+    per (user, message), combined map-side, so a busy user costs a handful of
+    partial rows per task.
+    """
+    return chains_per_middle_user(in_out_counts(edge_ends(retweets)))
 
 
 def rank_user_messages(counts: DataFrame, owned: DataFrame, k: int = 10) -> DataFrame:

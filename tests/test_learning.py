@@ -5,7 +5,6 @@ import random
 
 from pyspark.sql import functions as F
 
-from stockwave import schemas
 from stockwave.operators import forecast, links
 from stockwave.sources.tables import read_table, table_path
 
