@@ -240,3 +240,40 @@ def cascade_reach(retweets: DataFrame, message_users: DataFrame) -> DataFrame:
     return waved.groupBy("MESSAGE_ID").agg(
         F.countDistinct(reached).alias("reached"), F.max("wave").alias("depth")
     )
+
+
+# Reference SQL (DuckDB) over views named after the tables. The recursive
+# part is a breadth-first search: each (user, message) pair is kept at the
+# round it is first reached.
+_CASCADE_DISTANCES_CTE = """
+WITH RECURSIVE
+owners AS (
+  SELECT DISTINCT USER_ID, MESSAGE_ID FROM message_users
+  WHERE USER_ID IS NOT NULL AND MESSAGE_ID IS NOT NULL),
+hops AS (
+  SELECT DISTINCT USER_ID, SUBSCRIBER_ID, MESSAGE_ID FROM retweets
+  WHERE USER_ID IS NOT NULL AND SUBSCRIBER_ID IS NOT NULL AND MESSAGE_ID IS NOT NULL),
+dist(USER_ID, MESSAGE_ID, d) USING KEY (USER_ID, MESSAGE_ID) AS (
+  SELECT USER_ID, MESSAGE_ID, 0 FROM owners
+  UNION
+  SELECT DISTINCT h.SUBSCRIBER_ID, h.MESSAGE_ID, dist.d + 1
+  FROM dist JOIN hops h ON h.USER_ID = dist.USER_ID AND h.MESSAGE_ID = dist.MESSAGE_ID
+  WHERE NOT EXISTS (SELECT 1 FROM recurring.dist r
+                    WHERE r.USER_ID = h.SUBSCRIBER_ID AND r.MESSAGE_ID = h.MESSAGE_ID)),
+waved AS (
+  SELECT r.USER_ID, r.SUBSCRIBER_ID, r.MESSAGE_ID, CAST(dist.d + 1 AS INTEGER) AS wave
+  FROM retweets r JOIN dist ON r.USER_ID = dist.USER_ID AND r.MESSAGE_ID = dist.MESSAGE_ID)
+"""
+
+RETWEET_WAVES_SQL = _CASCADE_DISTANCES_CTE + """
+SELECT MESSAGE_ID, wave, count(*) AS edges FROM waved GROUP BY MESSAGE_ID, wave
+"""
+
+CASCADE_REACH_SQL = _CASCADE_DISTANCES_CTE + """
+SELECT w.MESSAGE_ID,
+       count(DISTINCT CASE WHEN o.USER_ID IS NULL THEN w.SUBSCRIBER_ID END) AS reached,
+       max(w.wave) AS depth
+FROM waved w
+LEFT JOIN owners o ON o.USER_ID = w.SUBSCRIBER_ID AND o.MESSAGE_ID = w.MESSAGE_ID
+GROUP BY w.MESSAGE_ID
+"""
