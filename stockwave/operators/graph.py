@@ -277,3 +277,27 @@ FROM waved w
 LEFT JOIN owners o ON o.USER_ID = w.SUBSCRIBER_ID AND o.MESSAGE_ID = w.MESSAGE_ID
 GROUP BY w.MESSAGE_ID
 """
+
+# Smallest id reachable from each node: labels spread along undirected links,
+# and a node's row is replaced only by a smaller label.
+RETWEET_COMMUNITIES_SQL = """
+WITH RECURSIVE
+nodes AS (
+  SELECT USER_ID AS id FROM retweets WHERE USER_ID IS NOT NULL
+  UNION SELECT SUBSCRIBER_ID FROM retweets WHERE SUBSCRIBER_ID IS NOT NULL),
+links AS (
+  SELECT DISTINCT USER_ID AS a, SUBSCRIBER_ID AS b FROM retweets
+  WHERE USER_ID IS NOT NULL AND SUBSCRIBER_ID IS NOT NULL AND USER_ID <> SUBSCRIBER_ID
+  UNION
+  SELECT DISTINCT SUBSCRIBER_ID, USER_ID FROM retweets
+  WHERE USER_ID IS NOT NULL AND SUBSCRIBER_ID IS NOT NULL AND USER_ID <> SUBSCRIBER_ID),
+label(id, component) USING KEY (id) AS (
+  SELECT id, id FROM nodes
+  UNION
+  SELECT l.b, min(label.component)
+  FROM label JOIN links l ON l.a = label.id
+  JOIN recurring.label r ON r.id = l.b
+  WHERE label.component < r.component
+  GROUP BY l.b)
+SELECT id AS USER_ID, component FROM label
+"""

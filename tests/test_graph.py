@@ -105,3 +105,19 @@ def test_retweet_waves_match_breadth_first_search(spark, sf001, retweets, edge_r
     got = {(r.MESSAGE_ID, r.wave): r.edges for r in graph.retweet_waves(retweets, message_users).collect()}
     assert got == _python_waves(edge_rows, owner_rows)
     assert max(w for _, w in got) >= 3
+
+
+def test_communities_on_several_components(spark):
+    # Three groups, a chain long enough to need several rounds, a self-retweet,
+    # ids seen only beside a null, and repeated edges.
+    chain = [(i + 1, i, 1) for i in range(20, 40)]
+    rows = chain + [
+        (5, 3, 1), (3, 5, 2), (7, 9, None), (9, 7, 1), (9, 7, 1),
+        (11, 11, 1), (None, 13, 1), (15, None, 2), (2, 40, 3),
+    ]
+    df = spark.createDataFrame(rows, "USER_ID long, SUBSCRIBER_ID long, MESSAGE_ID long")
+    got = {r.USER_ID: r.component for r in graph.retweet_communities(df).collect()}
+    want = {3: 3, 5: 3, 7: 7, 9: 7, 11: 11, 13: 13, 15: 15}
+    want.update({i: 2 for i in range(20, 41)})
+    want[2] = 2
+    assert got == want
