@@ -10,7 +10,7 @@ share of the readings) is split before it reaches a single task.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockwave.functions.columns import MS_PER_DAY, day_of, twice_rounded_mean
+from stockwave.functions.columns import MS_PER_DAY, day_of, mean_from_parts, twice_rounded_mean
 from stockwave.functions.frames import prior_max
 from stockwave.schemas import AMOUNT_TYPE
 
@@ -275,6 +275,76 @@ def late_readings(
     )
 
 
+def position_reading_gaps(amounts: DataFrame, block_ms: int = MS_PER_DAY) -> DataFrame:
+    """Per position, the longest interval between consecutive distinct reading times.
+
+    Positions read at fewer than two distinct times have no interval and no
+    row. Among equally long intervals the latest is reported. The previous
+    time comes from :func:`prior_max` over day blocks, so a busy position is
+    never sorted in one task.
+    """
+    times = readings(amounts).select("positionId", "eventTime").distinct()
+    block = F.floor(F.col("eventTime") / F.lit(block_ms))
+    with_prev = prior_max(times, "positionId", ["eventTime"], [block], F.col("eventTime"), "_prev")
+    gap = (F.col("eventTime") - F.col("_prev")).alias("gap")
+    longest = F.max(F.when(F.col("_prev").isNotNull(), F.struct(gap, F.col("eventTime").alias("end"))))
+    return (
+        with_prev.groupBy("positionId")
+        .agg(F.count(F.lit(1)).alias("distinct_times"), longest.alias("_g"))
+        .where(F.col("_g").isNotNull())
+        .select(
+            "positionId",
+            "distinct_times",
+            F.col("_g.gap").alias("longest_gap_ms"),
+            (F.col("_g.end") - F.col("_g.gap")).alias("gap_start"),
+            F.col("_g.end").alias("gap_end"),
+        )
+    )
+
+
+def warehouse_reading_statistics(positions: DataFrame, amounts: DataFrame) -> DataFrame:
+    """Per warehouse (as stored, null a group): positions read, readings, max, min and mean amount.
+
+    A position registered under two warehouses counts in both. Readings are
+    first reduced to one partial row per position (count, sum, max, min),
+    so the join to warehouses moves one row per position, and the mean is
+    rebuilt exactly from the summed parts (twice rounded, like the
+    per-position report).
+    """
+    places = positions.where(F.col("positionId").isNotNull()).select("positionId", "warehouse").distinct()
+    per_position = (
+        amounts.where(F.col("positionId").isNotNull())
+        .groupBy("positionId")
+        .agg(
+            F.count(F.lit(1)).alias("_rows"),
+            F.count("amount").alias("_n"),
+            F.sum("amount").alias("_total"),
+            F.max("amount").alias("_max"),
+            F.min("amount").alias("_min"),
+        )
+    )
+    return (
+        places.join(per_position, "positionId")
+        .groupBy("warehouse")
+        .agg(
+            F.count(F.lit(1)).alias("positions"),
+            F.sum("_rows").alias("readings"),
+            F.max("_max").alias("max_amount"),
+            F.min("_min").alias("min_amount"),
+            F.sum("_total").alias("_total"),
+            F.sum("_n").alias("_n"),
+        )
+        .select(
+            "warehouse",
+            "positions",
+            "readings",
+            "max_amount",
+            "min_amount",
+            mean_from_parts(F.col("_total"), F.col("_n")).alias("avg_amount"),
+        )
+    )
+
+
 # Reference SQL (DuckDB) over views named after the tables. Averages are
 # rounded exactly: the mean in millionths, half away from zero, then cents.
 LATEST_READING_TIME_SQL = """
@@ -419,3 +489,36 @@ SELECT k.positionId, k.eventTime, k.amount, s.mean, s.sd
 FROM k JOIN s ON k.positionId = s.positionId
 WHERE s.n >= 10 AND s.sd > 0 AND abs(CAST(k.amount AS DOUBLE) - s.mean) > 3 * s.sd
 """
+
+POSITION_READING_GAPS_SQL = """
+WITH t AS (
+  SELECT DISTINCT positionId, eventTime FROM amounts
+  WHERE positionId IS NOT NULL AND eventTime IS NOT NULL),
+g AS (
+  SELECT positionId, eventTime AS gap_end,
+         eventTime - lag(eventTime) OVER (PARTITION BY positionId ORDER BY eventTime) AS gap,
+         count(*) OVER (PARTITION BY positionId) AS distinct_times
+  FROM t),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY positionId ORDER BY gap DESC, gap_end DESC) AS rn
+  FROM g WHERE gap IS NOT NULL)
+SELECT positionId, distinct_times, gap AS longest_gap_ms, gap_end - gap AS gap_start, gap_end
+FROM r WHERE rn = 1
+"""
+
+WAREHOUSE_READING_STATISTICS_SQL = """
+WITH places AS (SELECT DISTINCT positionId, warehouse FROM positions WHERE positionId IS NOT NULL),
+r AS (SELECT p.warehouse, a.positionId, a.amount
+      FROM places p JOIN amounts a ON a.positionId = p.positionId),
+s AS (
+  SELECT warehouse, count(DISTINCT positionId) AS positions, count(*) AS readings,
+         max(amount) AS max_amount, min(amount) AS min_amount,
+         sum(CAST(amount * 100 AS HUGEINT)) AS c, count(amount) AS n
+  FROM r GROUP BY warehouse),
+m AS (
+  SELECT *, CASE WHEN n > 0 THEN sign(c) * ((abs(c) * 20000 + n) // (2 * n)) END AS u6 FROM s)
+SELECT warehouse, positions, readings, max_amount, min_amount,
+       CAST(CAST(sign(u6) * ((abs(u6) + 5000) // 10000) AS DECIMAL(18,0)) * CAST(0.01 AS DECIMAL(3,2))
+            AS DECIMAL(11,2)) AS avg_amount
+FROM m
+"""
