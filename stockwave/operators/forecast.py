@@ -11,7 +11,7 @@ rho ** (h / d):
 rho near 1 keeps the last level (a random walk), rho near 0 predicts the
 mean. All statistics are grouped built-in aggregates; the previous reading
 of each reading comes from :func:`reading_deltas`, which splits busy
-positions by day, so no position is sorted in one task.
+positions into time blocks, so no position is sorted in one task.
 """
 
 from pyspark.sql import DataFrame

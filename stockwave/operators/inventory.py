@@ -16,6 +16,10 @@ from stockwave.schemas import AMOUNT_TYPE
 
 # Default moment of the as-of report: 2026-10-31 00:00 UTC.
 DEFAULT_AS_OF_MS = 1_793_404_800_000
+# Time blocks that split a busy position for previous-reading windows: one
+# minute keeps a block small even when one position holds a third of all
+# readings, and the per-block summary is never larger than the readings.
+BLOCK_MS = 60_000
 
 
 def readings(amounts: DataFrame) -> DataFrame:
@@ -203,13 +207,13 @@ def position_reading_counts(amounts: DataFrame) -> DataFrame:
     )
 
 
-def reading_deltas(amounts: DataFrame, block_ms: int = MS_PER_DAY) -> DataFrame:
+def reading_deltas(amounts: DataFrame, block_ms: int = BLOCK_MS) -> DataFrame:
     """Change of stock between each reading and the previous reading of its position.
 
     Readings collapse to one per (positionId, eventTime), the largest amount.
-    The previous reading is found per day block and carried across blocks
-    (:func:`prior_max`), so a busy position is spread over its days rather than
-    sorted in one task.
+    The previous reading is found per time block and carried across blocks
+    (:func:`prior_max`), so a busy position is spread over many tasks rather
+    than sorted in one.
     """
     known = readings(amounts).where(F.col("amount").isNotNull())
     points = known.groupBy("positionId", "eventTime").agg(F.max("amount").alias("amount"))
@@ -275,12 +279,12 @@ def late_readings(
     )
 
 
-def position_reading_gaps(amounts: DataFrame, block_ms: int = MS_PER_DAY) -> DataFrame:
+def position_reading_gaps(amounts: DataFrame, block_ms: int = BLOCK_MS) -> DataFrame:
     """Per position, the longest interval between consecutive distinct reading times.
 
     Positions read at fewer than two distinct times have no interval and no
     row. Among equally long intervals the latest is reported. The previous
-    time comes from :func:`prior_max` over day blocks, so a busy position is
+    time comes from :func:`prior_max` over time blocks, so a busy position is
     never sorted in one task.
     """
     times = readings(amounts).select("positionId", "eventTime").distinct()
