@@ -27,9 +27,9 @@ CSV_READ_OPTIONS = {
 }
 
 
-def table_path(root: str, name: str) -> str:
-    """Path of table ``name`` in a folder of ``<name>.parquet`` tables."""
-    return os.path.join(root, f"{name}.parquet")
+def table_path(root: str, name: str, fmt: str = "parquet") -> str:
+    """Path of table ``name`` in a folder of ``<name>.<fmt>`` tables."""
+    return os.path.join(root, f"{name}.{fmt}")
 
 
 def read_table(spark: SparkSession, path: str, table: str, fmt: str = "parquet") -> DataFrame:
