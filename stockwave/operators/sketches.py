@@ -13,6 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockwave.functions.columns import cents
 from stockwave.schemas import AMOUNT_TYPE
 
 
@@ -36,11 +37,10 @@ def approx_amount_quantiles(amounts: DataFrame, k: int = 1024) -> DataFrame:
     reading. The sketch is exact up to about k items and keeps normalised
     rank error well under 1% beyond that.
     """
-    cents = (F.col("amount") * 100).cast("bigint")
     sketched = (
         amounts.where(F.col("positionId").isNotNull() & F.col("amount").isNotNull())
         .groupBy("positionId")
-        .agg(F.count(F.lit(1)).alias("readings"), F.kll_sketch_agg_bigint(cents, k).alias("_s"))
+        .agg(F.count(F.lit(1)).alias("readings"), F.kll_sketch_agg_bigint(cents(F.col("amount")), k).alias("_s"))
     )
 
     def quantile(q: float) -> F.Column:
