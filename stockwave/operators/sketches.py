@@ -59,14 +59,21 @@ def _misra_gries(counts: pd.Series, capacity: int) -> pd.Series:
     return reduced[reduced > 0]
 
 
-def _summaries(capacity: int):
+def _summaries(capacity: int, k: int):
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counters = pd.Series(dtype="int64")
+        seen: list[int] = []
         for batch in batches:
-            ids = batch["USER_ID"].dropna().astype("int64")
-            merged = counters.add(ids.value_counts(), fill_value=0).astype("int64")
+            counts = batch["USER_ID"].dropna().astype("int64").value_counts()
+            if len(seen) < k:
+                seen = list(dict.fromkeys(seen + counts.index.tolist()[:k]))[:k]
+            merged = counters.add(counts, fill_value=0).astype("int64")
             counters = _misra_gries(merged, capacity)
-        yield pd.DataFrame({"USER_ID": counters.index.astype("int64"), "count": counters.to_numpy()})
+        # Up to k ids seen here, at count 0, so that k users can be returned
+        # even when every counter was cancelled out.
+        fillers = pd.Series(0, index=pd.Index([u for u in seen if u not in counters.index], dtype="int64"))
+        both = pd.concat([counters, fillers])
+        yield pd.DataFrame({"USER_ID": both.index.astype("int64"), "count": both.to_numpy(dtype="int64")})
 
     return summarise
 
@@ -80,10 +87,14 @@ def approx_top_retweeted_users(retweets: DataFrame, k: int = 10, epsilon: float
     summaries per user therefore undercounts by at most ``epsilon * N``
     overall, so every returned estimate is within ``epsilon * N`` of the truth
     and every user ahead of the k-th by more than twice that is returned.
+
+    A user missing from every summary has a true count of at most
+    ``epsilon * N``, so it may be returned with estimate 0: each partition also
+    reports up to k ids it saw, which guarantees k rows whenever k users exist.
     """
     capacity = int(np.ceil(1.0 / epsilon))
     summaries = retweets.select("USER_ID").where(F.col("USER_ID").isNotNull()).mapInPandas(
-        _summaries(capacity), "USER_ID long, count long"
+        _summaries(capacity, k), "USER_ID long, count long"
     )
     estimates = summaries.groupBy("USER_ID").agg(F.sum("count").alias("estimate"))
     return estimates.orderBy(F.col("estimate").desc(), F.col("USER_ID").asc()).limit(k)

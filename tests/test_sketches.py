@@ -64,3 +64,18 @@ def test_heavy_hitter_summary_with_tiny_capacity_keeps_bound(spark):
     df = spark.createDataFrame(rows, "USER_ID long, SUBSCRIBER_ID long, MESSAGE_ID long").repartition(7)
     got = sketches.approx_top_retweeted_users(df, k=1, epsilon=0.01).collect()
     assert got[0].USER_ID == 1 and abs(got[0].estimate - 3000) <= 0.01 * 9000
+
+
+def test_top_users_on_a_flat_distribution_still_returns_k_rows(spark):
+    # Every user retweeted once: all counters cancel out in each partition.
+    rows = [(u, 1, 1) for u in range(1, 6001)]
+    df = spark.createDataFrame(rows, "USER_ID long, SUBSCRIBER_ID long, MESSAGE_ID long").repartition(3)
+    got = sketches.approx_top_retweeted_users(df, k=10, epsilon=0.001).collect()
+    assert len(got) == 10 and len({r.USER_ID for r in got}) == 10
+    assert all(abs(r.estimate - 1) <= 6 for r in got)
+
+
+def test_top_users_with_fewer_users_than_k(spark):
+    df = spark.createDataFrame([(1, 2, 3), (1, 2, 3), (2, 1, 3), (None, 1, 1)], "USER_ID long, SUBSCRIBER_ID long, MESSAGE_ID long")
+    got = [tuple(r) for r in sketches.approx_top_retweeted_users(df, k=10).collect()]
+    assert got == [(1, 2), (2, 1)]
