@@ -119,3 +119,18 @@ def test_amounts_as_of_pushes_the_time_filter_into_the_scan(spark, sf001):
 
     plan = jobs.amounts_as_of(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "LessThanOrEqual(eventTime" in plan
+
+
+def test_latest_readings_limit_each_task_before_the_shuffle(spark, sf001):
+    from stockwave.plans import jobs
+
+    plan = jobs.latest_readings(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_second_wave_counts_scan_edges_once(spark, sf001):
+    from stockwave.plans import jobs
+
+    plan = jobs.second_wave_counts(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan parquet") == 1
+    assert "SortMergeJoin" not in plan and "BroadcastHashJoin" not in plan
