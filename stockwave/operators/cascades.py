@@ -327,7 +327,7 @@ def user_activity_summary(users: DataFrame, message_users: DataFrame, retweets:
     )
 
 
-# Reference SQL (DuckDB) over views named after the tables.
+# Expected results as DuckDB SQL over views named after the tables.
 USER_MESSAGES_SQL = """
 SELECT u.USER_ID, u.FIRST_NAME, u.LAST_NAME, m.MESSAGE_ID, m.TEXT
 FROM message_users l

@@ -1,7 +1,7 @@
 """Iterative graph jobs on the retweet graph: influence rank, communities, cascade waves.
 
 Each round is a handful of joins and grouped aggregates over edge tables;
-the driver only loops over rounds and reads one scalar per round to decide
+the Spark driver only loops over rounds and reads one scalar per round to decide
 whether to stop. Round results are written as tables under the shared
 checkpoint folder and read back, so plans stay short and a lost executor
 costs at most one round.
@@ -242,7 +242,7 @@ def cascade_reach(retweets: DataFrame, message_users: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) over views named after the tables. The recursive
+# Expected results as DuckDB SQL over views named after the tables. The recursive
 # part is a breadth-first search: each (user, message) pair is kept at the
 # round it is first reached.
 _CASCADE_DISTANCES_CTE = """

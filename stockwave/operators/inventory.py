@@ -349,7 +349,7 @@ def warehouse_reading_statistics(positions: DataFrame, amounts: DataFrame) -> Da
     )
 
 
-# Reference SQL (DuckDB) over views named after the tables. Averages are
+# Expected results as DuckDB SQL over views named after the tables. Averages are
 # rounded exactly: the mean in millionths, half away from zero, then cents.
 LATEST_READING_TIME_SQL = """
 SELECT positionId, max(eventTime) AS eventTime FROM amounts GROUP BY positionId

@@ -131,7 +131,7 @@ def retweet_reference_check(retweets: DataFrame, users: DataFrame, messages: Dat
     return totals.select(F.expr(f"stack({len(RETWEET_CHECKS)}, {pairs}) AS (check, rows)"))
 
 
-# Reference SQL (DuckDB) over views named after the tables.
+# Expected results as DuckDB SQL over views named after the tables.
 VALIDATE_READINGS_SQL = """
 WITH f AS (
   SELECT a.positionId, a.amount, a.eventTime,

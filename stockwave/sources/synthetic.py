@@ -4,7 +4,7 @@ Every value is a hash draw of (seed, tag, positionId[, reading number]), so a
 table depends only on its parameters: not on partitioning, cluster size or
 row order, and the n-row output is a prefix (by id) of the (n+1)-row output.
 Rows are generated on the executors from ``spark.range``; nothing passes
-through the driver.
+through the Spark driver.
 """
 
 from pyspark.sql import DataFrame, SparkSession
