@@ -8,6 +8,7 @@ from stockwave import schemas
 from stockwave.operators import cascades, inventory
 from tests.conftest import frame
 
+# Positions and readings below are made up for the test.
 POSITIONS = """
 1,W-1,P-1,900
 2,W-1,P-1,900
@@ -37,6 +38,7 @@ AMOUNTS = """
 ,8.00,100
 """
 
+# Users, messages and retweets below are made up for the test.
 USERS = """
 1,Ada,Reed
 2,Ben,Cole
