@@ -119,9 +119,18 @@ def evaluate_link_model(retweets: DataFrame, message_users: DataFrame, users: Da
 
 
 def retweet_link_prediction(retweets: DataFrame, message_users: DataFrame, users: DataFrame) -> DataFrame:
-    """Score every current exposure candidate: probability that s retweets from u next."""
-    model = fit_link_model(retweets, message_users, users)
+    """Score every current exposure candidate: probability that s retweets from u next.
+
+    With nothing to learn from (no candidates once pairs are hidden) there is
+    no model, and candidates get no score.
+    """
     candidates = candidate_features(_edges(retweets, users), message_users)
+    learning = learning_set(retweets, message_users, users)
+    if learning.isEmpty():
+        return candidates.select(
+            "USER_ID", "SUBSCRIBER_ID", "exposures", "messages", F.lit(None).cast("double").alias("score")
+        )
+    model = _pipeline().fit(learning)
     scored = model.transform(candidates)
     return scored.select(
         "USER_ID",
