@@ -9,7 +9,11 @@ rho ** (h / d):
     forecast = mean + rho ** (h / d) * (last - mean)
 
 rho near 1 keeps the last level (a random walk), rho near 0 predicts the
-mean. All statistics are grouped built-in aggregates; the previous reading
+mean. A position's own rho rests on few readings, so it is shrunk toward
+the persistence pooled over all positions, in proportion to how many steps
+the position has (an empirical-Bayes estimate; positions with no steps take
+the pooled value). All statistics are grouped built-in aggregates; the
+pooled value is one scalar subquery; the previous reading
 of each reading comes from :func:`reading_deltas`, which splits busy
 positions into time blocks, so no position is sorted in one task.
 """
@@ -20,8 +24,8 @@ from pyspark.sql import functions as F
 from stockwave.functions.columns import MS_PER_DAY
 from stockwave.operators.inventory import current_reading, reading_deltas
 
-# Persistence needs a few pairs to be estimated; below this, fall back to the last reading.
-MIN_PAIRS = 3
+# Weight, in reading steps, of the pooled persistence in each position's estimate.
+PRIOR_STEPS = 10
 
 
 def fit_stock_model(amounts: DataFrame) -> DataFrame:
@@ -47,7 +51,13 @@ def fit_stock_model(amounts: DataFrame) -> DataFrame:
     last = current_reading(amounts.where(F.col("amount").isNotNull())).select(
         "positionId", F.col("eventTime").alias("last_time"), F.col("amount").alias("last_amount")
     )
-    rho = F.when(F.col("pairs") >= MIN_PAIRS, F.greatest(F.lit(0.0), F.least(F.lit(1.0), F.coalesce("_rho", F.lit(0.0)))))
+    measured = persistence.where(F.col("_rho").isNotNull())
+    pooled = F.coalesce(
+        measured.select(F.try_divide(F.sum(F.col("_rho") * F.col("pairs")), F.sum("pairs"))).scalar(), F.lit(0.0)
+    )
+    steps_seen = F.when(F.col("_rho").isNotNull(), F.col("pairs")).otherwise(F.lit(0))
+    shrunk = (F.coalesce(F.col("_rho"), F.lit(0.0)) * steps_seen + pooled * PRIOR_STEPS) / (steps_seen + PRIOR_STEPS)
+    rho = F.greatest(F.lit(0.0), F.least(F.lit(1.0), shrunk))
     return (
         level.join(last, "positionId")
         .join(persistence, "positionId", "left")
@@ -55,7 +65,7 @@ def fit_stock_model(amounts: DataFrame) -> DataFrame:
             "positionId",
             "readings",
             "mean_amount",
-            F.coalesce(rho, F.lit(1.0)).alias("rho"),
+            rho.alias("rho"),
             "interval_ms",
             "last_time",
             "last_amount",

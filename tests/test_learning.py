@@ -62,3 +62,24 @@ def test_link_prediction_ranks_hidden_retweets_above_chance(spark, sf001):
     scored = links.retweet_link_prediction(*tables)
     assert scored.where((F.col("score") < 0) | (F.col("score") > 1)).count() == 0
     assert scored.count() == scored.select("USER_ID", "SUBSCRIBER_ID").distinct().count()
+
+
+def test_forecast_beats_the_last_reading_on_stored_readings(spark, sf001):
+    amounts = read_table(spark, table_path(sf001, "amounts"), "amounts").where(
+        "positionId IS NOT NULL AND eventTime IS NOT NULL AND amount IS NOT NULL"
+    )
+    last_time = amounts.groupBy("positionId").agg(F.max("eventTime").alias("_t"))
+    marked = amounts.join(last_time, "positionId")
+    history = marked.where(F.col("eventTime") < F.col("_t")).drop("_t")
+    target = (
+        marked.where(F.col("eventTime") == F.col("_t"))
+        .groupBy("positionId", "eventTime")
+        .agg(F.max("amount").alias("actual"))
+    )
+    model = forecast.fit_stock_model(history)
+    errors = model.join(target, "positionId").select(
+        F.abs(forecast.predict_stock(model, F.col("eventTime")) - F.col("actual").cast("double")).alias("model"),
+        F.abs(F.col("last_amount") - F.col("actual")).cast("double").alias("last"),
+    )
+    model_error, last_error = errors.agg(F.median("model"), F.median("last")).first()
+    assert model_error < last_error
