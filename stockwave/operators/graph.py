@@ -92,6 +92,8 @@ def user_influence_rank(
         ranks = new
         if change < tolerance:
             break
+    else:
+        raise RuntimeError(f"influence rank did not converge to {tolerance} in {max_rounds} rounds")
     result = rounds.save(ranks.select(F.col("id").alias("USER_ID"), "rank"))
     for cached in (ranks, edges, nodes):
         cached.unpersist()
@@ -159,6 +161,8 @@ def retweet_communities(retweets: DataFrame, max_rounds: int = 200) -> DataFrame
         edges = nxt
         if settled:
             break
+    else:
+        raise RuntimeError(f"communities did not settle in {max_rounds} rounds")
     centre = edges.groupBy("hi").agg(F.min("lo").alias("centre"))
     return nodes.join(centre, nodes["id"] == centre["hi"], "left").select(
         F.col("id").alias("USER_ID"), F.coalesce("centre", "id").alias("component")
@@ -204,6 +208,8 @@ def message_distances(retweets: DataFrame, message_users: DataFrame, max_rounds:
         if frontier.isEmpty():
             break
         seen = seen.unionByName(frontier)
+    else:
+        raise RuntimeError(f"cascades still growing after {max_rounds} hops")
     rounds.discard(hops)
     return seen
 
