@@ -7,6 +7,8 @@ checkpoint folder and read back, so plans stay short and a lost executor
 costs at most one round.
 """
 
+import itertools
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -169,13 +171,14 @@ def retweet_communities(retweets: DataFrame, max_rounds: int = 200) -> DataFrame
     )
 
 
-def message_distances(retweets: DataFrame, message_users: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def message_distances(retweets: DataFrame, message_users: DataFrame, max_rounds: int | None = None) -> DataFrame:
     """Hops from a message's owners to every user its cascade reached, per message.
 
     Breadth-first search over (user, message) pairs, all messages at once:
     owners are at distance 0, and each round follows the distinct edges
     carrying the message out of the newest frontier, keeping pairs not seen
-    before. Depth is unbounded; the search stops when a frontier is empty.
+    before. Depth is unbounded (``max_rounds=None``); the search stops when a
+    frontier is empty, which it must, as every round reaches new pairs.
     Every frontier is written once; the pairs seen so far are the union of the
     written frontiers. Returns (USER_ID, MESSAGE_ID, dist).
     """
@@ -195,7 +198,8 @@ def message_distances(retweets: DataFrame, message_users: DataFrame, max_rounds:
     )
     frontier = rounds.save(owners.withColumn("dist", F.lit(0)))
     seen = frontier
-    for depth in range(1, max_rounds + 1):
+    depths = itertools.count(1) if max_rounds is None else range(1, max_rounds + 1)
+    for depth in depths:
         reached = (
             frontier.select("USER_ID", "MESSAGE_ID")
             .join(hops, ["USER_ID", "MESSAGE_ID"])
