@@ -19,7 +19,7 @@ from stockwave.plans.storage import Rounds
 def user_influence_rank(
     retweets: DataFrame,
     damping: float = 0.85,
-    tolerance: float = 1e-7,
+    tolerance: float = 1e-6,
     max_rounds: int = 500,
     rounds_per_cut: int = 4,
 ) -> DataFrame:
