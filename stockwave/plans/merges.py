@@ -1,20 +1,30 @@
 """Tables kept up to date by merging batches of readings.
 
-A merged table is a sequence of immutable versions ``<root>/v=<n>/``, each
-holding the full table (``table/``) and the ids of every batch merged into it
-(``batches/``). A version counts once its batch list is committed (Spark's
-``_SUCCESS`` marker), so a merge interrupted half-way leaves the previous
-version in force, and merging a batch whose id is already listed does
-nothing. Merges combine per-key partial aggregates, so the result does not
-depend on how readings were split into batches or in which order they came.
+A merge writes only the batch's own per-position partial result to
+``<root>/deltas/batch=<id>/``, replacing that folder, so it costs as much as
+the batch, not the table, and merging a batch id again can never count it
+twice. Every ``compact_every`` merges the pending deltas are folded into a
+new snapshot ``<root>/snapshots/v=<n>/`` holding the whole table keyed by
+positionId (``table/``) and the ids folded into it (``batches/``); a snapshot
+counts once its batch list is committed (Spark's ``_SUCCESS`` marker), so an
+interrupted compaction leaves the previous snapshot in force. Reading a
+table combines its newest snapshot with the deltas not yet folded in.
+
+Partial results combine by max, min and sum, so the table does not depend
+on how readings were split into batches or in which order they came.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwave.functions.columns import mean_from_parts
 from stockwave.operators.inventory import current_reading
 
+# Merges between two compactions.
+COMPACT_EVERY = 8
+
 
 def _hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -22,9 +32,9 @@ def _hadoop_path(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def latest_version(spark: SparkSession, root: str) -> int | None:
-    """Number of the newest committed version under ``root``, or None if there is none."""
-    fs, base = _hadoop_path(spark, root)
+def latest_snapshot(spark: SparkSession, root: str) -> int | None:
+    """Number of the newest committed snapshot under ``root``, or None if there is none."""
+    fs, base = _hadoop_path(spark, f"{root}/snapshots")
     if not fs.exists(base):
         return None
     jvm = spark.sparkContext._jvm
@@ -37,58 +47,61 @@ def latest_version(spark: SparkSession, root: str) -> int | None:
     return max(numbers) if numbers else None
 
 
-def read_version(spark: SparkSession, root: str, part: str = "table", version: int | None = None) -> DataFrame:
-    """One part of a committed version (the newest by default)."""
-    version = latest_version(spark, root) if version is None else version
-    if version is None:
-        raise FileNotFoundError(f"no committed version under {root}")
-    return spark.read.parquet(f"{root}/v={version}/{part}")
-
-
-def _merge(spark: SparkSession, root: str, batch_id: str, combine) -> int:
-    version = latest_version(spark, root)
-    ids = spark.createDataFrame([(str(batch_id),)], "batch string")
-    if version is None:
-        old_table, merged_ids = None, ids
-    else:
-        old_ids = read_version(spark, root, "batches", version)
-        if not old_ids.where(F.col("batch") == str(batch_id)).isEmpty():
-            return version
-        old_table, merged_ids = read_version(spark, root, "table", version), old_ids.unionByName(ids)
-    new = 1 if version is None else version + 1
-    combine(old_table).write.mode("overwrite").parquet(f"{root}/v={new}/table")
-    merged_ids.coalesce(1).write.mode("overwrite").parquet(f"{root}/v={new}/batches")
-    return new
-
-
-def merge_current_stock(spark: SparkSession, root: str, batch: DataFrame, batch_id: str) -> int:
-    """Upsert a batch of readings into the current-stock table keyed by positionId.
-
-    The current reading of a position is the one with the latest time, then
-    the largest amount (nulls losing), so an older reading never replaces a
-    newer one, whatever the order of batches. Returns the version in force.
-    """
-    incoming = current_reading(batch)
-
-    def combine(old: DataFrame | None) -> DataFrame:
-        return incoming if old is None else current_reading(old.unionByName(incoming))
-
-    return _merge(spark, root, batch_id, combine)
-
-
-def current_stock(spark: SparkSession, root: str) -> DataFrame:
-    """The current-stock table in force: positionId, eventTime, amount."""
-    return read_version(spark, root).select("positionId", "eventTime", "amount")
+class MergedTable:
+    """One merged table: how a batch becomes a partial row per position, and how partials combine."""
+
+    def __init__(self, schema: str, partial: Callable[[DataFrame], DataFrame], combine: Callable[[DataFrame], DataFrame]):
+        self.schema = schema
+        self.partial = partial
+        self.combine = combine
+
+    def _folded(self, spark: SparkSession, root: str, version: int | None) -> DataFrame:
+        if version is None:
+            return spark.createDataFrame([], "batch string")
+        return spark.read.parquet(f"{root}/snapshots/v={version}/batches")
+
+    def _pending(self, spark: SparkSession, root: str, version: int | None) -> DataFrame:
+        fs, path = _hadoop_path(spark, f"{root}/deltas")
+        if not fs.exists(path):
+            return spark.createDataFrame([], f"{self.schema}, batch string")
+        deltas = spark.read.schema(f"{self.schema}, batch string").parquet(f"{root}/deltas")
+        return deltas.join(self._folded(spark, root, version), "batch", "left_anti")
+
+    def read(self, spark: SparkSession, root: str) -> DataFrame:
+        """The table: newest snapshot combined with the deltas merged since."""
+        version = latest_snapshot(spark, root)
+        pending = self._pending(spark, root, version).drop("batch")
+        if version is None:
+            return self.combine(pending)
+        snapshot = spark.read.schema(self.schema).parquet(f"{root}/snapshots/v={version}/table")
+        return self.combine(snapshot.unionByName(pending))
+
+    def merge(self, spark: SparkSession, root: str, batch: DataFrame, batch_id: str, compact_every: int = COMPACT_EVERY) -> None:
+        """Merge one batch; a batch id merged before changes nothing."""
+        version = latest_snapshot(spark, root)
+        if not self._folded(spark, root, version).where(F.col("batch") == str(batch_id)).isEmpty():
+            return
+        self.partial(batch).write.mode("overwrite").parquet(f"{root}/deltas/batch={batch_id}")
+        if self._pending(spark, root, version).select("batch").distinct().count() >= compact_every:
+            self.compact(spark, root)
+
+    def compact(self, spark: SparkSession, root: str) -> None:
+        """Fold every pending delta into a new snapshot."""
+        version = latest_snapshot(spark, root)
+        pending = self._pending(spark, root, version)
+        ids = pending.select("batch").distinct()
+        new = 1 if version is None else version + 1
+        self.read(spark, root).write.mode("overwrite").parquet(f"{root}/snapshots/v={new}/table")
+        self._folded(spark, root, version).unionByName(ids).coalesce(1).write.mode("overwrite").parquet(
+            f"{root}/snapshots/v={new}/batches"
+        )
 
 
-_SUMMARY = {
-    "readings": F.sum,
-    "n": F.sum,
-    "total": F.sum,
-    "Max_Amount": F.max,
-    "Min_Amount": F.min,
-    "last_time": F.max,
-}
+CURRENT_STOCK = MergedTable(
+    "positionId bigint, eventTime bigint, amount decimal(10,2)",
+    partial=current_reading,
+    combine=current_reading,
+)
 
 
 def _partial_statistics(batch: DataFrame) -> DataFrame:
@@ -106,28 +119,56 @@ def _partial_statistics(batch: DataFrame) -> DataFrame:
     )
 
 
-def merge_position_statistics(spark: SparkSession, root: str, batch: DataFrame, batch_id: str) -> int:
-    """Merge a batch of readings into the per-position summary (counts, sum, max, min, last time).
+def _combined_statistics(partials: DataFrame) -> DataFrame:
+    return partials.groupBy("positionId").agg(
+        F.sum("readings").cast("bigint").alias("readings"),
+        F.sum("n").cast("bigint").alias("n"),
+        F.sum("total").cast("decimal(30,2)").alias("total"),
+        F.max("Max_Amount").alias("Max_Amount"),
+        F.min("Min_Amount").alias("Min_Amount"),
+        F.max("last_time").alias("last_time"),
+    )
+
+
+POSITION_SUMMARY = MergedTable(
+    "positionId bigint, readings bigint, n bigint, total decimal(30,2), "
+    "Max_Amount decimal(10,2), Min_Amount decimal(10,2), last_time bigint",
+    partial=_partial_statistics,
+    combine=_combined_statistics,
+)
+
 
-    Sums are not idempotent, so a batch id already merged is skipped rather
-    than counted twice. Returns the version in force.
+def merge_current_stock(
+    spark: SparkSession, root: str, batch: DataFrame, batch_id: str, compact_every: int = COMPACT_EVERY
+) -> None:
+    """Upsert a batch of readings into the current-stock table keyed by positionId.
+
+    The current reading of a position is the one with the latest time, then
+    the largest amount (nulls losing), so an older reading never replaces a
+    newer one, whatever the order of batches.
     """
-    incoming = _partial_statistics(batch)
-
-    def combine(old: DataFrame | None) -> DataFrame:
-        if old is None:
-            return incoming
-        both = old.unionByName(incoming)
-        return both.groupBy("positionId").agg(
-            *[fn(c).cast(incoming.schema[c].dataType).alias(c) for c, fn in _SUMMARY.items()]
-        )
+    CURRENT_STOCK.merge(spark, root, batch, batch_id, compact_every)
+
+
+def current_stock(spark: SparkSession, root: str) -> DataFrame:
+    """The current-stock table: positionId, eventTime, amount."""
+    return CURRENT_STOCK.read(spark, root).select("positionId", "eventTime", "amount")
 
-    return _merge(spark, root, batch_id, combine)
+
+def merge_position_statistics(
+    spark: SparkSession, root: str, batch: DataFrame, batch_id: str, compact_every: int = COMPACT_EVERY
+) -> None:
+    """Merge a batch of readings into the per-position summary (counts, sum, max, min, last time).
+
+    Sums are not idempotent, so a batch id is stored once: merging it again
+    rewrites its own delta or, once folded into a snapshot, is skipped.
+    """
+    POSITION_SUMMARY.merge(spark, root, batch, batch_id, compact_every)
 
 
 def position_statistics_summary(spark: SparkSession, root: str) -> DataFrame:
     """The merged summary as a report: readings, max, min, twice-rounded mean and last time."""
-    summary = read_version(spark, root)
+    summary = POSITION_SUMMARY.read(spark, root)
     return summary.select(
         "positionId",
         "readings",

@@ -19,11 +19,11 @@ def _split(amounts, parts, salt):
 def test_current_stock_merge_is_order_free_and_idempotent(spark, sf001, tmp_path):
     amounts = read_table(spark, table_path(sf001, "amounts"), "amounts")
     want = rows_of(inventory.current_reading(amounts))
-    for parts, order in ((3, [2, 0, 1, 0]), (2, [1, 0, 1])):
+    for parts, order, every in ((3, [2, 0, 1, 0], 2), (2, [1, 0, 1], 8), (4, [3, 2, 1, 0, 2], 1)):
         root = str(tmp_path / uuid.uuid4().hex)
         batches = _split(amounts, parts, parts)
         for i in order:
-            merges.merge_current_stock(spark, root, batches[i], f"b{i}")
+            merges.merge_current_stock(spark, root, batches[i], f"b{i}", compact_every=every)
         assert rows_of(merges.current_stock(spark, root)) == want
 
 
@@ -31,8 +31,9 @@ def test_position_statistics_merge_counts_each_batch_once(spark, sf001, tmp_path
     amounts = read_table(spark, table_path(sf001, "amounts"), "amounts")
     root = str(tmp_path / uuid.uuid4().hex)
     batches = _split(amounts, 3, 11)
-    versions = [merges.merge_position_statistics(spark, root, batches[i], f"b{i}") for i in (1, 2, 1, 0)]
-    assert versions == [1, 2, 2, 3]
+    for i, every in ((1, 2), (2, 2), (1, 2), (0, 2), (2, 2)):
+        merges.merge_position_statistics(spark, root, batches[i], f"b{i}", compact_every=every)
+    assert merges.latest_snapshot(spark, root) == 1
     got = rows_of(merges.position_statistics_summary(spark, root))
     stats = inventory.amount_statistics(amounts.where(F.col("positionId").isNotNull()))
     extra = (
@@ -46,3 +47,15 @@ def test_position_statistics_merge_counts_each_batch_once(spark, sf001, tmp_path
         )
     )
     assert got == want
+
+
+def test_statistics_merge_before_any_compaction(spark, sf001, tmp_path):
+    amounts = read_table(spark, table_path(sf001, "amounts"), "amounts")
+    root = str(tmp_path / uuid.uuid4().hex)
+    batches = _split(amounts, 2, 5)
+    for i in (0, 1, 0):
+        merges.merge_position_statistics(spark, root, batches[i], f"b{i}", compact_every=100)
+    assert merges.latest_snapshot(spark, root) is None
+    got = rows_of(merges.position_statistics_summary(spark, root))
+    want = rows_of(inventory.amount_statistics(amounts.where(F.col("positionId").isNotNull())))
+    assert {k[:1] + k[2:5] for k in got} == {k for k in want}
