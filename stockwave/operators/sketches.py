@@ -6,10 +6,7 @@ small groups. Heavy hitters use a Misra-Gries summary per partition, merged
 with a grouped sum; only summaries, never raw rows, cross the shuffle.
 """
 
-from collections.abc import Iterator
-
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -50,30 +47,41 @@ def approx_amount_quantiles(amounts: DataFrame, k: int = 1024) -> DataFrame:
     return sketched.select("positionId", "readings", quantile(0.5).alias("p50"), quantile(0.9).alias("p90"))
 
 
-def _misra_gries(counts: pd.Series, capacity: int) -> pd.Series:
-    """Keep at most ``capacity`` counters: subtract the next-largest count from all, drop non-positive."""
-    if len(counts) <= capacity:
-        return counts
-    cut = np.partition(counts.to_numpy(), len(counts) - capacity - 1)[len(counts) - capacity - 1]
-    reduced = counts - cut
-    return reduced[reduced > 0]
+def _summaries(capacity: int, k: int):
+    """The per-partition summary function.
 
+    Everything it uses is defined inside it, so Spark ships it to the Python
+    workers by value and the workers need only pandas and numpy, not this
+    package.
+    """
 
-def _summaries(capacity: int, k: int):
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters = pd.Series(dtype="int64")
-        seen: list[int] = []
+    def misra_gries(counts, capacity):
+        # Keep at most `capacity` counters: subtract the next-largest count from
+        # all of them and drop those that reach zero.
+        import numpy
+
+        if len(counts) <= capacity:
+            return counts
+        cut = numpy.partition(counts.to_numpy(), len(counts) - capacity - 1)[len(counts) - capacity - 1]
+        reduced = counts - cut
+        return reduced[reduced > 0]
+
+    def summarise(batches):
+        import pandas
+
+        counters = pandas.Series(dtype="int64")
+        seen = []
         for batch in batches:
             counts = batch["USER_ID"].dropna().astype("int64").value_counts()
             if len(seen) < k:
                 seen = list(dict.fromkeys(seen + counts.index.tolist()[:k]))[:k]
             merged = counters.add(counts, fill_value=0).astype("int64")
-            counters = _misra_gries(merged, capacity)
+            counters = misra_gries(merged, capacity)
         # Up to k ids seen here, at count 0, so that k users can be returned
         # even when every counter was cancelled out.
-        fillers = pd.Series(0, index=pd.Index([u for u in seen if u not in counters.index], dtype="int64"))
-        both = pd.concat([counters, fillers])
-        yield pd.DataFrame({"USER_ID": both.index.astype("int64"), "count": both.to_numpy(dtype="int64")})
+        fillers = pandas.Series(0, index=pandas.Index([u for u in seen if u not in counters.index], dtype="int64"))
+        both = pandas.concat([counters, fillers])
+        yield pandas.DataFrame({"USER_ID": both.index.astype("int64"), "count": both.to_numpy(dtype="int64")})
 
     return summarise
 
