@@ -248,12 +248,23 @@ def top_retweeted_messages(retweets: DataFrame, messages: DataFrame, k: int = 10
     )
 
 
+def _pair_counts(retweets: DataFrame) -> DataFrame:
+    """Edges per (known user, subscriber), the subscriber possibly null; combined map-side."""
+    return retweets.where(F.col("USER_ID").isNotNull()).groupBy("USER_ID", "SUBSCRIBER_ID").agg(
+        F.count(F.lit(1)).alias("_edges")
+    )
+
+
 def distinct_retweeters(retweets: DataFrame) -> DataFrame:
-    """Per known user, the number of different known subscribers that retweeted from it."""
+    """Per known user, the number of different known subscribers that retweeted from it.
+
+    Edges are first counted per (user, subscriber), so the distinct count is a
+    plain count of known subscribers per user.
+    """
     return (
-        retweets.where(F.col("USER_ID").isNotNull() & F.col("SUBSCRIBER_ID").isNotNull())
+        _pair_counts(retweets.where(F.col("SUBSCRIBER_ID").isNotNull()))
         .groupBy("USER_ID")
-        .agg(F.countDistinct("SUBSCRIBER_ID").alias("subscribers"))
+        .agg(F.count(F.lit(1)).alias("subscribers"))
     )
 
 
@@ -308,10 +319,8 @@ def user_activity_summary(users: DataFrame, message_users: DataFrame, retweets:
         .groupBy("USER_ID")
         .agg(F.countDistinct("MESSAGE_ID").alias("messages"))
     )
-    sent = (
-        retweets.where(F.col("USER_ID").isNotNull())
-        .groupBy("USER_ID")
-        .agg(F.count(F.lit(1)).alias("first_wave"), F.countDistinct("SUBSCRIBER_ID").alias("subscribers"))
+    sent = _pair_counts(retweets).groupBy("USER_ID").agg(
+        F.sum("_edges").alias("first_wave"), F.count("SUBSCRIBER_ID").alias("subscribers")
     )
     middle = second_wave_counts(retweets).select(
         F.col("SUBSCRIBER_ID").alias("USER_ID"), F.col("NUMBER_RETWEETS").alias("second_wave")
