@@ -194,16 +194,21 @@ def daily_position_statistics(amounts: DataFrame) -> DataFrame:
 
 
 def position_reading_counts(amounts: DataFrame) -> DataFrame:
-    """How often and over what period each position was read."""
-    return (
+    """How often and over what period each position was read.
+
+    Rows are first counted per (position, time), so distinct times are a plain
+    count and repeated readings are combined before the second shuffle.
+    """
+    per_time = (
         amounts.where(F.col("positionId").isNotNull())
-        .groupBy("positionId")
-        .agg(
-            F.count(F.lit(1)).alias("readings"),
-            F.countDistinct("eventTime").alias("distinct_times"),
-            F.min("eventTime").alias("first_time"),
-            F.max("eventTime").alias("last_time"),
-        )
+        .groupBy("positionId", "eventTime")
+        .agg(F.count(F.lit(1)).alias("_rows"))
+    )
+    return per_time.groupBy("positionId").agg(
+        F.sum("_rows").alias("readings"),
+        F.count("eventTime").alias("distinct_times"),
+        F.min("eventTime").alias("first_time"),
+        F.max("eventTime").alias("last_time"),
     )
 
 

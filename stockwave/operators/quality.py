@@ -74,10 +74,14 @@ def positions_without_readings(positions: DataFrame, amounts: DataFrame) -> Data
 
 def duplicate_position_ids(positions: DataFrame) -> DataFrame:
     """Position ids registered more than once, with row and distinct-warehouse counts."""
-    return (
+    per_warehouse = (
         positions.where(F.col("positionId").isNotNull())
-        .groupBy("positionId")
-        .agg(F.count(F.lit(1)).alias("rows"), F.countDistinct("warehouse").alias("warehouses"))
+        .groupBy("positionId", "warehouse")
+        .agg(F.count(F.lit(1)).alias("_rows"))
+    )
+    return (
+        per_warehouse.groupBy("positionId")
+        .agg(F.sum("_rows").alias("rows"), F.count("warehouse").alias("warehouses"))
         .where(F.col("rows") > 1)
     )
 
