@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockwave.llm import mixing, tokens, vectors
+from stockwave.llm import classifier, mixing, outliers, pseudonyms, secrets, tokens, vectors
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -40,3 +40,36 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     return decoded.select(
         "doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     )
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its personal numbers, dates and addresses replaced by pseudonyms."""
+    docs = read(spark, folder, "documents").select("doc_id", "text")
+    return pseudonyms.pseudonymise(docs, key=os.environ.get("PSEUDONYM_KEY", "stockwave"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of each document, learned from labelled documents outside a held-out fifth."""
+    docs = read(spark, folder, "documents")
+    labels = read(spark, folder, "labels").where(~classifier.held_out(F.col("doc_id")))
+    scored = classifier.score_quality(docs, classifier.fit_quality(docs, labels), keep=["doc_id"])
+    predicted = (F.col("score") >= 0.3).cast("int").alias("predicted")
+    return scored.select("doc_id", classifier.held_out(F.col("doc_id")).alias("held_out"), "score", predicted)
+
+
+def typical_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Text statistics of each document, and whether they are usual for its language and source."""
+    return outliers.keep_typical(spark, read(spark, folder, "documents"))
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds credentials, with those that stay with their owner counted as live."""
+    found = secrets.find_secrets(spark, read(spark, folder, "documents"))
+    of_kind = [F.size(F.filter("base", lambda s: s["kind"] == n)).cast("long").alias(f"n_{k}") for n, k in enumerate(secrets.BASE)]
+    return found.select(
+        "doc_id",
+        *of_kind,
+        F.sha2(secrets.written(F.col("base")), 256).alias("base_sha256"),
+        secrets.written(F.col("all")).alias("spans"),
+        F.size(F.array_intersect("all", "live")).cast("long").alias("n_live"),
+    )
