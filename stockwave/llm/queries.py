@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockwave.llm import classifier, mixing, outliers, pseudonyms, secrets, tokens, vectors
+from stockwave.llm import classifier, mixing, near_duplicates, outliers, passages, pseudonyms, secrets, tokens, vectors
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -73,3 +73,14 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
         secrets.written(F.col("all")).alias("spans"),
         F.size(F.array_intersect("all", "live")).cast("long").alias("n_live"),
     )
+
+
+def duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate group of each document, by four-word shingles."""
+    return near_duplicates.near_duplicates(spark, read(spark, folder, "documents"), n=4, percent=80)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the passages of 13 or more words that an earlier one has."""
+    cleaned = passages.remove_repeated_passages(spark, read(spark, folder, "documents"))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"), "factors")
