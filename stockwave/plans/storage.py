@@ -1,8 +1,8 @@
 """Where jobs keep checkpoints and written tables.
 
 Everything goes under the shared folder the cluster names in
-``spark.checkpoint.dir``. Only when the session names none (a local run) is a
-fresh temporary folder taken and registered as the checkpoint folder. Every
+``spark.checkpoint.dir``. Only a local run may name none; a fresh temporary
+folder is then taken and registered as the checkpoint folder. Every
 job writes to a new, uniquely named sub-folder, so no run overwrites another
 run's files.
 """
@@ -24,6 +24,8 @@ def shared_root(spark: SparkSession) -> str:
     if not root and sc is not None:
         root = sc.getCheckpointDir()
     if not root:
+        if sc is None or not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="stockwave-")
     if sc is not None and sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
@@ -35,6 +37,10 @@ def work_path(spark: SparkSession, name: str) -> str:
     return os.path.join(shared_root(spark), "stockwave", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+#: Lets Spark delete an execution's shuffle files as soon as it ends.
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 class Rounds:
     """Round results of an iterative job, written as Parquet tables under one new folder.
 
@@ -51,10 +57,19 @@ class Rounds:
         self._paths: dict[int, str] = {}
 
     def save(self, df: DataFrame) -> DataFrame:
-        """Write ``df`` as the next round and return it read back."""
+        """Write ``df`` as the next round and return it read back.
+
+        The shuffle files of the write are freed at its end: later rounds read
+        the written table, so a job of many rounds needs the disk of one.
+        """
         self.count += 1
         path = f"{self.root}/round-{self.count:05d}"
-        df.write.parquet(path)
+        before = self.spark.conf.get(FREE_SHUFFLES, "false")
+        self.spark.conf.set(FREE_SHUFFLES, "true")
+        try:
+            df.write.parquet(path)
+        finally:
+            self.spark.conf.set(FREE_SHUFFLES, before)
         saved = self.spark.read.parquet(path)
         self._paths[id(saved)] = path
         return saved
