@@ -34,3 +34,53 @@ def smallest_linked(rounds: Rounds, links: DataFrame) -> DataFrame:
         later = roots.withColumnRenamed("node", "at")
         roots = points.join(later, F.col("to") == F.col("at"), "left").select("node", F.coalesce("root", "to").alias("root"))
     return roots
+
+
+def shared_keys(keyed: DataFrame, most_weight: int, most: int = 1024) -> DataFrame:
+    """Which nodes to compare: key, parts, node, for the keys that several nodes have.
+
+    ``keyed`` has the columns node, weight and key. Of keys with the same
+    nodes one is kept. ``parts`` is the number of blocks that a key's nodes
+    are dealt into, so that a block has about ``most`` nodes and
+    ``most_weight`` of weight at most.
+    """
+    members = F.sum(F.xxhash64("node").cast("decimal(20,0)")).alias("members")
+    several = (
+        keyed.groupBy("key").agg(F.count("*").alias("n"), F.sum("weight").alias("weight"), F.min("node").alias("least"), members)
+        .where(F.col("n") > 1)
+        .groupBy("n", "least", "members", "weight").agg(F.min("key").alias("key"))
+        .select("key", F.ceil(F.greatest(F.col("weight") / most_weight, F.col("n") / most)).cast("int").alias("parts"))
+    )
+    return keyed.join(several, "key").select("key", "parts", "node")
+
+
+def blocks_to_compare(shared: DataFrame, contents: DataFrame) -> DataFrame:
+    """One row for each pair of blocks of a key, whose column ``members`` lists node and packed.
+
+    ``contents`` has node and packed (what to compare). However many nodes
+    share a key, a row holds two blocks at most, and all pairs of nodes meet.
+    """
+    own = F.pmod(F.xxhash64("node"), "parts").cast("int")
+    placed = shared.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    placed = placed.select("key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "node")
+    blocks = placed.join(contents, "node").groupBy("key", "i", "j").agg(F.collect_list(F.struct("node", "packed")).alias("members"))
+    return blocks.where(F.size("members") > 1).select("members")
+
+
+class Forest:
+    """Union-find over the numbers below n."""
+
+    def __init__(self, n: int):
+        self.parent = list(range(n))
+
+    def root(self, i: int) -> int:
+        while self.parent[i] != i:
+            self.parent[i] = self.parent[self.parent[i]]
+            i = self.parent[i]
+        return i
+
+    def join(self, i: int, j: int) -> bool:
+        """Link two numbers; whether they were apart before."""
+        a, b = self.root(i), self.root(j)
+        self.parent[max(a, b)] = min(a, b)
+        return a != b

@@ -101,3 +101,10 @@ def mix_sources(
         .withColumn("copies", F.col("whole") + extra)
         .select("doc_id", "source", "size", "source_size", "target", "copies")
     )
+
+
+def take_mix(docs: DataFrame, mixed: DataFrame) -> DataFrame:
+    """The documents as often as the mix takes them; rows that share a doc_id are taken equally often."""
+    copies = mixed.groupBy(F.col("doc_id").alias("of")).agg(F.max("copies").alias("_copies")).where(F.col("_copies") > 0)
+    taken = docs.join(copies, docs["doc_id"].cast("long").eqNullSafe(F.col("of")))
+    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "_copies"))).select(docs.columns)

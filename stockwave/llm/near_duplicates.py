@@ -16,15 +16,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockwave.llm.groups import smallest_linked
+from stockwave.llm.groups import Forest, blocks_to_compare, shared_keys, smallest_linked
 from stockwave.llm.words import mix, shingles, split_words
 from stockwave.plans.storage import Rounds
 
 BANDS = 32
 ROWS = 5  # at a similarity of 0.8, all 32 bands differ in one pair of 300,000
 STEP = np.uint64(0x9E3779B97F4A7C15)
-# About as many shingles and documents are in each of the two blocks that one comparison holds.
-BLOCK_SHINGLES, BLOCK_DOCUMENTS = 1 << 19, 1024
+BLOCK_SHINGLES = 1 << 19  # about as many are in each of the two blocks that one comparison holds
 
 
 def super_minhash(values: np.ndarray, owner: np.ndarray, n: int, places: int) -> np.ndarray:
@@ -85,14 +84,7 @@ def sign_documents(docs: DataFrame, n: int) -> DataFrame:
 
 def linked_pairs(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Links that connect the same sets as all pairs with a similarity of at least ``percent`` do: fewer than there are sets."""
-    n, parent = len(sets), list(range(len(sets)))
-
-    def root(i: int) -> int:
-        while parent[i] != i:
-            parent[i] = parent[parent[i]]
-            i = parent[i]
-        return i
-
+    n, forest = len(sets), Forest(len(sets))
     sizes = np.array([len(s) for s in sets])
     if n == 2:
         pairs = [(0, 1)]
@@ -112,29 +104,23 @@ def linked_pairs(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
             common += part @ part.T
         common = common.astype(np.int64)
         close = zip(*np.nonzero(np.triu(100 * common >= percent * (sizes[:, None] + sizes - common), 1)))
-    links = []
-    for i, j in close:
-        a, b = root(int(i)), root(int(j))
-        if a != b:
-            parent[max(a, b)] = min(a, b)
-            links.append((int(i), int(j)))
-    return links
+    return [(i, j) for i, j in close if forest.join(int(i), int(j))]
 
 
 def compare_blocks(blocks: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) between the members of each block, whose column ``members`` lists doc_id and packed shingles."""
+    """Links (a, b) between the members of each block, whose column ``members`` lists node and packed shingles."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             links = []
             for members in batch["members"]:
-                ids = members.values.field("doc_id").to_numpy()
+                ids = members.values.field("node").to_numpy()
                 sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in members.values.field("packed")]
                 links += [(ids[i], ids[j]) for i, j in linked_pairs(sets, percent)]
             a, b = zip(*links) if links else ((), ())
             yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
-    return blocks.select("members").mapInArrow(compare, "a long, b long")
+    return blocks.mapInArrow(compare, "a long, b long")
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
@@ -158,18 +144,10 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, n: int = 5, percent: i
     classes = rounds.save(named.groupBy(*same).agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies")))
 
     one_each = named.join(classes.select(F.col("first_id").alias("doc_id"), *same), ["doc_id", *same], "left_semi")
-    banded = one_each.select("doc_id", "n_shingles", F.explode("bands").alias("band"))
-    shared = (
-        banded.groupBy("band")
-        .agg(F.count("*").alias("n"), F.sum("n_shingles").alias("shingles"), F.min("doc_id").alias("least"), F.sum(F.xxhash64("doc_id").cast("decimal(20,0)")).alias("who"))
-        .where(F.col("n") > 1)
-        # Bands with the same members need one comparison.
-        .groupBy("n", "least", "who", "shingles").agg(F.min("band").alias("band"))
-        .select("band", F.ceil(F.greatest(F.col("shingles") / BLOCK_SHINGLES, F.col("n") / BLOCK_DOCUMENTS)).cast("int").alias("parts"))
-    )
-    members = rounds.save(banded.join(shared, "band").select("band", "parts", "doc_id"))
+    banded = one_each.select(F.col("doc_id").alias("node"), F.col("n_shingles").alias("weight"), F.explode("bands").alias("key"))
+    shared = rounds.save(shared_keys(banded, BLOCK_SHINGLES))
 
-    wanted = members.select("doc_id").distinct()
+    wanted = shared.select(F.col("node").alias("doc_id")).distinct()
     texts = docs.selectExpr("cast(doc_id as long) as doc_id", "cast(text as string) as text").join(wanted, "doc_id", "left_semi")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -177,14 +155,11 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, n: int = 5, percent: i
             for at in range(0, batch.num_rows, 128):
                 part = batch.slice(at, 128)
                 packed = pa.array([s.tobytes() for s in shingle_sets(part["text"], n)], pa.binary())
-                yield pa.RecordBatch.from_arrays([part["doc_id"], packed], ["doc_id", "packed"])
-
-    sets = texts.mapInArrow(pack, "doc_id long, packed binary")
-    own = F.pmod(F.xxhash64("doc_id"), "parts").cast("int")
-    placed = members.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    placed = placed.select("band", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "doc_id")
-    blocks = placed.join(sets, "doc_id").groupBy("band", "i", "j").agg(F.collect_list(F.struct("doc_id", "packed")).alias("members"))
-    roots = smallest_linked(rounds, compare_blocks(blocks.where(F.size("members") > 1), percent).unionByName(repeated_ids(named, classes, same)))
+                yield pa.RecordBatch.from_arrays([part["doc_id"], packed], ["node", "packed"])
+
+    sets = texts.mapInArrow(pack, "node long, packed binary")
+    links = compare_blocks(blocks_to_compare(shared, sets), percent)
+    roots = smallest_linked(rounds, links.unionByName(repeated_ids(named, classes, same)))
 
     grouped = classes.join(roots, F.col("first_id") == F.col("node"), "left").select(*same, F.coalesce("root", "first_id").alias("component_id"))
     grouped = rounds.save(grouped)

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockwave.llm import classifier, mixing, near_duplicates, outliers, passages, pseudonyms, secrets, tokens, vectors
+from stockwave.llm import classifier, lines, mixing, near_duplicates, outliers, passages, pseudonyms, secrets, tokens, vectors
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -84,3 +84,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without the passages of 13 or more words that an earlier one has."""
     cleaned = passages.remove_repeated_passages(spark, read(spark, folder, "documents"))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"), "factors")
+
+
+def distinct_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that occur, exactly or nearly, in an earlier place."""
+    return lines.drop_repeated_lines(spark, read(spark, folder, "documents").select("doc_id", "text"))
