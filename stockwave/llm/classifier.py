@@ -143,7 +143,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, most: int = 10_000) -> Model
         parts = [np.asarray(x, float).tobytes() for x in (model.weights, model.squares, [model.bias, model.slope, model.offset])]
         return pa.table({"parts": pa.array([parts], pa.list_(pa.binary()))})
 
-    fitted = rows.groupBy(F.lit(0)).applyInArrow(learn, "parts array<binary>").first()
+    fitted = rows.groupBy(F.lit("all")).applyInArrow(learn, "parts array<binary>").first()
     if fitted is None:
         return fit(pa.array([], pa.string()), np.zeros(0, bool))
     weights, squares, numbers = (np.frombuffer(p) for p in fitted["parts"])

@@ -44,7 +44,7 @@ def shared_keys(keyed: DataFrame, most_weight: int, most: int = 1024) -> DataFra
     are dealt into, so that a block has about ``most`` nodes and
     ``most_weight`` of weight at most.
     """
-    members = F.sum(F.xxhash64("node").cast("decimal(20,0)")).alias("members")
+    members = F.bit_xor(F.xxhash64("node")).alias("members")
     several = (
         keyed.groupBy("key").agg(F.count("*").alias("n"), F.sum("weight").alias("weight"), F.min("node").alias("least"), members)
         .where(F.col("n") > 1)
@@ -84,3 +84,22 @@ class Forest:
         a, b = self.root(i), self.root(j)
         self.parent[max(a, b)] = min(a, b)
         return a != b
+
+
+PLACES = 1 << 25
+
+
+def likely_among(rows: DataFrame, ids: DataFrame, column: str) -> DataFrame:
+    """The rows whose ``column`` may be in ``ids``: all that are, and few others while ids has some millions at most.
+
+    A join of texts with a few ids need not send every text over the network.
+    The ids are marked in a bitmap of four megabytes, however many there are,
+    which every task reads; a join after this decides.
+    """
+    place = F.pmod(F.xxhash64(F.col(column).cast("long")), F.lit(PLACES))
+    maps = ids.groupBy(F.bitmap_bucket_number(place).alias("_bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("_bits"))
+    bit = F.bitmap_bit_position(place)
+    byte = F.conv(F.hex(F.substring("_bits", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    marked = F.get(F.array(*[F.shiftright(byte, k) % 2 for k in range(8)]), (bit % 8).cast("int")) == 1
+    found = rows.join(F.broadcast(maps), F.bitmap_bucket_number(place) == F.col("_bucket")).where(marked)
+    return found.select(rows.columns)

@@ -9,6 +9,7 @@ three blocks; their words then decide by edit similarity.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import combinations
 
 import numpy as np
@@ -16,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockwave.llm.groups import Forest, blocks_to_compare, shared_keys, smallest_linked
+from stockwave.llm.groups import Forest, blocks_to_compare, likely_among, shared_keys, smallest_linked
 from stockwave.llm.words import mix, split_words, text_bytes
 from stockwave.plans.storage import Rounds
 
@@ -24,6 +25,7 @@ FAR = 3
 BLOCKS = 6
 EDGES = [round(64 * k / BLOCKS) for k in range(BLOCKS + 1)]
 CHOICES = [sum((1 << EDGES[b + 1]) - (1 << EDGES[b]) for b in chosen) for chosen in combinations(range(BLOCKS), BLOCKS - FAR)]
+AT_ONCE = 5  # choices that are on disk at the same time
 BLOCK_WORDS = 1 << 19
 RADIX = 0x9E3779B97F4A7C15
 
@@ -153,9 +155,12 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, least_words: int =
             F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("n"), F.min("similar").alias("similar"), F.min("n_words").alias("weight")
         )
     )
-    choices = F.array(*[F.lit(c if c < 2**63 else c - 2**64) for c in CHOICES])
-    keys = F.transform(choices, lambda c: F.xxhash64(c, F.col("similar").bitwiseAND(c)))
-    shared = rounds.save(shared_keys(lines.select("node", "weight", F.explode(keys).alias("key")), BLOCK_WORDS))
+    parts = []
+    for low in range(0, len(CHOICES), AT_ONCE):
+        choices = F.array(*[F.lit(c if c < 2**63 else c - 2**64) for c in CHOICES[low : low + AT_ONCE]])
+        keys = F.transform(choices, lambda c: F.xxhash64(c, F.col("similar").bitwiseAND(c)))
+        parts.append(rounds.save(shared_keys(lines.select("node", "weight", F.explode(keys).alias("key")), BLOCK_WORDS)))
+    shared = reduce(DataFrame.unionByName, parts)
 
     wanted = lines.join(shared.select("node").distinct(), "node", "left_semi")
     wanted = wanted.groupBy(F.col("first.doc_id").alias("doc_id")).agg(F.collect_list(F.struct(F.col("first.line").alias("line"), "node", "similar")).alias("wanted"))
@@ -174,7 +179,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, least_words: int =
                             packed.append(np.int64(line["similar"]).tobytes() + hashes[begins[k] : begins[k + 1]].tobytes())
                 yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), pa.array(packed, pa.binary())], ["node", "packed"])
 
-    contents = rows.join(wanted, "doc_id").select("text", "wanted").mapInArrow(pack, "node long, packed binary")
+    contents = likely_among(rows, wanted, "doc_id").join(wanted, "doc_id").select("text", "wanted").mapInArrow(pack, "node long, packed binary")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

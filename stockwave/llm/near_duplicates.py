@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockwave.llm.groups import Forest, blocks_to_compare, shared_keys, smallest_linked
+from stockwave.llm.groups import Forest, blocks_to_compare, likely_among, shared_keys, smallest_linked
 from stockwave.llm.words import mix, shingles, split_words
 from stockwave.plans.storage import Rounds
 
@@ -148,7 +148,8 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, n: int = 5, percent: i
     shared = rounds.save(shared_keys(banded, BLOCK_SHINGLES))
 
     wanted = shared.select(F.col("node").alias("doc_id")).distinct()
-    texts = docs.selectExpr("cast(doc_id as long) as doc_id", "cast(text as string) as text").join(wanted, "doc_id", "left_semi")
+    texts = docs.selectExpr("cast(doc_id as long) as doc_id", "cast(text as string) as text")
+    texts = likely_among(texts, wanted, "doc_id").join(wanted, "doc_id", "left_semi")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
