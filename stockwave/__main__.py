@@ -34,6 +34,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv", "avro"], help="format of the input tables")
     parser.add_argument("--output", help="write the result here as Parquet, replacing earlier output")
     parser.add_argument("--show", type=int, default=20, help="rows to print when no --output is given")
+    parser.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a setting of the job, such as k=20 or threshold=5.00")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
     if args.list:
@@ -44,10 +45,12 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in available():
         parser.error(f"unknown job {args.job!r}; see --list")
 
+    settings = {name: int(value) if value.isdigit() else value for name, _, value in (s.partition("=") for s in args.set)}
+
     from pyspark.sql import SparkSession
 
     spark = SparkSession.builder.appName(f"stockwave {args.job}").getOrCreate()
-    result = getattr(jobs, args.job)(spark, args.tables, args.format)
+    result = getattr(jobs, args.job)(spark, args.tables, args.format, **settings)
     if args.output:
         result.write.mode("overwrite").parquet(args.output)
     else:

@@ -20,19 +20,18 @@ DECIMAL_TEXT = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)$"
 def twice_rounded_mean(amount: Column) -> Column:
     """Mean of decimal(10,2) amounts, rounded half up to 6 places and then to 2.
 
-    Spark's ``avg`` of a decimal(10,2) column is a decimal(14,6) rounded half
-    away from zero; rounding that again to cents reproduces the report's
-    double rounding (1.00 and 1.01 give 1.01).
+    Rounding twice is the report's rule (1.00 and 1.01 give 1.01). The mean is
+    taken from the exact sum: Spark's ``avg`` works in floating point for
+    amounts of this type and can miss a tie.
     """
-    return F.round(F.avg(amount), 2).cast(AVERAGE_TYPE)
+    return mean_from_parts(F.sum(amount), F.count(amount))
 
 
 def mean_from_parts(total: Column, count: Column) -> Column:
     """The same twice-rounded mean, computed from a stored sum and count.
 
-    ``avg`` divides the decimal sum by the count at high precision and casts the
-    quotient to decimal(14,6); doing the same here lets incremental summaries
-    give exactly the value a full recomputation gives.
+    The decimal sum is divided by the count at high precision, so batch and
+    incremental reports give exactly the same value.
     """
     quotient = total.cast(TOTAL_TYPE) / count.cast("decimal(20,0)")
     six = F.when(count > 0, quotient.cast("decimal(14,6)"))

@@ -38,6 +38,18 @@ def expand_counts(df: DataFrame, count_col: str, chunk: int = 65_536) -> DataFra
     )
 
 
+def spread_join(rows: DataFrame, table: DataFrame, key: str, how: str, ways: int = 16) -> DataFrame:
+    """Join many rows to a table that has one row per key, without gathering a busy key's rows in one task.
+
+    Each key's rows are dealt over ``ways`` tasks by their other values, and
+    the table is repeated as often, which is cheap while it is much smaller.
+    Works for inner, left, left_semi and left_anti joins.
+    """
+    way = F.pmod(F.xxhash64(*rows.columns), F.lit(ways)).alias("_way")
+    repeated = table.withColumn("_way", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(ways - 1).cast("long"))))
+    return rows.select("*", way).join(repeated, [key, "_way"], how).drop("_way")
+
+
 def prior_max(
     df: DataFrame,
     key: str,

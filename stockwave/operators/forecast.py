@@ -83,11 +83,11 @@ def predict_stock(model: DataFrame, at_ms: F.Column) -> F.Column:
 
 
 def stock_level_forecast(amounts: DataFrame, positions: DataFrame, horizon_ms: int = MS_PER_DAY) -> DataFrame:
-    """Forecast per registered position, with its latest registration's warehouse and product."""
+    """Forecast per registered position, with its latest registration's warehouse and product (one without a time counts as the oldest)."""
     slot = (
         positions.where(F.col("positionId").isNotNull())
         .groupBy("positionId")
-        .agg(F.max_by(F.struct("warehouse", "product"), F.col("eventTime")).alias("_slot"))
+        .agg(F.max(F.struct("eventTime", "warehouse", "product")).alias("_slot"))
     )
     model = fit_stock_model(amounts)
     target = F.col("last_time") + F.lit(horizon_ms)

@@ -7,12 +7,13 @@ expressions; the notes say where a busy position (one key holding a large
 share of the readings) is split before it reaches a single task.
 """
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockwave.functions.columns import MS_PER_DAY, day_of, mean_from_parts, twice_rounded_mean
-from stockwave.functions.frames import prior_max
-from stockwave.schemas import AMOUNT_TYPE
+from stockwave.functions.frames import prior_max, spread_join
 
 # Default moment of the as-of report: 2026-10-31 00:00 UTC.
 DEFAULT_AS_OF_MS = 1_793_404_800_000
@@ -144,7 +145,7 @@ def amounts_as_of(amounts: DataFrame, as_of_ms: int = DEFAULT_AS_OF_MS) -> DataF
 
 def low_stock_positions(amounts: DataFrame, threshold: float | str = "10.00") -> DataFrame:
     """Positions whose current amount is known and strictly below ``threshold``."""
-    limit = F.lit(str(threshold)).cast(AMOUNT_TYPE)
+    limit = F.lit(Decimal(str(threshold)))
     return current_reading(amounts).where(F.col("amount") < limit)
 
 
@@ -239,8 +240,7 @@ def reading_anomalies(amounts: DataFrame, min_readings: int = 10, sigmas: float
     """Readings more than ``sigmas`` population standard deviations from their position's mean.
 
     Statistics are one grouped aggregate; joining them back on positionId is
-    the only per-row step, and adaptive execution splits a busy position's
-    side of that join.
+    the only per-row step, with a busy position's readings spread over tasks.
     """
     known = amounts.where(F.col("positionId").isNotNull() & F.col("amount").isNotNull())
     value = F.col("amount").cast("double")
@@ -251,7 +251,7 @@ def reading_anomalies(amounts: DataFrame, min_readings: int = 10, sigmas: float
         .drop("_n")
     )
     return (
-        known.join(stats, "positionId", "inner")
+        spread_join(known, stats, "positionId", "inner")
         .where(F.abs(value - F.col("mean")) > F.lit(sigmas) * F.col("sd"))
         .select("positionId", "eventTime", "amount", "mean", "sd")
     )

@@ -9,7 +9,7 @@ over many tasks. No window is partitioned by a group of copies.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockwave.functions.frames import expand_counts
+from stockwave.functions.frames import expand_counts, spread_join
 
 READING_COLUMNS = ["positionId", "amount", "eventTime"]
 EDGE_COLUMNS = ["USER_ID", "SUBSCRIBER_ID", "MESSAGE_ID"]
@@ -28,7 +28,7 @@ def validate_readings(amounts: DataFrame, positions: DataFrame) -> DataFrame:
     pass, as do different amounts at the same time.
     """
     known = _known_ids(positions, "positionId", "positionId").withColumn("_known", F.lit(True))
-    flagged = amounts.join(known, "positionId", "left")
+    flagged = spread_join(amounts, known, "positionId", "left")
     problem = (
         F.when(F.col("positionId").isNull(), "null_position")
         .when(F.col("eventTime").isNull(), "null_time")
@@ -55,11 +55,8 @@ def dedupe_readings(amounts: DataFrame) -> DataFrame:
 def orphan_readings(amounts: DataFrame, positions: DataFrame) -> DataFrame:
     """Readings, as stored, whose known positionId has no positions row."""
     ids = _known_ids(positions, "positionId", "positionId")
-    return (
-        amounts.where(F.col("positionId").isNotNull())
-        .join(ids, "positionId", "left_anti")
-        .select(*READING_COLUMNS)
-    )
+    known = amounts.where(F.col("positionId").isNotNull())
+    return spread_join(known, ids, "positionId", "left_anti").select(*READING_COLUMNS)
 
 
 def positions_without_readings(positions: DataFrame, amounts: DataFrame) -> DataFrame:
@@ -107,13 +104,13 @@ def retweet_reference_check(retweets: DataFrame, users: DataFrame, messages: Dat
     with a count.
     """
     edges = retweets.groupBy(*EDGE_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
-    user_ids = _known_ids(users, "USER_ID", "_uid").withColumn("_user_known", F.lit(True))
-    sub_ids = _known_ids(users, "USER_ID", "_sid").withColumn("_sub_known", F.lit(True))
-    msg_ids = _known_ids(messages, "MESSAGE_ID", "_mid").withColumn("_msg_known", F.lit(True))
+    user_ids = _known_ids(users, "USER_ID", "USER_ID").withColumn("_user_known", F.lit(True))
+    sub_ids = _known_ids(users, "USER_ID", "SUBSCRIBER_ID").withColumn("_sub_known", F.lit(True))
+    msg_ids = _known_ids(messages, "MESSAGE_ID", "MESSAGE_ID").withColumn("_msg_known", F.lit(True))
     e = (
-        edges.join(user_ids, F.col("USER_ID") == F.col("_uid"), "left")
-        .join(sub_ids, F.col("SUBSCRIBER_ID") == F.col("_sid"), "left")
-        .join(msg_ids, F.col("MESSAGE_ID") == F.col("_mid"), "left")
+        edges.transform(spread_join, user_ids, "USER_ID", "left")
+        .transform(spread_join, sub_ids, "SUBSCRIBER_ID", "left")
+        .transform(spread_join, msg_ids, "MESSAGE_ID", "left")
     )
     n = F.col("_n")
     u, s, m = F.col("USER_ID"), F.col("SUBSCRIBER_ID"), F.col("MESSAGE_ID")

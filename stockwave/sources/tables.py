@@ -40,6 +40,8 @@ def read_table(spark: SparkSession, path: str, table: str, fmt: str = "parquet")
     fail if a declared column is missing.
     """
     schema = schemas.TABLES[table]
+    if fmt == "csv" and table == "messages":
+        raise ValueError("message texts contain line breaks, which these CSV files cannot hold; use parquet or avro")
     if fmt == "csv":
         return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
     if fmt == "avro":
