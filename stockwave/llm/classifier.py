@@ -105,7 +105,10 @@ def fit(texts: pa.Array, good: np.ndarray, passes: int = 20, cost: float = 1.0)
     if not len(good) or good.all() or not good.any():
         share = float(np.clip(good.mean() if len(good) else 0.5, 1e-3, 1 - 1e-3))
         return Model(nothing, nothing, 0.0, 0.0, float(np.log(share / (1 - share))))
-    owner, feature = features(texts)
+    parts = [features(texts.slice(at, 256)) for at in range(0, len(texts), 256)]
+    owner = np.concatenate([(o + 256 * k).astype(np.int32) for k, (o, _) in enumerate(parts)])
+    feature = np.concatenate([f.astype(np.int32) for _, f in parts])
+    del parts
     counts = [np.bincount(feature[good[owner] == c], minlength=N_FEATURES) + 1.0 for c in (True, False)]
     ratio = np.log(counts[0] / counts[0].sum()) - np.log(counts[1] / counts[1].sum())
     length = np.sqrt(np.bincount(owner, ratio[feature] ** 2, len(good)))
