@@ -1,8 +1,8 @@
 """Tables kept up to date by merging batches of readings.
 
 A merge writes only the batch's own per-position partial result to
-``<root>/deltas/batch=<id>/``, replacing that folder, so it costs as much as
-the batch, not the table, and merging a batch id again can never count it
+``<root>/deltas/batch=<id>/``, replacing that folder, so it writes as much as
+the batch has (deltas of earlier merges are still listed and read), and merging a batch id again can never count it
 twice. Every ``compact_every`` merges the pending deltas are folded into a
 new snapshot ``<root>/snapshots/v=<n>/`` holding the whole table keyed by
 positionId (``table/``) and the ids folded into it (``batches/``); a snapshot
