@@ -149,7 +149,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, n: int = 5, percent: i
 
     wanted = shared.select(F.col("node").alias("doc_id")).distinct()
     texts = docs.selectExpr("cast(doc_id as long) as doc_id", "cast(text as string) as text")
-    texts = likely_among(texts, wanted, "doc_id").join(wanted, "doc_id", "left_semi")
+    texts = likely_among(texts, wanted, "doc_id").join(wanted, "doc_id")  # a semi-join would be moved before the bitmap
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
