@@ -28,6 +28,8 @@ CHOICES = [sum((1 << EDGES[b + 1]) - (1 << EDGES[b]) for b in chosen) for chosen
 AT_ONCE = 5  # choices that are on disk at the same time
 BLOCK_WORDS = 1 << 19
 RADIX = 0x9E3779B97F4A7C15
+RUN = 255
+ONE_A_BYTE = np.uint64(0x0101010101010101)
 
 
 def words_by_line(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -47,17 +49,21 @@ def line_marks(hashes: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.n
     place = (np.arange(len(hashes)) - np.repeat(begins[:-1], counts)).astype(np.uint64)
     marks = mix(np.add.reduceat(mix(hashes + place * np.uint64(RADIX)), begins[:-1]))
     line = np.repeat(np.arange(len(counts)), counts)
-    once = np.sort(np.unique(hashes ^ mix(line.astype(np.uint64) + np.uint64(1)), return_index=True)[1])
+    keys = hashes ^ mix(line.astype(np.uint64) + np.uint64(1))
+    order = np.argsort(keys)
+    keys = keys[order]
+    once = np.sort(order[np.concatenate([[True], keys[1:] != keys[:-1]])[: len(keys)]])
     hashes, begins = hashes[once], np.searchsorted(once, begins)
     counts = np.diff(begins)
-    similar = np.empty(len(counts), np.uint64)
-    low = 0
-    while low < len(counts):  # 64 counters a word: a few thousand lines at a time
-        high = max(low + 1, int(np.searchsorted(begins, begins[low] + (1 << 16), "right")) - 1)
-        bits = np.unpackbits(hashes[begins[low] : begins[high]].view(np.uint8).reshape(-1, 8), axis=1)
-        ones = np.add.reduceat(bits, begins[low:high] - begins[low], axis=0, dtype=np.int32)
-        similar[low:high] = np.packbits(2 * ones > counts[low:high, None], axis=1).view(np.uint64)[:, 0]
-        low = high
+    # Each byte of a 64-bit number counts one bit of the words in a run of 255 at most; runs then add up to lines.
+    runs = -(-counts // RUN)
+    first_run = np.cumsum(runs) - runs
+    starts = np.repeat(begins[:-1], runs) + RUN * (np.arange(runs.sum()) - np.repeat(first_run, runs))
+    ones = np.empty((len(counts), 8, 8), np.int64)
+    for bit in range(8):
+        counted = np.add.reduceat((hashes >> np.uint64(7 - bit)) & ONE_A_BYTE, starts)
+        ones[:, :, bit] = np.add.reduceat(counted.view(np.uint8).reshape(-1, 8), first_run, axis=0, dtype=np.int64)
+    similar = np.packbits(2 * ones > counts[:, None, None], axis=2).reshape(-1, 8).view(np.uint64)[:, 0]
     return marks, similar
 
 
