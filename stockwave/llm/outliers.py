@@ -178,7 +178,7 @@ def keep_typical(spark: SparkSession, docs: DataFrame, farthest: float = 30.86,
             "group", "values", distance(F.col("values"), F.col("center"), F.col("inverse")).alias("d")
         )
         near = measured.groupBy("group").agg(F.percentile_approx("d", KEPT_SHARE, 1000).alias("most"))
-        near = near.withColumnRenamed("group", "of")
+        near = rounds.save(near.withColumnRenamed("group", "of"))  # a table of known size, so no large group is gathered to join it
         fitted = rounds.save(estimates(measured.join(near, F.col("group") == F.col("of")).where(F.col("d") <= F.col("most"))))
     far = distance(F.col("values"), F.col("center"), F.col("inverse"))
     judged = (
