@@ -100,6 +100,6 @@ def likely_among(rows: DataFrame, ids: DataFrame, column: str) -> DataFrame:
     maps = ids.groupBy(F.bitmap_bucket_number(place).alias("_bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("_bits"))
     bit = F.bitmap_bit_position(place)
     byte = F.conv(F.hex(F.substring("_bits", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    marked = F.get(F.array(*[F.shiftright(byte, k) % 2 for k in range(8)]), (bit % 8).cast("int")) == 1
+    marked = F.call_function("shiftright", byte, (bit % 8).cast("int")) % 2 == 1
     found = rows.join(F.broadcast(maps), F.bitmap_bucket_number(place) == F.col("_bucket")).where(marked)
     return found.select(rows.columns)

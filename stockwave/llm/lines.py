@@ -9,7 +9,6 @@ three blocks; their words then decide by edit similarity.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 from itertools import combinations
 
 import numpy as np
@@ -25,7 +24,6 @@ FAR = 3
 BLOCKS = 6
 EDGES = [round(64 * k / BLOCKS) for k in range(BLOCKS + 1)]
 CHOICES = [sum((1 << EDGES[b + 1]) - (1 << EDGES[b]) for b in chosen) for chosen in combinations(range(BLOCKS), BLOCKS - FAR)]
-AT_ONCE = 5  # choices that are on disk at the same time
 BLOCK_WORDS = 1 << 19
 RADIX = 0x9E3779B97F4A7C15
 RUN = 255
@@ -90,6 +88,10 @@ def edits_within(a: np.ndarray, b: np.ndarray, most: int) -> bool:
     """
     if abs(len(a) - len(b)) > most:
         return False
+    shorter = min(len(a), len(b))
+    differ, differ_back = a[:shorter] != b[:shorter], a[len(a) - shorter :] != b[len(b) - shorter :]
+    if min(differ.sum(), differ_back.sum()) + max(len(a), len(b)) - shorter <= most:
+        return True  # enough words are equal side by side, from the front or from the back
     left, right = Runs(a), Runs(b)
     shift = np.arange(-most - 1, most + 2)
     furthest = np.minimum(len(a), len(b) - shift)
@@ -161,12 +163,12 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, least_words: int =
             F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("n"), F.min("similar").alias("similar"), F.min("n_words").alias("weight")
         )
     )
-    parts = []
-    for low in range(0, len(CHOICES), AT_ONCE):
-        choices = F.array(*[F.lit(c if c < 2**63 else c - 2**64) for c in CHOICES[low : low + AT_ONCE]])
-        keys = F.transform(choices, lambda c: F.xxhash64(c, F.col("similar").bitwiseAND(c)))
-        parts.append(rounds.save(shared_keys(lines.select("node", "weight", F.explode(keys).alias("key")), BLOCK_WORDS)))
-    shared = reduce(DataFrame.unionByName, parts)
+    choices = [c if c < 2**63 else c - 2**64 for c in CHOICES]
+    keys = F.array(*[F.xxhash64(F.lit(c), F.col("similar").bitwiseAND(F.lit(c))) for c in choices])
+    keyed = lines.select("node", "weight", F.explode(keys).alias("key"))
+    # Nearly all keys belong to one line only, so they are counted alone before anything is joined to them.
+    several = rounds.save(keyed.groupBy("key").count().where(F.col("count") > 1).select("key"))
+    shared = rounds.save(shared_keys(rounds.save(likely_among(keyed, several, "key")), BLOCK_WORDS))
 
     wanted = lines.join(shared.select("node").distinct(), "node", "left_semi")
     wanted = wanted.groupBy(F.col("first.doc_id").alias("doc_id")).agg(F.collect_list(F.struct(F.col("first.line").alias("line"), "node", "similar")).alias("wanted"))
