@@ -25,6 +25,9 @@ BLOCKS = 6
 EDGES = [round(64 * k / BLOCKS) for k in range(BLOCKS + 1)]
 CHOICES = [sum((1 << EDGES[b + 1]) - (1 << EDGES[b]) for b in chosen) for chosen in combinations(range(BLOCKS), BLOCKS - FAR)]
 BLOCK_WORDS = 1 << 19
+PART_KEYS = 1 << 20  # about as many keys are counted in one piece
+PLACES = 1 << 25
+SECTION = 1 << 15  # bits that Spark's bitmap functions keep together
 RADIX = 0x9E3779B97F4A7C15
 RUN = 255
 ONE_A_BYTE = np.uint64(0x0101010101010101)
@@ -90,8 +93,10 @@ def edits_within(a: np.ndarray, b: np.ndarray, most: int) -> bool:
         return False
     shorter = min(len(a), len(b))
     differ, differ_back = a[:shorter] != b[:shorter], a[len(a) - shorter :] != b[len(b) - shorter :]
-    if min(differ.sum(), differ_back.sum()) + max(len(a), len(b)) - shorter <= most:
-        return True  # enough words are equal side by side, from the front or from the back
+    front = int(differ.argmax()) if differ.any() else shorter
+    back = min(int(differ_back[::-1].argmax()) if differ_back.any() else shorter, shorter - front)
+    if min(differ.sum() - shorter, differ_back.sum() - shorter, -front - back) + max(len(a), len(b)) <= most:
+        return True  # enough words are equal side by side, or before and after one changed stretch
     left, right = Runs(a), Runs(b)
     shift = np.arange(-most - 1, most + 2)
     furthest = np.minimum(len(a), len(b) - shift)
@@ -131,6 +136,61 @@ def similar_lines(marks: np.ndarray, lines: list[np.ndarray], percent: int) -> l
     return links
 
 
+def block_keys(similar: np.ndarray) -> np.ndarray:
+    """The keys under which lines meet: a row for each choice of blocks, a column for each line."""
+    chosen = np.array(CHOICES, np.uint64)[:, None]
+    return mix((similar & chosen) ^ mix(chosen))
+
+
+def repeated_keys(lines: DataFrame) -> DataFrame:
+    """The keys that several lines have.
+
+    Nearly every key belongs to one line, so grouping them would cost a row
+    each. They travel in packed pieces of a range of keys instead, in which a
+    batch of lines names a key twice at most, however many of its lines have it.
+    """
+    parts = 1 + lines.count() * len(CHOICES) // PART_KEYS
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, counts = np.unique(block_keys(batch["similar"].to_numpy().view(np.uint64)), return_counts=True)
+            keys = np.repeat(keys, np.minimum(counts, 2))
+            part = ((keys >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+            begins = np.flatnonzero(np.diff(part, prepend=-1))
+            packed = [piece.tobytes() for piece in np.split(keys, begins[1:])] if len(keys) else []
+            yield pa.RecordBatch.from_arrays([pa.array(part[begins]), pa.array(packed, pa.binary())], ["part", "packed"])
+
+    def count(pieces: pa.Table) -> pa.Table:
+        keys = np.sort(np.concatenate([np.frombuffer(p.as_buffer(), np.uint64) for p in pieces["packed"]]))
+        return pa.table({"key": np.unique(keys[1:][keys[1:] == keys[:-1]]).view(np.int64)})
+
+    return lines.select("similar").mapInArrow(deal, "part long, packed binary").groupBy("part").applyInArrow(count, "key long")
+
+
+def likely_members(spark: SparkSession, lines: DataFrame, keys: DataFrame) -> DataFrame:
+    """Lines with those of their keys that may be in ``keys``: node, weight, key.
+
+    The keys are marked in a bitmap of four megabytes, however many there are;
+    none is missed, and those that only share a place are left to later steps.
+    """
+    place = F.col("key").bitwiseAND(F.lit(PLACES - 1))
+    sections = keys.groupBy(F.floor(place / SECTION).alias("section")).agg(F.bitmap_construct_agg(place % SECTION).alias("bits"))
+    bitmap = np.zeros((PLACES // SECTION, SECTION // 8), np.uint8)
+    for section, bits in sections.collect():
+        bitmap[section] = np.frombuffer(bits, np.uint8)
+    shown = spark.sparkContext.broadcast(bitmap.ravel())
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = block_keys(batch["similar"].to_numpy().view(np.uint64))
+            places = (keys & np.uint64(PLACES - 1)).astype(np.int64)
+            choice, line = np.nonzero(shown.value[places >> 3] >> (places & 7).astype(np.uint8) & 1)
+            columns = [batch[name].take(pa.array(line)) for name in ("node", "weight")]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(keys[choice, line].view(np.int64))], ["node", "weight", "key"])
+
+    return lines.select("node", "weight", "similar").mapInArrow(find, "node long, weight long, key long")
+
+
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, least_words: int = 5, percent: int = 80) -> DataFrame:
     """Documents without the lines that an earlier place has, with ``n_lines_removed``; all other columns stay.
 
@@ -163,12 +223,8 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, least_words: int =
             F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("n"), F.min("similar").alias("similar"), F.min("n_words").alias("weight")
         )
     )
-    choices = [c if c < 2**63 else c - 2**64 for c in CHOICES]
-    keys = F.array(*[F.xxhash64(F.lit(c), F.col("similar").bitwiseAND(F.lit(c))) for c in choices])
-    keyed = lines.select("node", "weight", F.explode(keys).alias("key"))
-    # Nearly all keys belong to one line only, so they are counted alone before anything is joined to them.
-    several = rounds.save(keyed.groupBy("key").count().where(F.col("count") > 1).select("key"))
-    shared = rounds.save(shared_keys(rounds.save(likely_among(keyed, several, "key")), BLOCK_WORDS))
+    several = rounds.save(repeated_keys(lines))
+    shared = rounds.save(shared_keys(rounds.save(likely_members(spark, lines, several)), BLOCK_WORDS))
 
     wanted = lines.join(shared.select("node").distinct(), "node", "left_semi")
     wanted = wanted.groupBy(F.col("first.doc_id").alias("doc_id")).agg(F.collect_list(F.struct(F.col("first.line").alias("line"), "node", "similar")).alias("wanted"))
