@@ -119,19 +119,25 @@ def second_wave_counts(retweets: DataFrame) -> DataFrame:
     return chains_per_middle_user(in_out_counts(edge_ends(retweets)))
 
 
-def rank_user_messages(counts: DataFrame, owned: DataFrame, k: int = 10) -> DataFrame:
+def rank_user_messages(
+    counts: DataFrame, users: DataFrame, message_users: DataFrame, messages: DataFrame, k: int = 10
+) -> DataFrame:
     """The first k user-message rows by count, then USER_ID, then MESSAGE_ID.
 
-    Counts join the user-message rows before the limit (cutting counts first
-    would both drop and multiply users). Sort-and-limit runs as a per-task
-    top-k and one small merge.
+    Links are ranked by ids alone, among those that have a text and a user.
+    Each of them gives at least one row, so the first k suffice; only they
+    (k rows, hence the broadcasts) meet the texts, and then the names.
+    Repeated links, texts and names multiply rows.
     """
-    return (
-        counts.join(owned, "USER_ID", "inner")
-        .orderBy(F.col("NUMBER_RETWEETS").desc(), F.col("USER_ID").asc(), F.col("MESSAGE_ID").asc())
-        .limit(k)
-        .select(*USER_MESSAGE_COLUMNS, "NUMBER_RETWEETS")
-    )
+
+    def first(rows: DataFrame) -> DataFrame:
+        return rows.orderBy(F.col("NUMBER_RETWEETS").desc(), F.col("USER_ID").asc(), F.col("MESSAGE_ID").asc()).limit(k)
+
+    links = message_users.select("USER_ID", "MESSAGE_ID").join(messages.select("MESSAGE_ID"), "MESSAGE_ID", "left_semi")
+    links = first(counts.join(links.join(users.select("USER_ID"), "USER_ID", "left_semi"), "USER_ID"))
+    texts = first(messages.select("MESSAGE_ID", "TEXT").join(F.broadcast(links), "MESSAGE_ID"))
+    names = users.select("USER_ID", "FIRST_NAME", "LAST_NAME")
+    return first(names.join(F.broadcast(texts), "USER_ID")).select(*USER_MESSAGE_COLUMNS, "NUMBER_RETWEETS")
 
 
 def first_wave_top(
@@ -139,7 +145,7 @@ def first_wave_top(
 ) -> DataFrame:
     """Top k user-message rows by each user's count of outgoing edges."""
     counts = first_wave_counts(retweets.select("USER_ID")).where(F.col("USER_ID").isNotNull())
-    return rank_user_messages(counts, user_messages(users, message_users, messages), k)
+    return rank_user_messages(counts, users, message_users, messages, k)
 
 
 def second_wave_top(
@@ -147,7 +153,7 @@ def second_wave_top(
 ) -> DataFrame:
     """Top k user-message rows by two-hop chains through each user (the middle user is credited)."""
     counts = second_wave_counts(retweets).withColumnRenamed("SUBSCRIBER_ID", "USER_ID")
-    return rank_user_messages(counts, user_messages(users, message_users, messages), k)
+    return rank_user_messages(counts, users, message_users, messages, k)
 
 
 def walks_from(retweets: DataFrame, hops: int) -> DataFrame:
@@ -194,7 +200,7 @@ def nth_wave_top(
     top: int = 10,
 ) -> DataFrame:
     """Top user-message rows by k-hop same-message chains through each user (k = 2 is the second wave)."""
-    return rank_user_messages(nth_wave_counts(retweets, k), user_messages(users, message_users, messages), top)
+    return rank_user_messages(nth_wave_counts(retweets, k), users, message_users, messages, top)
 
 
 def second_wave_by_originator(retweets: DataFrame) -> DataFrame:

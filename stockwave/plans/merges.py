@@ -1,9 +1,8 @@
 """Tables kept up to date by merging batches of readings.
 
 A merge writes only the batch's own per-position partial result to
-``<root>/deltas/batch=<id>/``, replacing that folder, so it writes as much as
-the batch has (deltas of earlier merges are still listed and read), and merging a batch id again can never count it
-twice. Every ``compact_every`` merges the pending deltas are folded into a
+``<root>/deltas/batch=<id>/``, replacing that folder, so it costs as much as
+the batch has, and merging a batch id again can never count it twice. Every ``compact_every`` merges the pending deltas are folded into a
 new snapshot ``<root>/snapshots/v=<n>/`` holding the whole table keyed by
 positionId (``table/``) and the ids folded into it (``batches/``); a snapshot
 counts once its batch list is committed (Spark's ``_SUCCESS`` marker), so an
@@ -14,6 +13,7 @@ Partial results combine by max, min and sum, so the table does not depend
 on how readings were split into batches or in which order they came.
 """
 
+import re
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,21 +60,26 @@ class MergedTable:
             return spark.createDataFrame([], "batch string")
         return spark.read.parquet(f"{root}/snapshots/v={version}/batches")
 
-    def _pending(self, spark: SparkSession, root: str, version: int | None) -> DataFrame:
+    def _pending(self, spark: SparkSession, root: str, version: int | None) -> list[str]:
+        """Ids of the batches merged since a snapshot."""
         fs, path = _hadoop_path(spark, f"{root}/deltas")
-        if not fs.exists(path):
-            return spark.createDataFrame([], f"{self.schema}, batch string")
-        deltas = spark.read.schema(f"{self.schema}, batch string").parquet(f"{root}/deltas")
-        return deltas.join(self._folded(spark, root, version), "batch", "left_anti")
+        names = [status.getPath().getName() for status in fs.listStatus(path)] if fs.exists(path) else []
+        folded = {row["batch"] for row in self._folded(spark, root, version).collect()}
+        return sorted({name.removeprefix("batch=") for name in names if name.startswith("batch=")} - folded)
 
     def read(self, spark: SparkSession, root: str) -> DataFrame:
-        """The table: newest snapshot combined with the deltas merged since."""
+        """The table: newest snapshot combined with the deltas merged since; no other delta is read."""
         version = latest_snapshot(spark, root)
-        pending = self._pending(spark, root, version).drop("batch")
-        if version is None:
-            return self.combine(pending)
-        snapshot = spark.read.schema(self.schema).parquet(f"{root}/snapshots/v={version}/table")
-        return self.combine(snapshot.unionByName(pending))
+        return self._combined(spark, root, version, self._pending(spark, root, version))
+
+    def _combined(self, spark: SparkSession, root: str, version: int | None, batches: list[str]) -> DataFrame:
+        # Paths are patterns to Spark, so special characters of an id are escaped.
+        paths = [f"{root}/deltas/batch={re.sub(r'([][{}*?])', r'\\\1', batch)}" for batch in batches]
+        if version is not None:
+            paths.append(f"{root}/snapshots/v={version}/table")
+        if not paths:
+            return self.combine(spark.createDataFrame([], self.schema))
+        return self.combine(spark.read.schema(self.schema).parquet(*paths))
 
     def merge(self, spark: SparkSession, root: str, batch: DataFrame, batch_id: str, compact_every: int = COMPACT_EVERY) -> None:
         """Merge one batch; a batch id merged before changes nothing."""
@@ -82,16 +87,16 @@ class MergedTable:
         if not self._folded(spark, root, version).where(F.col("batch") == str(batch_id)).isEmpty():
             return
         self.partial(batch).write.mode("overwrite").parquet(f"{root}/deltas/batch={batch_id}")
-        if self._pending(spark, root, version).select("batch").distinct().count() >= compact_every:
+        if len(self._pending(spark, root, version)) >= compact_every:
             self.compact(spark, root)
 
     def compact(self, spark: SparkSession, root: str) -> None:
         """Fold every pending delta into a new snapshot."""
         version = latest_snapshot(spark, root)
         pending = self._pending(spark, root, version)
-        ids = pending.select("batch").distinct()
+        ids = spark.createDataFrame([(batch,) for batch in pending], "batch string")
         new = 1 if version is None else version + 1
-        self.read(spark, root).write.mode("overwrite").parquet(f"{root}/snapshots/v={new}/table")
+        self._combined(spark, root, version, pending).write.mode("overwrite").parquet(f"{root}/snapshots/v={new}/table")
         self._folded(spark, root, version).unionByName(ids).coalesce(1).write.mode("overwrite").parquet(
             f"{root}/snapshots/v={new}/batches"
         )

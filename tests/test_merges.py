@@ -59,3 +59,16 @@ def test_statistics_merge_before_any_compaction(spark, sf001, tmp_path):
     got = rows_of(merges.position_statistics_summary(spark, root))
     want = rows_of(inventory.amount_statistics(amounts.where(F.col("positionId").isNotNull())))
     assert {k[:1] + k[2:5] for k in got} == {k for k in want}
+
+
+def test_reads_after_a_compaction_touch_no_folded_delta(spark, tmp_path):
+    root = str(tmp_path / "stock")
+    for i, batch_id in enumerate(["a[1]", "b {2}", "c", "a[1]"]):
+        batch = spark.createDataFrame([(i % 3, i % 3 + 1, 100)], "positionId long, amount int, eventTime long")
+        batch = batch.withColumn("amount", F.col("amount").cast("decimal(10,2)"))
+        merges.merge_position_statistics(spark, root, batch, batch_id, compact_every=2)
+    assert merges.latest_snapshot(spark, root) == 1
+    summary = merges.position_statistics_summary(spark, root)
+    assert {(r["positionId"], r["readings"]) for r in summary.collect()} == {(0, 1), (1, 1), (2, 1)}
+    assert {name.split("/stock/")[1].split("/")[0] for name in summary.inputFiles()} == {"snapshots", "deltas"}
+    assert all("batch=c/" in name for name in summary.inputFiles() if "/deltas/" in name)
