@@ -102,6 +102,32 @@ def test_lines_stay_in_one_place(spark):
     assert got[1] == rows[0][1] and got[2] == "short line" and got[4] is None and got[5] == ""
 
 
+def test_edits_agree_with_a_full_table():
+    draw = np.random.default_rng(3)
+    for _ in range(400):
+        a, b = (draw.integers(0, 3, draw.integers(0, 12)).astype(np.uint64) for _ in range(2))
+        if draw.random() < 0.5:
+            b = np.delete(a, draw.integers(0, len(a), 1)) if len(a) else a
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            last, row = row, [i]
+            for j, y in enumerate(b, 1):
+                row.append(min(last[j] + 1, row[-1] + 1, last[j - 1] + (x != y)))
+        assert [lines.edits_within(a, b, most) for most in range(6)] == [row[-1] <= most for most in range(6)]
+
+
+def test_lines_meet_if_three_bits_differ_at_most(spark):
+    base = np.random.default_rng(4).integers(0, 2**63, 300)
+    flips = [sum(1 << int(k) for k in np.random.default_rng(i).choice(63, 3, replace=False)) for i in range(100)]
+    marks = [*base.tolist(), *(int(m) ^ f for m, f in zip(base, flips))]
+    table = spark.createDataFrame([(i, 5, m) for i, m in enumerate(marks)], "node long, weight long, similar long")
+    keys = lines.repeated_keys(table)
+    found = lines.likely_members(spark, table, keys).join(keys, "key").groupBy("key").agg(F.collect_set("node").alias("nodes")).collect()
+    met = {(a, b) for r in found for a in r["nodes"] for b in r["nodes"] if a < b}
+    assert {(i, i + 300) for i in range(100)} <= met
+    assert lines.repeated_keys(table.limit(0)).count() == 0
+
+
 def test_classifier_tells_held_out_junk_from_prose():
     junk = [re.sub(" ", " | ", words(30, s)) for s in range(100)]
     texts, good = pa.array([words(30, s + 500) for s in range(100)] + junk), np.arange(200) < 100
