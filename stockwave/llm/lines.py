@@ -1,36 +1,34 @@
 """Keep one occurrence of lines that repeat, exactly or nearly, anywhere in the corpus.
 
-Lines are compared without regard to case (A to Z) and spacing. Each gets a
-64-bit SimHash of its words. If two hashes differ in at most three bits, at
-least three of six blocks of bits are equal, so lines meet on every choice of
-three blocks; their words then decide by edit similarity.
+Lines are compared without regard to case (A to Z) and spacing. Lines of equal
+words are one. Others meet under keys made of the smallest hashes of their
+word pairs: of two lines with a fifth of their words replaced, fewer than one
+in a hundred pairs share none of the keys, and with one word of ten replaced
+hardly any. The edit similarity of their words then decides.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockwave.llm.groups import Forest, blocks_to_compare, likely_among, shared_keys, smallest_linked
+from stockwave.llm.groups import blocks_to_compare, likely_among, shared_keys, smallest_linked
 from stockwave.llm.words import mix, split_words, text_bytes
 from stockwave.plans.storage import Rounds
 
-FAR = 3
-BLOCKS = 6
-EDGES = [round(64 * k / BLOCKS) for k in range(BLOCKS + 1)]
-CHOICES = [sum((1 << EDGES[b + 1]) - (1 << EDGES[b]) for b in chosen) for chosen in combinations(range(BLOCKS), BLOCKS - FAR)]
+KEYS = 24  # of each line, from two smallest hashes each
+MAPS = 4  # 64-bit numbers that tell which words a line may have
 BLOCK_WORDS = 1 << 19
+PAIRS = 1 << 20  # pairs of lines looked at in one step
 PART_KEYS = 1 << 20  # about as many keys are counted in one piece
 PLACES = 1 << 25
 SECTION = 1 << 15  # bits that Spark's bitmap functions keep together
 RADIX = 0x9E3779B97F4A7C15
-RUN = 255
-ONE_A_BYTE = np.uint64(0x0101010101010101)
+SEEDS = mix(np.arange(1, 2 * KEYS + 1, dtype=np.uint64)) | np.uint64(1)
 
 
 def words_by_line(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -44,28 +42,37 @@ def words_by_line(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray,
     return owner[begins], number[begins], np.append(begins, len(owner)), words.hashes
 
 
-def line_marks(hashes: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A hash of each line's words in order, and the SimHash of its distinct words (else a separator that recurs would decide it)."""
-    counts = np.diff(begins)
-    place = (np.arange(len(hashes)) - np.repeat(begins[:-1], counts)).astype(np.uint64)
-    marks = mix(np.add.reduceat(mix(hashes + place * np.uint64(RADIX)), begins[:-1]))
-    line = np.repeat(np.arange(len(counts)), counts)
-    keys = hashes ^ mix(line.astype(np.uint64) + np.uint64(1))
-    order = np.argsort(keys)
-    keys = keys[order]
-    once = np.sort(order[np.concatenate([[True], keys[1:] != keys[:-1]])[: len(keys)]])
-    hashes, begins = hashes[once], np.searchsorted(once, begins)
-    counts = np.diff(begins)
-    # Each byte of a 64-bit number counts one bit of the words in a run of 255 at most; runs then add up to lines.
-    runs = -(-counts // RUN)
-    first_run = np.cumsum(runs) - runs
-    starts = np.repeat(begins[:-1], runs) + RUN * (np.arange(runs.sum()) - np.repeat(first_run, runs))
-    ones = np.empty((len(counts), 8, 8), np.int64)
-    for bit in range(8):
-        counted = np.add.reduceat((hashes >> np.uint64(7 - bit)) & ONE_A_BYTE, starts)
-        ones[:, :, bit] = np.add.reduceat(counted.view(np.uint8).reshape(-1, 8), first_run, axis=0, dtype=np.int64)
-    similar = np.packbits(2 * ones > counts[:, None, None], axis=2).reshape(-1, 8).view(np.uint64)[:, 0]
-    return marks, similar
+def line_marks(hashes: np.ndarray, begins: np.ndarray) -> np.ndarray:
+    """A hash of each line's words in order."""
+    place = (np.arange(len(hashes)) - np.repeat(begins[:-1], np.diff(begins))).astype(np.uint64)
+    return mix(np.add.reduceat(mix(hashes + place * np.uint64(RADIX)), begins[:-1]))
+
+
+def word_maps(hashes: np.ndarray, begins: np.ndarray) -> np.ndarray:
+    """For each line, 256 bits that tell whether an odd number of its words has that place. An edit changes two at most."""
+    bits = np.uint64(1) << (hashes & np.uint64(63))
+    column = (hashes >> np.uint64(6)) % np.uint64(MAPS)
+    return np.stack([np.bitwise_xor.reduceat(np.where(column == c, bits, np.uint64(0)), begins[:-1]) for c in range(MAPS)], axis=1)
+
+
+def line_keys(hashes: np.ndarray, begins: np.ndarray) -> np.ndarray:
+    """The keys under which lines meet: a row for each line. The last word of a line is paired with nothing."""
+    following = np.append(hashes[1:], np.uint64(0))
+    following[begins[1:] - 1] = 0
+    pairs = mix(hashes * np.uint64(RADIX) + following)
+    least = [np.minimum.reduceat(pairs * seed, begins[:-1]) for seed in SEEDS]
+    return np.stack([mix(mix(a + SEEDS[k]) + b) for k, (a, b) in enumerate(zip(least[::2], least[1::2]))], axis=1)
+
+
+def to_binary(rows: np.ndarray) -> pa.Array:
+    """Each row of 64-bit numbers as one binary value."""
+    offsets = np.arange(len(rows) + 1, dtype=np.int32) * np.int32(8 * rows.shape[1])
+    return pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(rows))])
+
+
+def from_binary(column: pa.Array, width: int) -> np.ndarray:
+    """The rows that :func:`to_binary` packed."""
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint64).reshape(-1, width)
 
 
 class Runs:
@@ -123,23 +130,59 @@ def edits_within(a: np.ndarray, b: np.ndarray, most: int) -> bool:
     return False
 
 
-def similar_lines(marks: np.ndarray, lines: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Links that connect the same lines as all pairs within FAR bits and ``percent`` of edit similarity do."""
-    forest, links = Forest(len(lines)), []
-    for i in range(len(lines) - 1):
-        for j in (np.flatnonzero(np.bitwise_count(marks[i + 1 :] ^ marks[i]) <= FAR) + i + 1).tolist():
-            if forest.root(i) != forest.root(j):
-                longer = max(len(lines[i]), len(lines[j]))
-                if edits_within(lines[i], lines[j], longer * (100 - percent) // 100):
-                    forest.join(i, j)
-                    links.append((i, j))
-    return links
+def lists_of(column: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """Where each list begins in the values of all lists (and their number), and these values."""
+    return np.concatenate([[0], np.cumsum(column.value_lengths().to_numpy())]), column.flatten()
 
 
-def block_keys(similar: np.ndarray) -> np.ndarray:
-    """The keys under which lines meet: a row for each choice of blocks, a column for each line."""
-    chosen = np.array(CHOICES, np.uint64)[:, None]
-    return mix((similar & chosen) ^ mix(chosen))
+def may_be_similar(blocks: np.ndarray, counts: np.ndarray, maps: np.ndarray, percent: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Lines with the later lines of their block that can reach ``percent`` of edit similarity, by number of words and word maps.
+
+    ``blocks`` holds where each block begins, and the number of lines. No similar pair is left out.
+    """
+    later = np.repeat(blocks[1:], np.diff(blocks)) - np.arange(len(counts)) - 1
+    total, at = np.cumsum(later), 0
+    while at < len(counts):
+        upto = max(at + 1, int(np.searchsorted(total, total[at] - later[at] + PAIRS, "right")))
+        n = later[at:upto]
+        i = np.repeat(np.arange(at, upto), n)
+        j = i + 1 + np.arange(len(i)) - np.repeat(np.cumsum(n) - n, n)
+        most = np.maximum(counts[i], counts[j]) * (100 - percent) // 100
+        near = np.flatnonzero(np.abs(counts[i] - counts[j]) <= most)
+        i, j, most = i[near], j[near], most[near]
+        near = np.bitwise_count(maps[i] ^ maps[j]).sum(axis=1, dtype=np.int64) <= 2 * most
+        i, j = i[near], j[near]
+        begins = np.flatnonzero(np.diff(i, prepend=-1))
+        yield from zip(i[begins].tolist(), np.split(j, begins[1:]))
+        at = upto
+
+
+def share_word_pairs(a: np.ndarray, b: np.ndarray, most: int) -> bool:
+    """Whether the lines have enough word pairs in common for ``most`` edits, each of which takes out two and puts in two at most."""
+    pairs = np.concatenate([mix(words[:-1] * np.uint64(RADIX) + words[1:]) for words in (a, b)])
+    _, which = np.unique(pairs, return_inverse=True)
+    return np.abs(np.bincount(which[: len(a) - 1], minlength=len(pairs)) - np.bincount(which[len(a) - 1 :], minlength=len(pairs))).sum() <= 4 * most
+
+
+def similar_lines(blocks: np.ndarray, lines: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+    """Links that connect the same lines of each block as all its pairs with ``percent`` of edit similarity do."""
+    if not lines:
+        return []
+    counts = np.array([len(line) for line in lines])
+    maps = word_maps(np.concatenate(lines), np.concatenate([[0], np.cumsum(counts)]))
+    group, links = np.arange(len(lines)), []
+    for i, others in may_be_similar(blocks, counts, maps, percent):
+        others = others[group[others] != group[i]]
+        while len(others):
+            j, others = int(others[0]), others[1:]
+            most = int(max(counts[i], counts[j])) * (100 - percent) // 100
+            if share_word_pairs(lines[i], lines[j], most) and edits_within(lines[i], lines[j], most):
+                links.append((i, j))
+                k = np.searchsorted(blocks, i, "right")
+                own = group[blocks[k - 1] : blocks[k]]
+                own[own == group[j]] = group[i]
+                others = others[group[others] != group[i]]
+    return links
 
 
 def repeated_keys(lines: DataFrame) -> DataFrame:
@@ -149,11 +192,11 @@ def repeated_keys(lines: DataFrame) -> DataFrame:
     each. They travel in packed pieces of a range of keys instead, in which a
     batch of lines names a key twice at most, however many of its lines have it.
     """
-    parts = 1 + lines.count() * len(CHOICES) // PART_KEYS
+    parts = 1 + lines.count() * KEYS // PART_KEYS
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, counts = np.unique(block_keys(batch["similar"].to_numpy().view(np.uint64)), return_counts=True)
+            keys, counts = np.unique(from_binary(batch["sketch"], MAPS + KEYS)[:, MAPS:], return_counts=True)
             keys = np.repeat(keys, np.minimum(counts, 2))
             part = ((keys >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
             begins = np.flatnonzero(np.diff(part, prepend=-1))
@@ -164,7 +207,7 @@ def repeated_keys(lines: DataFrame) -> DataFrame:
         keys = np.sort(np.concatenate([np.frombuffer(p.as_buffer(), np.uint64) for p in pieces["packed"]]))
         return pa.table({"key": np.unique(keys[1:][keys[1:] == keys[:-1]]).view(np.int64)})
 
-    return lines.select("similar").mapInArrow(deal, "part long, packed binary").groupBy("part").applyInArrow(count, "key long")
+    return lines.select("sketch").mapInArrow(deal, "part long, packed binary").groupBy("part").applyInArrow(count, "key long")
 
 
 def likely_members(spark: SparkSession, lines: DataFrame, keys: DataFrame) -> DataFrame:
@@ -182,52 +225,82 @@ def likely_members(spark: SparkSession, lines: DataFrame, keys: DataFrame) -> Da
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = block_keys(batch["similar"].to_numpy().view(np.uint64))
+            keys = from_binary(batch["sketch"], MAPS + KEYS)[:, MAPS:]
             places = (keys & np.uint64(PLACES - 1)).astype(np.int64)
-            choice, line = np.nonzero(shown.value[places >> 3] >> (places & 7).astype(np.uint8) & 1)
+            line, choice = np.nonzero(shown.value[places >> 3] >> (places & 7).astype(np.uint8) & 1)
             columns = [batch[name].take(pa.array(line)) for name in ("node", "weight")]
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(keys[choice, line].view(np.int64))], ["node", "weight", "key"])
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(keys[line, choice].view(np.int64))], ["node", "weight", "key"])
 
-    return lines.select("node", "weight", "similar").mapInArrow(find, "node long, weight long, key long")
+    return lines.select("node", "weight", "sketch").mapInArrow(find, "node long, weight long, key long")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, least_words: int = 5, percent: int = 80) -> DataFrame:
     """Documents without the lines that an earlier place has, with ``n_lines_removed``; all other columns stay.
 
-    ``docs`` needs doc_id and text. Lines are alike if their word-by-word edit
-    similarity is at least ``percent`` hundredths and their SimHashes differ
-    in three bits at most; of each group that likeness connects, the
+    ``docs`` needs doc_id and text. Lines are alike if
+    their word-by-word edit similarity is at least
+    ``percent`` hundredths; of each group that likeness connects, the
     occurrence with the smallest doc_id and line number stays. Lines of fewer
-    than ``least_words`` words, which are common by chance, always stay. A
-    document may become empty but is not dropped. Null texts and rows without
-    a doc_id stay as they are. Rows that share a doc_id are treated alike.
+    than ``least_words`` words always stay. A document may become empty but is not dropped. Null
+    texts and rows without a doc_id stay as they are. Rows that share a doc_id
+    are treated alike.
     """
     rounds = Rounds(spark, "lines")
     rows = docs.selectExpr("cast(doc_id as long) as doc_id", "cast(text as string) as text").where("doc_id is not null")
 
-    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def mark(batches: Iterator[pa.RecordBatch], sketched: bool) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
                 owner, number, begins, hashes = words_by_line(part["text"])
-                marks, similar = line_marks(hashes, begins) if len(owner) else (hashes, hashes)
-                counts = np.diff(begins)
-                long = np.flatnonzero(counts >= least_words)
-                columns = [part["doc_id"].take(pa.array(owner[long])), *(pa.array(c[long].astype(np.int64)) for c in (number, counts))]
-                columns += [pa.array(m[long].view(np.int64)) for m in (marks, similar)]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "line", "n_words", "node", "similar"])
-
-    marked = rounds.save(rows.mapInArrow(mark, "doc_id long, line long, n_words long, node long, similar long"))
+                if not len(owner):
+                    continue
+                marks, counts = line_marks(hashes, begins), np.diff(begins)
+                columns = [part["doc_id"].take(pa.array(owner)), *(pa.array(c.astype(np.int64)) for c in (number, counts)), pa.array(marks.view(np.int64))]
+                names = ["doc_id", "line", "weight", "node"]
+                if sketched:
+                    long = counts >= least_words
+                    hashes, begins = hashes[np.repeat(long, counts)], np.concatenate([[0], np.cumsum(counts[long])])
+                    sketch = np.zeros((0, MAPS + KEYS), np.uint64)
+                    if long.any():
+                        sketch = np.concatenate([word_maps(hashes, begins), line_keys(hashes, begins)], axis=1)
+                    where = pa.array(np.cumsum(long) - 1, mask=~long)
+                    columns, names = [*columns, to_binary(sketch).take(where)], [*names, "sketch"]
+                yield pa.RecordBatch.from_arrays(columns, names)
+
+    # Sketches are larger than all else, so they are made on the way to the table of distinct lines and not kept for each occurrence.
+    schema = "doc_id long, line long, weight long, node long"
+    marked = rounds.save(rows.mapInArrow(lambda batches: mark(batches, False), schema).where(F.col("weight") >= least_words).select("doc_id", "line", "node"))
     lines = rounds.save(
-        marked.groupBy("node").agg(
-            F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("n"), F.min("similar").alias("similar"), F.min("n_words").alias("weight")
+        rows.mapInArrow(lambda batches: mark(batches, True), f"{schema}, sketch binary").where(F.col("weight") >= least_words).groupBy("node").agg(
+            F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("n"), F.first("sketch").alias("sketch"), F.min("weight").alias("weight")
         )
     )
-    several = rounds.save(repeated_keys(lines))
-    shared = rounds.save(shared_keys(rounds.save(likely_members(spark, lines, several)), BLOCK_WORDS))
+    long_lines = lines.where(F.col("sketch").isNotNull())
+    keyed = rounds.save(likely_members(spark, long_lines, rounds.save(repeated_keys(long_lines))))
+
+    def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            blocks, members = lists_of(batch["members"])
+            sketches, found = from_binary(members.field("packed"), 1 + MAPS), np.zeros(len(members), bool)
+            for i, others in may_be_similar(blocks, sketches[:, 0].astype(np.int64), sketches[:, 1:], percent):
+                found[i] = found[others] = True
+            yield pa.RecordBatch.from_arrays([pa.array(np.unique(members.field("node").to_numpy()[found]))], ["node"])
+
+    def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            maps = from_binary(batch["sketch"], MAPS + KEYS)[:, :MAPS]
+            counts = batch["weight"].to_numpy().astype(np.uint64)
+            yield pa.RecordBatch.from_arrays([batch["node"], to_binary(np.column_stack([counts, maps]))], ["node", "packed"])
+
+    # Most lines that meet have little in common. Their word maps tell, so that only the others' words travel.
+    maps = long_lines.select("node", "weight", "sketch").mapInArrow(shorten, "node long, packed binary")
+    met = rounds.save(shared_keys(keyed, BLOCK_WORDS))
+    near = rounds.save(blocks_to_compare(met, maps).mapInArrow(look, "node long").distinct())
+    shared = rounds.save(shared_keys(rounds.save(keyed.join(near, "node", "left_semi")), BLOCK_WORDS))
 
     wanted = lines.join(shared.select("node").distinct(), "node", "left_semi")
-    wanted = wanted.groupBy(F.col("first.doc_id").alias("doc_id")).agg(F.collect_list(F.struct(F.col("first.line").alias("line"), "node", "similar")).alias("wanted"))
+    wanted = wanted.groupBy(F.col("first.doc_id").alias("doc_id")).agg(F.collect_list(F.struct(F.col("first.line").alias("line"), "node")).alias("wanted"))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -240,21 +313,18 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, least_words: int =
                     for line in lines_of:
                         if (k := where.get((i, line["line"]))) is not None:
                             nodes.append(line["node"])
-                            packed.append(np.int64(line["similar"]).tobytes() + hashes[begins[k] : begins[k + 1]].tobytes())
+                            packed.append(hashes[begins[k] : begins[k + 1]].tobytes())
                 yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), pa.array(packed, pa.binary())], ["node", "packed"])
 
     contents = likely_among(rows, wanted, "doc_id").join(wanted, "doc_id").select("text", "wanted").mapInArrow(pack, "node long, packed binary")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            links = []
-            for members in batch["members"]:
-                nodes = members.values.field("node").to_numpy()
-                packed = [np.frombuffer(p.as_buffer(), np.uint64) for p in members.values.field("packed")]
-                pairs = similar_lines(np.array([p[0] for p in packed]), [p[1:] for p in packed], percent)
-                links += [(nodes[i], nodes[j]) for i, j in pairs]
-            a, b = zip(*links) if links else ((), ())
-            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+            blocks, members = lists_of(batch["members"])
+            nodes = members.field("node").to_numpy()
+            links = similar_lines(blocks, [np.frombuffer(p, np.uint64) for p in members.field("packed").to_pylist()], percent)
+            a, b = np.array(links, np.int64).reshape(-1, 2).T
+            yield pa.RecordBatch.from_arrays([pa.array(nodes[a]), pa.array(nodes[b])], ["a", "b"])
 
     roots = smallest_linked(rounds, blocks_to_compare(shared, contents).mapInArrow(compare, "a long, b long"))
     grouped = rounds.save(

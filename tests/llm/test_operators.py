@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stockwave.llm import classifier, lines, mixing, near_duplicates, outliers, passages, pseudonyms, secrets, tokens, vectors
+from stockwave.llm.groups import Forest
 from stockwave.llm.queries import rank_file
 
 DOCS = "doc_id long, text string, lang string, source string, n_shingles long, kept string"
@@ -102,6 +103,19 @@ def test_lines_stay_in_one_place(spark):
     assert got[1] == rows[0][1] and got[2] == "short line" and got[4] is None and got[5] == ""
 
 
+def test_lines_with_a_fifth_of_their_words_replaced_are_repeats(spark):
+    rows, gone = [], set()
+    for size in range(10, 41):
+        for at, edits in enumerate((1, size // 5, size // 5 + 1)):
+            line = words(size, 100 * size + at).split()
+            changed = [f"new{k}" if k % 4 == 1 and k // 4 < edits else w for k, w in enumerate(line)]
+            rows += [(len(rows), " ".join(line)), (len(rows) + 1, " ".join(changed))]
+            if sum(a != b for a, b in zip(line, changed)) * 5 <= size:
+                gone.add(len(rows) - 1)
+    got = lines.drop_repeated_lines(spark, spark.createDataFrame(rows, "doc_id long, text string")).where("text = ''").collect()
+    assert {r["doc_id"] for r in got} == gone
+
+
 def test_edits_agree_with_a_full_table():
     draw = np.random.default_rng(3)
     for _ in range(400):
@@ -116,18 +130,37 @@ def test_edits_agree_with_a_full_table():
         assert [lines.edits_within(a, b, most) for most in range(6)] == [row[-1] <= most for most in range(6)]
 
 
-def test_lines_meet_if_three_bits_differ_at_most(spark):
-    base = np.random.default_rng(4).integers(0, 2**63, 300)
-    flips = [sum(1 << int(k) for k in np.random.default_rng(i).choice(63, 3, replace=False)) for i in range(100)]
-    marks = [*base.tolist(), *(int(m) ^ f for m, f in zip(base, flips))]
-    table = spark.createDataFrame([(i, 5, m) for i, m in enumerate(marks)], "node long, weight long, similar long")
+def test_lines_meet_if_a_fifth_of_their_words_differ(spark):
+    draw = np.random.default_rng(4)
+    own = draw.integers(0, 2**63, (1000, 20)).astype(np.uint64)
+    changed = own.copy()
+    changed[:, [2, 7, 11, 16]] = draw.integers(0, 2**63, (1000, 4))
+    both, begins = np.concatenate([own, changed]), np.arange(0, 40_001, 20)
+    sketches = np.concatenate([lines.word_maps(both.ravel(), begins), lines.line_keys(both.ravel(), begins)], axis=1)
+    table = spark.createDataFrame([(i, 20, bytearray(s.tobytes())) for i, s in enumerate(sketches)], "node long, weight long, sketch binary")
     keys = lines.repeated_keys(table)
     found = lines.likely_members(spark, table, keys).join(keys, "key").groupBy("key").agg(F.collect_set("node").alias("nodes")).collect()
     met = {(a, b) for r in found for a in r["nodes"] for b in r["nodes"] if a < b}
-    assert {(i, i + 300) for i in range(100)} <= met
+    assert sum((i, i + 1000) in met for i in range(1000)) >= 980
     assert lines.repeated_keys(table.limit(0)).count() == 0
 
 
+def test_similar_lines_connect_as_all_pairs_do():
+    draw = np.random.default_rng(5)
+    made = [draw.integers(0, 4, draw.integers(5, 12)).astype(np.uint64) for _ in range(120)]
+    blocks = np.array([0, 2, 50, 120])
+    for percent in (60, 80):
+        forests = [Forest(120), Forest(120)]
+        for i, j in lines.similar_lines(blocks, made, percent):
+            forests[0].join(i, j)
+        for a, b in zip(blocks[:-1], blocks[1:]):
+            for i in range(a, b):
+                for j in range(i + 1, b):
+                    if lines.edits_within(made[i], made[j], max(len(made[i]), len(made[j])) * (100 - percent) // 100):
+                        forests[1].join(i, j)
+        assert [forests[0].root(i) for i in range(120)] == [forests[1].root(i) for i in range(120)]
+
+
 def test_classifier_tells_held_out_junk_from_prose():
     junk = [re.sub(" ", " | ", words(30, s)) for s in range(100)]
     texts, good = pa.array([words(30, s + 500) for s in range(100)] + junk), np.arange(200) < 100
