@@ -237,11 +237,12 @@ def likely_members(spark: SparkSession, lines: DataFrame, keys: DataFrame) -> Da
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, least_words: int = 5, percent: int = 80) -> DataFrame:
     """Documents without the lines that an earlier place has, with ``n_lines_removed``; all other columns stay.
 
-    ``docs`` needs doc_id and text. Lines are alike if
-    their word-by-word edit similarity is at least
+    ``docs`` needs doc_id and text. Lines are alike if their words are equal
+    or, for lines of at least ``least_words`` words (shorter ones resemble
+    each other by chance), if their word-by-word edit similarity is at least
     ``percent`` hundredths; of each group that likeness connects, the
-    occurrence with the smallest doc_id and line number stays. Lines of fewer
-    than ``least_words`` words always stay. A document may become empty but is not dropped. Null
+    occurrence with the smallest doc_id and line number stays. Lines without a
+    word always stay. A document may become empty but is not dropped. Null
     texts and rows without a doc_id stay as they are. Rows that share a doc_id
     are treated alike.
     """
@@ -270,9 +271,9 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, least_words: int =
 
     # Sketches are larger than all else, so they are made on the way to the table of distinct lines and not kept for each occurrence.
     schema = "doc_id long, line long, weight long, node long"
-    marked = rounds.save(rows.mapInArrow(lambda batches: mark(batches, False), schema).where(F.col("weight") >= least_words).select("doc_id", "line", "node"))
+    marked = rounds.save(rows.mapInArrow(lambda batches: mark(batches, False), schema).select("doc_id", "line", "node"))
     lines = rounds.save(
-        rows.mapInArrow(lambda batches: mark(batches, True), f"{schema}, sketch binary").where(F.col("weight") >= least_words).groupBy("node").agg(
+        rows.mapInArrow(lambda batches: mark(batches, True), f"{schema}, sketch binary").groupBy("node").agg(
             F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("n"), F.first("sketch").alias("sketch"), F.min("weight").alias("weight")
         )
     )

@@ -98,9 +98,9 @@ def test_signatures_estimate_similarity():
 
 def test_lines_stay_in_one_place(spark):
     line = words(40, 8)
-    rows = [(1, f"{line}\nshort line"), (2, f"{line.upper()}\nshort line"), (3, line.replace(line.split()[5], "other")), (4, None), (5, "")]
+    rows = [(1, f"{line}\nshort line\n\nend"), (2, f"{line.upper()}\nShort  line\n\nshort lines"), (3, line.replace(line.split()[5], "other")), (4, None), (5, "")]
     got = {r["doc_id"]: r["text"] for r in lines.drop_repeated_lines(spark, spark.createDataFrame(rows, "doc_id long, text string")).collect()}
-    assert got[1] == rows[0][1] and got[2] == "short line" and got[4] is None and got[5] == ""
+    assert got == {1: rows[0][1], 2: "\nshort lines", 3: "", 4: None, 5: ""}
 
 
 def test_lines_with_a_fifth_of_their_words_replaced_are_repeats(spark):
