@@ -15,16 +15,30 @@ ROUNDS = 8
 ALONE = r"(?<![\p{L}\p{N}_+.-])"  # not inside a longer word or number
 ENDS = r"(?![\p{L}\p{N}_]|[.-][0-9])"
 
+#: Phone numbers without a country's code: 3-3-4 digits with one separator, or a leading zero with an area code.
+LOCAL = "|".join(
+    [ALONE + f"(?:1{sep})?[2-9][0-9]{{2}}{sep}[2-9][0-9]{{2}}{sep}[0-9]{{4}}" + ENDS for sep in (" ", "[.]", "-")]
+    + [ALONE + r"0[1-9][0-9]{1,3}[ /-][0-9]{3,4}[ -]?[0-9]{3,4}" + ENDS]
+)
+
+#: Usual groupings of card numbers, to find one among other numbers. They begin as issuers' numbers do, which years do not.
+ISSUER = r"(?:[3-6][0-9]{3}|2[2-7][0-9]{2})"
+GROUPED = [ISSUER + r"(?:[ -][0-9]{4}){3}", ISSUER + r"[ -][0-9]{6}[ -][0-9]{4,5}", r"[0-9]{13,19}"]
+LONGER = [ISSUER + r"(?:[ -][0-9]{4}){3}[ -][0-9]{1,3}"]
+
 #: What counts as personal. Where several fit at one place, the first does.
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
     "address": ALONE + r"(?:[0-9]{1,3}\.){3}[0-9]{1,3}" + ENDS,
     "date": ALONE + r"(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}/[0-9]{2}/[0-9]{4})" + ENDS,
     "social": ALONE + r"[0-9]{3}-[0-9]{2}-[0-9]{4}" + ENDS,
-    "card": ALONE + r"[0-9](?:[ -]?[0-9]){12,18}" + ENDS,
+    "card": ALONE + r"[0-9](?:[ -]?[0-9]){12,}" + ENDS,  # with any numbers beside it
     "phone": r"(?<![\p{L}\p{N}_+])(?:\+[0-9]{1,3}[ .-]?)?\([0-9]{2,4}\)[ .-]?[0-9]{3,4}[ .-]?[0-9]{3,4}" + ENDS
     + r"|(?<![\p{L}\p{N}_+])\+[0-9](?:[ .-]?[0-9]){7,13}" + ENDS,
 }
+AMONG, AMONG_LONGER = (
+    f"(?<![0-9])(?:{'|'.join(shapes)})(?![0-9])|{LOCAL}" for shapes in (GROUPED, LONGER + GROUPED)
+)
 ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 
 #: Days of 400 years, after which the calendar repeats, as a product of two numbers of similar size.
@@ -71,8 +85,42 @@ def in_format(value: Column, digits: Column) -> Column:
     return F.array_join(F.zip_with(kept, F.split(digits, ""), lambda k, d: F.concat(k, F.coalesce(d, F.lit("")))), "")
 
 
+def is_card(value: Column) -> Column:
+    """Whether a value has 13 to 19 digits that pass the Luhn check."""
+    digits = F.regexp_replace(value, "[^0-9]", "")
+    return F.char_length(digits).between(13, 19) & (luhn_sum(digits, 1) % 10 == 0)
+
+
+def card_or_phone(value: Column, key: str) -> Column:
+    """The pseudonym of one card or phone number; other numbers stay."""
+    digits = F.regexp_replace(value, "[^0-9]", "")
+    body = permute_digits(digits.substr(F.lit(1), F.char_length(digits) - 1), key, "card")
+    check = F.pmod(-luhn_sum(body, 0), F.lit(10)).cast("string")
+    # The first digit stays: it begins the country's code.
+    phone = F.concat(F.substring(digits, 1, 1), permute_digits(digits.substr(F.lit(2), F.char_length(digits)), key, "phone"))
+    changed = F.when(is_card(value), F.concat(body, check)).when(value.rlike(f"^(?:{PATTERNS['phone']})$"), phone)
+    return F.coalesce(in_format(value, changed), value)
+
+
+def numbers_among(value: Column, key: str) -> Column:
+    """Digits in a row with the card and phone numbers among them replaced: struct of new and n, how many were."""
+    cards = F.exists(F.regexp_extract_all(value, F.lit(AMONG), F.lit(0)), is_card)
+    shape = F.when(is_card(value), F.lit("^.+$")).when(cards, F.lit(AMONG)).otherwise(F.lit(AMONG_LONGER))
+    pieces = F.transform(F.regexp_extract_all(value, shape, F.lit(0)), lambda v: F.struct(v.alias("old"), card_or_phone(v, key).alias("new")))
+    between = F.split(value, shape, -1)
+
+    def written(found: Column) -> Column:
+        whole = F.array_join(F.zip_with(between, found["new"], lambda gap, new: F.concat(gap, F.coalesce(new, F.lit("")))), "")
+        return F.struct(whole.alias("new"), F.size(F.filter(found, lambda c: c["old"] != c["new"])).alias("n"))
+
+    return F.transform(F.array(pieces), written)[0]
+
+
 def pseudonym(value: Column, key: str) -> Column:
-    """The pseudonym of one match of ANY; a number that fails its check (card, address, date) stays as it is."""
+    """The pseudonym of one match of ANY: struct of new and n, the number of values changed.
+
+    A number that fails its check (card, address, date) stays as it is.
+    """
     digits = F.regexp_replace(value, "[^0-9]", "")
     is_kind = {kind: value.rlike(f"^(?:{pattern})$") for kind, pattern in PATTERNS.items()}
 
@@ -94,18 +142,16 @@ def pseudonym(value: Column, key: str) -> Column:
         F.when(iso, F.date_format(moved, "yyyy-MM-dd")).otherwise(F.date_format(moved, "dd/MM/yyyy")),
     )
 
-    body = permute_digits(digits.substr(F.lit(1), F.char_length(digits) - 1), key, "card")
-    check = F.pmod(-luhn_sum(body, 0), F.lit(10)).cast("string")
-    card = F.when(luhn_sum(digits, 1) % 10 == 0, in_format(value, F.concat(body, check)))
-
-    # The first digit stays: it begins the country's code.
-    phone = in_format(value, F.concat(F.substring(digits, 1, 1), permute_digits(digits.substr(F.lit(2), F.char_length(digits)), key, "phone")))
     changed = (
         F.when(is_kind["email"], email).when(is_kind["address"], address).when(is_kind["date"], date)
         .when(is_kind["social"], in_format(value, permute_digits(digits, key, "social")))
-        .when(is_kind["card"], card).otherwise(phone)
     )
-    return F.coalesce(changed, value)
+    new = F.coalesce(changed, value)
+    single = F.struct(new.alias("new"), (new != value).cast("int").alias("n"))
+    one_value = is_kind["email"] | is_kind["address"] | is_kind["date"] | is_kind["social"]
+    return F.when(one_value, single).when(is_kind["card"], numbers_among(value, key)).otherwise(
+        F.struct(card_or_phone(value, key).alias("new"), F.lit(1).alias("n"))
+    )
 
 
 def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
@@ -119,12 +165,12 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     text = F.col("text")
     matches = F.regexp_extract_all(text, F.lit(ANY), F.lit(0))
     between = F.split(text, ANY, -1)
-    changed = F.transform(matches, lambda value: F.struct(value.alias("old"), pseudonym(value, key).alias("new")))
+    changed = F.transform(matches, lambda value: pseudonym(value, key))
     found = docs.withColumn("_changed", F.when(text.rlike("[0-9@]") & text.rlike(ANY), changed))
     whole = F.array_join(
         F.zip_with(between, F.col("_changed")["new"], lambda gap, new: F.concat(gap, F.coalesce(new, F.lit("")))), ""
     )
-    count = F.coalesce(F.size(F.filter("_changed", lambda c: c["old"] != c["new"])), F.lit(0))
+    count = F.aggregate("_changed", F.lit(0), lambda total, c: total + c["n"])
     return found.withColumns(
         {"text": F.when(F.col("_changed").isNull(), text).otherwise(whole), "n_replaced": F.when(F.col("_changed").isNull(), 0).otherwise(count).cast("long")}
     ).drop("_changed")

@@ -76,6 +76,17 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert got[2]["text"] is None and got[3]["text"] == "plain text 42" and got[3]["n_replaced"] == 0
 
 
+def test_cards_beside_other_numbers_are_replaced(spark):
+    # Invented numbers.
+    card = "4111 1111 1111 1111"
+    texts = [f"{card} 12/27", f"{card} 123", f"2 {card}", f"12 2027 {card}", f"{card} {card}", f"{card} 3782 822463 10005"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: r for r in pseudonyms.pseudonymise(rows, "key").collect()}
+    new = re.match(r"[\d ]{19}", got[0]["text"])[0]
+    assert new != card and [got[i]["text"] for i in range(5)] == [t.replace(card, new) for t in texts[:5]]
+    assert "3782 822463 10005" not in got[5]["text"] and [got[i]["n_replaced"] for i in range(6)] == [1, 1, 1, 1, 2, 2]
+
+
 def test_repeated_passages_go_from_the_later_document(spark, docs):
     got = {r["doc_id"]: r for r in passages.remove_repeated_passages(spark, docs).collect()}
     assert got[4]["n_removed"] == got[4]["n_words"] == 120 and got[0]["n_removed"] == 0
