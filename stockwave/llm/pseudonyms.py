@@ -34,7 +34,8 @@ PATTERNS = {
     "social": ALONE + r"[0-9]{3}-[0-9]{2}-[0-9]{4}" + ENDS,
     "card": ALONE + r"[0-9](?:[ -]?[0-9]){12,}" + ENDS,  # with any numbers beside it
     "phone": r"(?<![\p{L}\p{N}_+])(?:\+[0-9]{1,3}[ .-]?)?\([0-9]{2,4}\)[ .-]?[0-9]{3,4}[ .-]?[0-9]{3,4}" + ENDS
-    + r"|(?<![\p{L}\p{N}_+])\+[0-9](?:[ .-]?[0-9]){7,13}" + ENDS,
+    + r"|(?<![\p{L}\p{N}_+])\+[0-9](?:[ .-]?[0-9]){7,13}" + ENDS
+    + "|" + LOCAL,
 }
 AMONG, AMONG_LONGER = (
     f"(?<![0-9])(?:{'|'.join(shapes)})(?![0-9])|{LOCAL}" for shapes in (GROUPED, LONGER + GROUPED)

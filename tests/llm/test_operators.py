@@ -87,6 +87,16 @@ def test_cards_beside_other_numbers_are_replaced(spark):
     assert "3782 822463 10005" not in got[5]["text"] and [got[i]["n_replaced"] for i in range(6)] == [1, 1, 1, 1, 2, 2]
 
 
+def test_phone_numbers_are_replaced_and_other_numbers_stay(spark):
+    # Invented numbers.
+    phones = ["555-867-5309", "555.867.5309", "555 867 5309", "1-555-867-5309", "0171 5557713", "030/555 7713", "555 867 5309 555 867 5310"]
+    others = ["1 000 000", "100 200 3000", "3.141.5926", "2020-2021", "0.171 5557", "5558675309", "1234 5678", "10 20 30 40 50 60 72"]
+    rows = spark.createDataFrame([(i, f"call {t} now") for i, t in enumerate(phones + others)], "doc_id long, text string")
+    got = {r["doc_id"]: r for r in pseudonyms.pseudonymise(rows, "key").collect()}
+    assert [got[i]["n_replaced"] for i in range(len(phones + others))] == [1] * 6 + [2] + [0] * len(others)
+    assert all(t not in got[i]["text"] for i, t in enumerate(phones))
+
+
 def test_repeated_passages_go_from_the_later_document(spark, docs):
     got = {r["doc_id"]: r for r in passages.remove_repeated_passages(spark, docs).collect()}
     assert got[4]["n_removed"] == got[4]["n_words"] == 120 and got[0]["n_removed"] == 0
