@@ -146,8 +146,8 @@ def keep_typical(spark: SparkSession, docs: DataFrame, farthest: float = 30.86,
     Mahalanobis distance from its group exceeds ``farthest`` (by default what one in 100,000 of a
     normal cloud exceeds, in five dimensions). A null language
     or source is a value of its own. Groups of fewer than ``least_group``
-    documents, too few for an estimate of their own, are measured against
-    that of all documents. All statistics are computed over all documents
+    documents, too few for a spread of their own, are measured from their own
+    medians by the spread of all documents. All statistics are computed over all documents
     that pass the base rule; an empty table gives no rows.
     """
     rounds = Rounds(spark, "typical-texts")
@@ -180,12 +180,17 @@ def keep_typical(spark: SparkSession, docs: DataFrame, farthest: float = 30.86,
         near = measured.groupBy("group").agg(F.percentile_approx("d", KEPT_SHARE, 1000).alias("most"))
         near = rounds.save(near.withColumnRenamed("group", "of"))  # a table of known size, so no large group is gathered to join it
         fitted = rounds.save(estimates(measured.join(near, F.col("group") == F.col("of")).where(F.col("d") <= F.col("most"))))
-    far = distance(F.col("values"), F.col("center"), F.col("inverse"))
+    pooled = fitted.where(F.col("of") == "all").select(F.col("center").alias("all_center"), F.col("inverse").alias("all_inverse"))
+    medians = F.array(*[F.percentile_approx(F.col("values")[i], 0.5, 1000) for i in range(n)])
+    small = passing.join(large, F.col("own") == F.col("group"), "left_anti").groupBy(F.col("own").alias("of")).agg(medians.alias("center"))
+    small = small.crossJoin(F.broadcast(pooled)).select("of", "center", F.col("all_inverse").alias("inverse"))
+    known = rounds.save(fitted.where(F.col("of") != "all").unionByName(small))
+    # A group without a passing document has no center; its distances are those from all documents.
+    center, inverse = F.coalesce("center", "all_center"), F.coalesce("inverse", "all_inverse")
     judged = (
-        counted.join(large.withColumnRenamed("group", "of"), F.col("own") == F.col("of"), "left")
-        .withColumn("group", F.coalesce("of", F.lit("all"))).drop("of")
-        .join(fitted, F.col("group") == F.col("of"), "left")
-        .withColumn("distance", far)
+        counted.join(known, F.col("own") == F.col("of"), "left")
+        .join(F.broadcast(pooled), F.lit(True), "left")
+        .withColumn("distance", distance(F.col("values"), center, inverse))
     )
     kept = ~F.col("base_failed") & (F.col("distance") <= farthest)
     return judged.select("doc_id", *COUNTS, "base_failed", F.coalesce(kept, F.lit(False)).alias("kept"), "distance")

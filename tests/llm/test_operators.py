@@ -197,6 +197,16 @@ def test_outliers_are_rejected_and_prose_is_kept(spark):
     assert all(got[i]["kept"] for i in range(60)) and not got[99]["kept"] and not got[99]["base_failed"] and got[100]["base_failed"]
 
 
+def test_a_rare_kind_of_text_is_measured_from_its_own_median(spark):
+    # Made-up words as long as those of scripts that put few spaces.
+    rows = [(i, words(50 + i % 60, i), "en", "s") for i in range(300)]
+    rows += [(1000 + i, " ".join(w * 8 for w in words(60 + i, i).split()), "th", "s") for i in range(20)]
+    rows += [(2000, re.sub(" ", " ### ", words(60, 99)), "en", "s"), (2001, "few words", "xx", "s")]
+    got = {r["doc_id"]: r for r in outliers.keep_typical(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()}
+    assert len(got) == len(rows) and all(got[i]["kept"] for i, *_ in rows[:320]) and not got[2000]["kept"]
+    assert not got[2001]["kept"] and got[2001]["distance"] is not None
+
+
 def test_secrets_that_many_owners_have_are_no_live_ones(spark):
     # Invented credentials.
     common, own = "AKIA" + "EXAMPLE0" * 2, "AKIA" + "Q7RT2MZX" * 2
