@@ -56,8 +56,8 @@ class Rounds:
         self.count = 0
         self._paths: dict[int, str] = {}
 
-    def save(self, df: DataFrame) -> DataFrame:
-        """Write ``df`` as the next round and return it read back.
+    def save(self, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
+        """Write ``df`` as the next round, in folders by ``partition_by`` if given, and return it read back.
 
         The shuffle files of the write are freed at its end: later rounds read
         the written table, so a job of many rounds needs the disk of one.
@@ -67,7 +67,7 @@ class Rounds:
         before = self.spark.conf.get(FREE_SHUFFLES, "false")
         self.spark.conf.set(FREE_SHUFFLES, "true")
         try:
-            df.write.parquet(path)
+            df.write.parquet(path, partitionBy=partition_by)
         finally:
             self.spark.conf.set(FREE_SHUFFLES, before)
         saved = self.spark.read.parquet(path)
