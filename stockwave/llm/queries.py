@@ -2,12 +2,28 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockwave.llm import classifier, lines, mixing, near_duplicates, outliers, passages, pseudonyms, secrets, tokens, vectors
+from stockwave.llm import (
+    classifier,
+    codebooks,
+    lines,
+    mixing,
+    near_duplicates,
+    outliers,
+    packing,
+    passages,
+    phrases,
+    pseudonyms,
+    secrets,
+    tokens,
+    vectors,
+)
+from stockwave.plans.storage import Rounds
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -89,3 +105,30 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def distinct_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines that occur, exactly or nearly, in an earlier place."""
     return lines.drop_repeated_lines(spark, read(spark, folder, "documents").select("doc_id", "text"))
+
+
+def sequence_places(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document lies in training sequences of at most 4,096 tokens."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    pieces = packing.cut_documents(read(spark, folder, "documents"), tokenizer, capacity=4096, end_id=1)
+    pieces = pieces.select("doc_id", "piece", "start", "length", F.crc32("token_ids").alias("ids_crc32"))
+    return packing.pack_pieces(spark, pieces, ["doc_id", "piece", "ids_crc32"], capacity=4096)
+
+
+def best_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return phrases.collocations(spark, read(spark, folder, "documents"), least=30, covered_percent=80, most=2000)
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector in four bytes, with its error, that of all vectors of its label, and a digest of the codebooks."""
+    units = vectors.whole_units(F.col("embedding"), 1024).alias("units")
+    table = read(spark, folder, "embeddings").select("vec_id", "label", units)
+    books = codebooks.fit_codebooks(spark, table, parts=4, entries=256, rounds=4)
+    digest = hashlib.sha256(",".join(str(x) for book in books for x in book.ravel().tolist()).encode()).hexdigest()
+    rounds = Rounds(spark, "codes")
+    encoded = rounds.save(codebooks.encode_vectors(table, books))
+    of_label = rounds.save(encoded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error")))
+    code = F.lower(F.hex("code")).alias("code")
+    joined = encoded.join(of_label, F.col("label").eqNullSafe(F.col("of")))
+    return joined.select("vec_id", code, "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
