@@ -39,6 +39,9 @@ RETWEETS = T.StructType([
     T.StructField("MESSAGE_ID", T.LongType(), True),
 ])
 
+# Readings of automatic counters, with the time at which each came in.
+READING_ARRIVALS = T.StructType([*AMOUNTS.fields, T.StructField("arrivalTime", T.LongType(), True)])
+
 # Raw lines of CSV export files.
 CSV_LINES = T.StructType([
     T.StructField("file", T.StringType(), True),
@@ -54,6 +57,7 @@ TABLES = {
     "message_users": MESSAGE_USERS,
     "retweets": RETWEETS,
     "csv_lines": CSV_LINES,
+    "reading_arrivals": READING_ARRIVALS,
 }
 
 AMOUNT_TYPE = T.DecimalType(10, 2)

@@ -7,7 +7,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["positions", "amounts", "users", "messages", "message_users", "retweets", "csv_lines"]
+TABLES = ["positions", "amounts", "users", "messages", "message_users", "retweets", "csv_lines", "reading_arrivals"]
 
 
 @pytest.fixture(scope="session")
