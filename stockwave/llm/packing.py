@@ -21,6 +21,7 @@ from tokenizers import Tokenizer
 
 from stockwave.plans.storage import Rounds
 
+MARKS = (b".", b",", b";", b":", b"!", b"?")
 KNOWN_WORDS = 1 << 20
 RANKED_AT_ONCE = 1 << 16
 
@@ -31,6 +32,7 @@ class WordEncoder:
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
+        self.marks = {m: self.tokenizer.encode(m.decode(), add_special_tokens=False).ids for m in (b"", *MARKS)}
         self.forget()
 
     def forget(self) -> None:
@@ -39,15 +41,26 @@ class WordEncoder:
         self.first = np.zeros(1, np.int64)
 
     def learn(self, words: list[bytes]) -> None:
-        """Encode new words in one go; their places in the joined text tell whose tokens are whose."""
-        texts = [w.decode() for w in words]
+        """Encode new words."""
+        merge, plain, others = self.tokenizer.model.tokenize, {}, []
+        for word in words:
+            letters, mark = (word[:-1], word[-1:]) if word[-1:] in MARKS else (word, b"")
+            if letters.isalpha():  # a to z only: nothing to normalise or split but the mark
+                plain[word] = [token.id for token in merge(letters.decode())] + self.marks[mark]
+            else:
+                others.append(word)
+        self.add(list(plain), np.fromiter(map(len, plain.values()), np.int64, len(plain)), [i for ids in plain.values() for i in ids])
+        # All others in one go; their places in the joined text tell whose tokens are whose.
+        texts = [w.decode() for w in others]
         begins = np.cumsum([0] + [len(t) + 1 for t in texts])
         encoded = self.tokenizer.encode(" ".join(texts), add_special_tokens=False)
         at = np.fromiter((start for start, _ in encoded.offsets), np.int64, len(encoded.ids))
-        counts = np.bincount(np.searchsorted(begins, at, "right") - 1, minlength=len(words))
+        self.add(others, np.bincount(np.searchsorted(begins, at, "right") - 1, minlength=len(others)), encoded.ids)
+
+    def add(self, words: list[bytes], counts: np.ndarray, ids: list[int]) -> None:
         self.place.update(zip(words, range(len(self.place), len(self.place) + len(words))))
         self.first = np.concatenate([self.first, self.first[-1] + np.cumsum(counts)])
-        self.ids = np.concatenate([self.ids, np.array(encoded.ids, np.uint32)])
+        self.ids = np.concatenate([self.ids, np.array(ids, np.uint32)])
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         # Letter case of A to Z does not count in such a vocabulary, and no character changes by its neighbours across white space.
