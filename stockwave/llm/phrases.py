@@ -23,7 +23,7 @@ from stockwave.plans.storage import Rounds
 LONGEST = 4
 COLUMNS = [f"w{k}" for k in range(1, LONGEST + 1)]
 RADIX = np.uint64(0x9E3779B97F4A7C15)
-AT_ONCE = 1024
+AT_ONCE = 256
 
 _ENDS_PIECE = np.zeros(256, bool)
 _ENDS_PIECE[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
