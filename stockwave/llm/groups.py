@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockwave.plans.storage import Rounds
@@ -11,16 +11,25 @@ from stockwave.plans.storage import Rounds
 def smallest_linked(rounds: Rounds, links: DataFrame) -> DataFrame:
     """The smallest id reachable from each linked id: node, root. ``links`` has the columns a and b.
 
-    Each round points every node to its smallest neighbour and replaces the
-    nodes of all links by what they point to, so the links left at least
-    halve their nodes. Rounds are written tables, and the joins are between
-    plain tables, so adaptive execution splits a node with very many links.
+    Each round points every node to one of its neighbours or itself and
+    replaces the nodes of all links by what they point to. The first round
+    takes the smallest id, which settles most groups at once; later ones take
+    the smallest of newly drawn hashes, so that about half of the nodes of any
+    long chain or large star go each time. Rounds are written tables, and the
+    joins are between plain tables, so adaptive execution splits a node with
+    very many links.
     """
     links = rounds.save(links.where(F.col("a") != F.col("b")).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     steps = []
     while not links.isEmpty():
+        seed = len(steps)
+
+        def drawn(node: str) -> Column:
+            return F.struct((F.xxhash64(F.lit(seed), node) if seed else F.col(node)).alias("draw"), F.col(node).cast("long").alias("id"))
+
         ends = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        points = rounds.save(ends.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.col("node")).alias("to")))
+        points = ends.groupBy("a").agg(F.min(drawn("b")).alias("least")).select(F.col("a").alias("node"), F.least("least", drawn("a"))["id"].alias("to"))
+        points = rounds.save(points)
         steps.append(points)
         moved = links
         for end in ("a", "b"):
@@ -30,10 +39,14 @@ def smallest_linked(rounds: Rounds, links: DataFrame) -> DataFrame:
     if not steps:
         return links.select(F.col("a").alias("node"), F.col("b").alias("root"))
     roots = steps[-1].withColumnRenamed("to", "root")
-    for points in reversed(steps[:-1]):
+    for n, points in enumerate(reversed(steps[:-1]), 1):
         later = roots.withColumnRenamed("node", "at")
         roots = points.join(later, F.col("to") == F.col("at"), "left").select("node", F.coalesce("root", "to").alias("root"))
-    return roots
+        roots = rounds.save(roots) if n % 4 == 0 else roots
+    if len(steps) == 1:  # by smallest id already
+        return roots
+    roots = rounds.save(roots)
+    return roots.join(roots.groupBy("root").agg(F.min("node").alias("smallest")), "root").select("node", F.col("smallest").alias("root"))
 
 
 def shared_keys(keyed: DataFrame, most_weight: int, most: int = 1024) -> DataFrame:
@@ -44,11 +57,13 @@ def shared_keys(keyed: DataFrame, most_weight: int, most: int = 1024) -> DataFra
     are dealt into, so that a block has about ``most`` nodes and
     ``most_weight`` of weight at most.
     """
-    members = F.bit_xor(F.xxhash64("node")).alias("members")
+    drawn = F.xxhash64("node")
+    # Sums, as a node given twice would cancel out in an exclusive or; in halves, which do not overflow.
+    members = [F.sum(drawn.bitwiseAND(F.lit(0xFFFFFFFF))).alias("low"), F.sum(F.shiftrightunsigned(drawn, 32)).alias("high")]
     several = (
-        keyed.groupBy("key").agg(F.count("*").alias("n"), F.sum("weight").alias("weight"), F.min("node").alias("least"), members)
+        keyed.groupBy("key").agg(F.count("*").alias("n"), F.sum("weight").alias("weight"), F.min("node").alias("least"), *members)
         .where(F.col("n") > 1)
-        .groupBy("n", "least", "members", "weight").agg(F.min("key").alias("key"))
+        .groupBy("n", "least", "low", "high", "weight").agg(F.min("key").alias("key"))
         .select("key", F.ceil(F.greatest(F.col("weight") / most_weight, F.col("n") / most)).cast("int").alias("parts"))
     )
     return keyed.join(several, "key").select("key", "parts", "node")

@@ -1,10 +1,11 @@
 """Keep one occurrence of lines that repeat, exactly or nearly, anywhere in the corpus.
 
 Lines are compared without regard to case (A to Z) and spacing. Lines of equal
-words are one. Others meet under keys made of the smallest hashes of their
-word pairs: of two lines with a fifth of their words replaced, fewer than one
-in a hundred pairs share none of the keys, and with one word of ten replaced
-hardly any. The edit similarity of their words then decides.
+words are one. The SimHash of a longer line, 1,024 bits drawn from its words,
+is cut into 32 blocks: lines that agree on a block meet, and the edit similarity
+of their words decides. Of lines with one word of 34 replaced, or fewer, at
+least nine in ten pairs agree on a block; below that similarity (97%), too many
+pairs would not, so such lines count as different.
 """
 
 from __future__ import annotations
@@ -17,18 +18,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwave.llm.groups import blocks_to_compare, likely_among, shared_keys, smallest_linked
+from stockwave.llm.marks import mark_keys
 from stockwave.llm.words import mix, split_words, text_bytes
 from stockwave.plans.storage import Rounds
 
-KEYS = 24  # of each line, from two smallest hashes each
+BLOCKS = 32  # of 32 bits each
 MAPS = 4  # 64-bit numbers that tell which words a line may have
+SKETCH = MAPS + BLOCKS // 2
 BLOCK_WORDS = 1 << 19
 PAIRS = 1 << 20  # pairs of lines looked at in one step
 PART_KEYS = 1 << 20  # about as many keys are counted in one piece
-PLACES = 1 << 25
-SECTION = 1 << 15  # bits that Spark's bitmap functions keep together
 RADIX = 0x9E3779B97F4A7C15
-SEEDS = mix(np.arange(1, 2 * KEYS + 1, dtype=np.uint64)) | np.uint64(1)
+SEEDS = mix(np.arange(1, BLOCKS + 1, dtype=np.uint64))
 
 
 def words_by_line(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -55,13 +56,27 @@ def word_maps(hashes: np.ndarray, begins: np.ndarray) -> np.ndarray:
     return np.stack([np.bitwise_xor.reduceat(np.where(column == c, bits, np.uint64(0)), begins[:-1]) for c in range(MAPS)], axis=1)
 
 
-def line_keys(hashes: np.ndarray, begins: np.ndarray) -> np.ndarray:
-    """The keys under which lines meet: a row for each line. The last word of a line is paired with nothing."""
-    following = np.append(hashes[1:], np.uint64(0))
-    following[begins[1:] - 1] = 0
-    pairs = mix(hashes * np.uint64(RADIX) + following)
-    least = [np.minimum.reduceat(pairs * seed, begins[:-1]) for seed in SEEDS]
-    return np.stack([mix(mix(a + SEEDS[k]) + b) for k, (a, b) in enumerate(zip(least[::2], least[1::2]))], axis=1)
+def simhashes(hashes: np.ndarray, begins: np.ndarray) -> np.ndarray:
+    """SimHash of each line: a bit is set if more than half of the line's words draw it. A row of 64-bit numbers for each line."""
+    lengths = np.diff(begins)
+    # Eight counters of a byte each are added in one step, so a line is counted in runs of at most 255 words.
+    runs = -(-lengths // 255)
+    first = np.cumsum(runs) - runs
+    starts = np.repeat(begins[:-1] - 255 * first, runs) + 255 * np.arange(runs.sum())
+    distinct, which = np.unique(hashes, return_inverse=True)
+    found = np.empty((len(lengths), BLOCKS // 2), np.uint64)
+    for k in range(BLOCKS // 2):
+        drawn = np.unpackbits(mix(distinct ^ SEEDS[k]).view(np.uint8).reshape(-1, 8), axis=1)
+        counted = np.add.reduceat(drawn.view(np.uint64)[which], starts, axis=0).view(np.uint8)
+        counts = np.add.reduceat(counted, first, axis=0, dtype=np.int64)
+        found[:, k] = np.packbits(2 * counts > lengths[:, None], axis=1).view(np.uint64).ravel()
+    return found
+
+
+def block_keys(sketches: np.ndarray) -> np.ndarray:
+    """The keys under which lines meet, one for each block of their SimHash."""
+    blocks = np.ascontiguousarray(sketches[:, MAPS:]).view(np.uint32).astype(np.uint64)
+    return mix(blocks ^ SEEDS)
 
 
 def to_binary(rows: np.ndarray) -> pa.Array:
@@ -157,13 +172,6 @@ def may_be_similar(blocks: np.ndarray, counts: np.ndarray, maps: np.ndarray, per
         at = upto
 
 
-def share_word_pairs(a: np.ndarray, b: np.ndarray, most: int) -> bool:
-    """Whether the lines have enough word pairs in common for ``most`` edits, each of which takes out two and puts in two at most."""
-    pairs = np.concatenate([mix(words[:-1] * np.uint64(RADIX) + words[1:]) for words in (a, b)])
-    _, which = np.unique(pairs, return_inverse=True)
-    return np.abs(np.bincount(which[: len(a) - 1], minlength=len(pairs)) - np.bincount(which[len(a) - 1 :], minlength=len(pairs))).sum() <= 4 * most
-
-
 def similar_lines(blocks: np.ndarray, lines: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Links that connect the same lines of each block as all its pairs with ``percent`` of edit similarity do."""
     if not lines:
@@ -175,8 +183,7 @@ def similar_lines(blocks: np.ndarray, lines: list[np.ndarray], percent: int) ->
         others = others[group[others] != group[i]]
         while len(others):
             j, others = int(others[0]), others[1:]
-            most = int(max(counts[i], counts[j])) * (100 - percent) // 100
-            if share_word_pairs(lines[i], lines[j], most) and edits_within(lines[i], lines[j], most):
+            if edits_within(lines[i], lines[j], int(max(counts[i], counts[j])) * (100 - percent) // 100):
                 links.append((i, j))
                 k = np.searchsorted(blocks, i, "right")
                 own = group[blocks[k - 1] : blocks[k]]
@@ -192,11 +199,11 @@ def repeated_keys(lines: DataFrame) -> DataFrame:
     each. They travel in packed pieces of a range of keys instead, in which a
     batch of lines names a key twice at most, however many of its lines have it.
     """
-    parts = 1 + lines.count() * KEYS // PART_KEYS
+    parts = 1 + lines.count() * BLOCKS // PART_KEYS
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, counts = np.unique(from_binary(batch["sketch"], MAPS + KEYS)[:, MAPS:], return_counts=True)
+            keys, counts = np.unique(block_keys(from_binary(batch["sketch"], SKETCH)), return_counts=True)
             keys = np.repeat(keys, np.minimum(counts, 2))
             part = ((keys >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
             begins = np.flatnonzero(np.diff(part, prepend=-1))
@@ -211,43 +218,33 @@ def repeated_keys(lines: DataFrame) -> DataFrame:
 
 
 def likely_members(spark: SparkSession, lines: DataFrame, keys: DataFrame) -> DataFrame:
-    """Lines with those of their keys that may be in ``keys``: node, weight, key.
-
-    The keys are marked in a bitmap of four megabytes, however many there are;
-    none is missed, and those that only share a place are left to later steps.
-    """
-    place = F.col("key").bitwiseAND(F.lit(PLACES - 1))
-    sections = keys.groupBy(F.floor(place / SECTION).alias("section")).agg(F.bitmap_construct_agg(place % SECTION).alias("bits"))
-    bitmap = np.zeros((PLACES // SECTION, SECTION // 8), np.uint8)
-    for section, bits in sections.collect():
-        bitmap[section] = np.frombuffer(bits, np.uint8)
-    shown = spark.sparkContext.broadcast(bitmap.ravel())
+    """Lines with those of their keys that may be in ``keys``, and never without one that is: node, weight, key."""
+    likely = mark_keys(spark, keys)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = from_binary(batch["sketch"], MAPS + KEYS)[:, MAPS:]
-            places = (keys & np.uint64(PLACES - 1)).astype(np.int64)
-            line, choice = np.nonzero(shown.value[places >> 3] >> (places & 7).astype(np.uint8) & 1)
+            keys = block_keys(from_binary(batch["sketch"], SKETCH))
+            line, choice = np.nonzero(likely.may_have(keys))
             columns = [batch[name].take(pa.array(line)) for name in ("node", "weight")]
             yield pa.RecordBatch.from_arrays([*columns, pa.array(keys[line, choice].view(np.int64))], ["node", "weight", "key"])
 
     return lines.select("node", "weight", "sketch").mapInArrow(find, "node long, weight long, key long")
 
 
-def drop_repeated_lines(spark: SparkSession, docs: DataFrame, least_words: int = 5, percent: int = 80) -> DataFrame:
+def drop_repeated_lines(spark: SparkSession, docs: DataFrame, percent: int = 97) -> DataFrame:
     """Documents without the lines that an earlier place has, with ``n_lines_removed``; all other columns stay.
 
-    ``docs`` needs doc_id and text. Lines are alike if their words are equal
-    or, for lines of at least ``least_words`` words (shorter ones resemble
-    each other by chance), if their word-by-word edit similarity is at least
-    ``percent`` hundredths; of each group that likeness connects, the
-    occurrence with the smallest doc_id and line number stays. Lines without a
-    word always stay. A document may become empty but is not dropped. Null
-    texts and rows without a doc_id stay as they are. Rows that share a doc_id
-    are treated alike.
+    ``docs`` needs doc_id and text. Lines are alike if their words are equal or
+    if their word-by-word edit similarity is at least ``percent`` hundredths
+    (so an edit needs a line of 34 words; fewer pairs are found below 97); of
+    each group that likeness connects, the occurrence with the smallest doc_id
+    and line number stays. Lines without a word always stay. A document may
+    become empty but is not dropped. Null texts and rows without a doc_id stay
+    as they are. Rows that share a doc_id are treated alike.
     """
     rounds = Rounds(spark, "lines")
     rows = docs.selectExpr("cast(doc_id as long) as doc_id", "cast(text as string) as text").where("doc_id is not null")
+    least_words = -(-100 // (100 - percent)) if percent < 100 else None  # an edit of a shorter line changes too much of it
 
     def mark(batches: Iterator[pa.RecordBatch], sketched: bool) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -260,11 +257,11 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, least_words: int =
                 columns = [part["doc_id"].take(pa.array(owner)), *(pa.array(c.astype(np.int64)) for c in (number, counts)), pa.array(marks.view(np.int64))]
                 names = ["doc_id", "line", "weight", "node"]
                 if sketched:
-                    long = counts >= least_words
+                    long = counts >= least_words if least_words else np.zeros(len(counts), bool)
                     hashes, begins = hashes[np.repeat(long, counts)], np.concatenate([[0], np.cumsum(counts[long])])
-                    sketch = np.zeros((0, MAPS + KEYS), np.uint64)
+                    sketch = np.zeros((0, SKETCH), np.uint64)
                     if long.any():
-                        sketch = np.concatenate([word_maps(hashes, begins), line_keys(hashes, begins)], axis=1)
+                        sketch = np.concatenate([word_maps(hashes, begins), simhashes(hashes, begins)], axis=1)
                     where = pa.array(np.cumsum(long) - 1, mask=~long)
                     columns, names = [*columns, to_binary(sketch).take(where)], [*names, "sketch"]
                 yield pa.RecordBatch.from_arrays(columns, names)
@@ -278,27 +275,8 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, least_words: int =
         )
     )
     long_lines = lines.where(F.col("sketch").isNotNull())
-    keyed = rounds.save(likely_members(spark, long_lines, rounds.save(repeated_keys(long_lines))))
-
-    def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            blocks, members = lists_of(batch["members"])
-            sketches, found = from_binary(members.field("packed"), 1 + MAPS), np.zeros(len(members), bool)
-            for i, others in may_be_similar(blocks, sketches[:, 0].astype(np.int64), sketches[:, 1:], percent):
-                found[i] = found[others] = True
-            yield pa.RecordBatch.from_arrays([pa.array(np.unique(members.field("node").to_numpy()[found]))], ["node"])
-
-    def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            maps = from_binary(batch["sketch"], MAPS + KEYS)[:, :MAPS]
-            counts = batch["weight"].to_numpy().astype(np.uint64)
-            yield pa.RecordBatch.from_arrays([batch["node"], to_binary(np.column_stack([counts, maps]))], ["node", "packed"])
-
-    # Most lines that meet have little in common. Their word maps tell, so that only the others' words travel.
-    maps = long_lines.select("node", "weight", "sketch").mapInArrow(shorten, "node long, packed binary")
-    met = rounds.save(shared_keys(keyed, BLOCK_WORDS))
-    near = rounds.save(blocks_to_compare(met, maps).mapInArrow(look, "node long").distinct())
-    shared = rounds.save(shared_keys(rounds.save(keyed.join(near, "node", "left_semi")), BLOCK_WORDS))
+    keyed = likely_members(spark, long_lines, rounds.save(repeated_keys(long_lines)))
+    shared = rounds.save(shared_keys(rounds.save(keyed), BLOCK_WORDS))
 
     wanted = lines.join(shared.select("node").distinct(), "node", "left_semi")
     wanted = wanted.groupBy(F.col("first.doc_id").alias("doc_id")).agg(F.collect_list(F.struct(F.col("first.line").alias("line"), "node")).alias("wanted"))
@@ -335,13 +313,13 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, least_words: int =
     repeated = rounds.save(grouped.join(stays, "root").select("node", "stays"))
     removed = (
         marked.join(repeated, "node").where(F.struct("doc_id", "line") != F.col("stays"))
-        .groupBy(F.col("doc_id").alias("of")).agg(F.array_distinct(F.collect_list("line")).alias("_removed"))
+        .groupBy(F.col("doc_id").alias("_of")).agg(F.array_distinct(F.collect_list("line")).alias("_removed"))
     )
     whole = F.split("text", "\n", -1)
     kept = F.array_join(F.filter(whole, lambda line, i: ~F.array_contains("_removed", i.cast("long"))), "\n")
     return (
-        docs.join(removed, docs["doc_id"].cast("long") == F.col("of"), "left")
+        docs.join(removed, docs["doc_id"].cast("long") == F.col("_of"), "left")
         .withColumn("n_lines_removed", F.coalesce(F.when(F.col("text").isNotNull(), F.size("_removed")), F.lit(0)).cast("long"))
         .withColumn("text", F.when(F.col("_removed").isNull(), F.col("text")).otherwise(kept))
-        .drop("of", "_removed")
+        .drop("_of", "_removed")
     )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from stockwave.llm import classifier, lines, mixing, near_duplicates, outliers, passages, pseudonyms, secrets, tokens, vectors
 from stockwave.llm.groups import Forest
 from stockwave.llm.queries import rank_file
+from stockwave.llm.words import mix
 
 DOCS = "doc_id long, text string, lang string, source string, n_shingles long, kept string"
 
@@ -124,17 +125,18 @@ def test_lines_stay_in_one_place(spark):
     assert got == {1: rows[0][1], 2: "\nshort lines", 3: "", 4: None, 5: ""}
 
 
-def test_lines_with_a_fifth_of_their_words_replaced_are_repeats(spark):
-    rows, gone = [], set()
-    for size in range(10, 41):
-        for at, edits in enumerate((1, size // 5, size // 5 + 1)):
-            line = words(size, 100 * size + at).split()
-            changed = [f"new{k}" if k % 4 == 1 and k // 4 < edits else w for k, w in enumerate(line)]
-            rows += [(len(rows), " ".join(line)), (len(rows) + 1, " ".join(changed))]
-            if sum(a != b for a, b in zip(line, changed)) * 5 <= size:
-                gone.add(len(rows) - 1)
+def test_lines_of_97_percent_edit_similarity_are_repeats(spark):
+    rows, similar = [], set()
+    for n in range(600):
+        size, edits = 34 + n // 12, 1 + n % 2
+        line = words(size, 1000 + n).split()
+        changed = [f"new{k}" if k % 17 == 5 and k // 17 < edits else w for k, w in enumerate(line)]
+        rows += [(len(rows), " ".join(line)), (len(rows) + 1, " ".join(changed))]
+        if 100 * edits <= 3 * size:
+            similar.add(len(rows) - 1)
     got = lines.drop_repeated_lines(spark, spark.createDataFrame(rows, "doc_id long, text string")).where("text = ''").collect()
-    assert {r["doc_id"] for r in got} == gone
+    gone = {r["doc_id"] for r in got}
+    assert gone <= similar and len(gone) >= 0.9 * len(similar)
 
 
 def test_edits_agree_with_a_full_table():
@@ -151,21 +153,31 @@ def test_edits_agree_with_a_full_table():
         assert [lines.edits_within(a, b, most) for most in range(6)] == [row[-1] <= most for most in range(6)]
 
 
-def test_lines_meet_if_a_fifth_of_their_words_differ(spark):
+def test_nine_in_ten_lines_meet_that_differ_in_a_word_of_34(spark):
     draw = np.random.default_rng(4)
-    own = draw.integers(0, 2**63, (1000, 20)).astype(np.uint64)
+    own = draw.integers(0, 2**63, (1000, 34)).astype(np.uint64)
     changed = own.copy()
-    changed[:, [2, 7, 11, 16]] = draw.integers(0, 2**63, (1000, 4))
-    both, begins = np.concatenate([own, changed]), np.arange(0, 40_001, 20)
-    sketches = np.concatenate([lines.word_maps(both.ravel(), begins), lines.line_keys(both.ravel(), begins)], axis=1)
-    table = spark.createDataFrame([(i, 20, bytearray(s.tobytes())) for i, s in enumerate(sketches)], "node long, weight long, sketch binary")
+    changed[:, 7] = draw.integers(0, 2**63, 1000)
+    both, begins = np.concatenate([own, changed]), np.arange(0, 68_001, 34)
+    sketches = np.concatenate([lines.word_maps(both.ravel(), begins), lines.simhashes(both.ravel(), begins)], axis=1)
+    table = spark.createDataFrame([(i, 34, bytearray(s.tobytes())) for i, s in enumerate(sketches)], "node long, weight long, sketch binary")
     keys = lines.repeated_keys(table)
     found = lines.likely_members(spark, table, keys).join(keys, "key").groupBy("key").agg(F.collect_set("node").alias("nodes")).collect()
     met = {(a, b) for r in found for a in r["nodes"] for b in r["nodes"] if a < b}
-    assert sum((i, i + 1000) in met for i in range(1000)) >= 980
+    assert sum((i, i + 1000) in met for i in range(1000)) >= 900
     assert lines.repeated_keys(table.limit(0)).count() == 0
 
 
+def test_simhash_bits_are_those_of_most_words():
+    draw = np.random.default_rng(6)
+    sizes = [1, 5, 254, 255, 256, 1000]
+    hashes, begins = draw.integers(0, 300, sum(sizes)).astype(np.uint64), np.concatenate([[0], np.cumsum(sizes)])
+    got = lines.simhashes(hashes, begins)
+    for line, (a, b) in enumerate(zip(begins[:-1], begins[1:])):
+        drawn = np.stack([np.unpackbits(mix(hashes[a:b] ^ seed).view(np.uint8).reshape(-1, 8), axis=1) for seed in lines.SEEDS[:16]], axis=1)
+        assert (np.packbits(2 * drawn.sum(axis=0, dtype=int) > b - a, axis=1).view(np.uint64).ravel() == got[line]).all()
+
+
 def test_similar_lines_connect_as_all_pairs_do():
     draw = np.random.default_rng(5)
     made = [draw.integers(0, 4, draw.integers(5, 12)).astype(np.uint64) for _ in range(120)]
