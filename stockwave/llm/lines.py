@@ -56,6 +56,17 @@ def word_maps(hashes: np.ndarray, begins: np.ndarray) -> np.ndarray:
     return np.stack([np.bitwise_xor.reduceat(np.where(column == c, bits, np.uint64(0)), begins[:-1]) for c in range(MAPS)], axis=1)
 
 
+def occurrences(hashes: np.ndarray, begins: np.ndarray) -> np.ndarray:
+    """A hash of each word and how often its line has had it before. Otherwise the commonest words would outvote all others in long lines."""
+    line = np.repeat(np.arange(len(begins) - 1), np.diff(begins))
+    order = np.lexsort((hashes, line))
+    again = np.concatenate([[False], (hashes[order][1:] == hashes[order][:-1]) & (np.diff(line[order]) == 0)])[: len(order)]
+    place = np.arange(len(order))
+    counted = np.empty(len(order), np.uint64)
+    counted[order] = place - np.maximum.accumulate(np.where(again, 0, place))
+    return mix(hashes + counted * np.uint64(RADIX))
+
+
 def simhashes(hashes: np.ndarray, begins: np.ndarray) -> np.ndarray:
     """SimHash of each line: a bit is set if more than half of the line's words draw it. A row of 64-bit numbers for each line."""
     lengths = np.diff(begins)
@@ -261,7 +272,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, percent: int = 97)
                     hashes, begins = hashes[np.repeat(long, counts)], np.concatenate([[0], np.cumsum(counts[long])])
                     sketch = np.zeros((0, SKETCH), np.uint64)
                     if long.any():
-                        sketch = np.concatenate([word_maps(hashes, begins), simhashes(hashes, begins)], axis=1)
+                        sketch = np.concatenate([word_maps(hashes, begins), simhashes(occurrences(hashes, begins), begins)], axis=1)
                     where = pa.array(np.cumsum(long) - 1, mask=~long)
                     columns, names = [*columns, to_binary(sketch).take(where)], [*names, "sketch"]
                 yield pa.RecordBatch.from_arrays(columns, names)
@@ -275,8 +286,27 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, percent: int = 97)
         )
     )
     long_lines = lines.where(F.col("sketch").isNotNull())
-    keyed = likely_members(spark, long_lines, rounds.save(repeated_keys(long_lines)))
-    shared = rounds.save(shared_keys(rounds.save(keyed), BLOCK_WORDS))
+    keyed = rounds.save(likely_members(spark, long_lines, rounds.save(repeated_keys(long_lines))))
+
+    def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            blocks, members = lists_of(batch["members"])
+            sketches, found = from_binary(members.field("packed"), 1 + MAPS), np.zeros(len(members), bool)
+            for i, others in may_be_similar(blocks, sketches[:, 0].astype(np.int64), sketches[:, 1:], percent):
+                found[i] = found[others] = True
+            yield pa.RecordBatch.from_arrays([pa.array(np.unique(members.field("node").to_numpy()[found]))], ["node"])
+
+    def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            maps = from_binary(batch["sketch"], SKETCH)[:, :MAPS]
+            counts = batch["weight"].to_numpy().astype(np.uint64)
+            yield pa.RecordBatch.from_arrays([batch["node"], to_binary(np.column_stack([counts, maps]))], ["node", "packed"])
+
+    # Most lines that meet differ in too many words. Their word maps tell, so that only the others' words travel.
+    maps = long_lines.select("node", "weight", "sketch").mapInArrow(shorten, "node long, packed binary")
+    met = rounds.save(shared_keys(keyed, BLOCK_WORDS))
+    near = rounds.save(blocks_to_compare(met, maps).mapInArrow(look, "node long").distinct())
+    shared = rounds.save(shared_keys(keyed.join(near, "node", "left_semi"), BLOCK_WORDS))
 
     wanted = lines.join(shared.select("node").distinct(), "node", "left_semi")
     wanted = wanted.groupBy(F.col("first.doc_id").alias("doc_id")).agg(F.collect_list(F.struct(F.col("first.line").alias("line"), "node")).alias("wanted"))
@@ -292,7 +322,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, percent: int = 97)
                     for line in lines_of:
                         if (k := where.get((i, line["line"]))) is not None:
                             nodes.append(line["node"])
-                            packed.append(hashes[begins[k] : begins[k + 1]].tobytes())
+                            packed.append(hashes[begins[k] : begins[k + 1]].astype(np.uint32).tobytes())
                 yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), pa.array(packed, pa.binary())], ["node", "packed"])
 
     contents = likely_among(rows, wanted, "doc_id").join(wanted, "doc_id").select("text", "wanted").mapInArrow(pack, "node long, packed binary")
@@ -301,7 +331,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, percent: int = 97)
         for batch in batches:
             blocks, members = lists_of(batch["members"])
             nodes = members.field("node").to_numpy()
-            links = similar_lines(blocks, [np.frombuffer(p, np.uint64) for p in members.field("packed").to_pylist()], percent)
+            links = similar_lines(blocks, [mix(np.frombuffer(p, np.uint32).astype(np.uint64)) for p in members.field("packed").to_pylist()], percent)
             a, b = np.array(links, np.int64).reshape(-1, 2).T
             yield pa.RecordBatch.from_arrays([pa.array(nodes[a]), pa.array(nodes[b])], ["a", "b"])
 

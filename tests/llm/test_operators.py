@@ -168,6 +168,17 @@ def test_nine_in_ten_lines_meet_that_differ_in_a_word_of_34(spark):
     assert lines.repeated_keys(table.limit(0)).count() == 0
 
 
+def test_common_words_do_not_outvote_the_others():
+    draw = np.random.default_rng(7)
+    made = [np.concatenate([draw.integers(0, 3, 300), draw.integers(10, 10**9, 300)]) for _ in range(2)]
+    hashes, begins = mix(np.concatenate(made).astype(np.uint64)), np.array([0, 600, 1200])
+    counted = lines.occurrences(hashes, begins)
+    assert all(len(np.unique(counted[a:b])) == 600 for a, b in zip(begins[:-1], begins[1:]))
+    assert len(np.intersect1d(counted[:600], counted[600:])) == sum(min((made[0] == w).sum(), (made[1] == w).sum()) for w in range(3))
+    plain, fair = (np.bitwise_count(s[0] ^ s[1]).sum() for s in (lines.simhashes(h, begins) for h in (hashes, counted)))
+    assert plain < 200 < 300 < fair
+
+
 def test_simhash_bits_are_those_of_most_words():
     draw = np.random.default_rng(6)
     sizes = [1, 5, 254, 255, 256, 1000]
