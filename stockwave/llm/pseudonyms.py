@@ -133,14 +133,16 @@ def pseudonym(value: Column, key: str) -> Column:
     bytes_ = [F.floor(pair["left"] / 256), pair["left"] % 256, F.floor(pair["right"] / 256), pair["right"] % 256]
     address = F.when(F.forall(parts, lambda p: p < 256), F.concat_ws(".", *bytes_))
 
-    iso = value.contains("-")
-    day = F.coalesce(F.try_to_date(value, "yyyy-MM-dd"), F.try_to_date(value, "dd/MM/yyyy"), F.try_to_date(value, "MM/dd/yyyy"))
+    # A date is written in the order in which it was read.
+    orders = ("yyyy-MM-dd", "dd/MM/yyyy", "MM/dd/yyyy")
+    read = [F.try_to_date(value, order) for order in orders]
+    day = F.coalesce(*read)
     offset = F.datediff(day, F.lit(FIRST_DAY).cast("date"))
     pair = permute(F.floor(offset / RIGHT_DAYS), offset % RIGHT_DAYS, F.lit(LEFT_DAYS), F.lit(RIGHT_DAYS), key, "date")
     moved = F.date_add(F.lit(FIRST_DAY).cast("date"), (pair["left"] * RIGHT_DAYS + pair["right"]).cast("int"))
     date = F.when(
         (offset >= 0) & (offset < LEFT_DAYS * RIGHT_DAYS),
-        F.when(iso, F.date_format(moved, "yyyy-MM-dd")).otherwise(F.date_format(moved, "dd/MM/yyyy")),
+        F.coalesce(*[F.when(of.isNotNull(), F.date_format(moved, order)) for of, order in zip(read, orders)]),
     )
 
     changed = (

@@ -59,9 +59,12 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document with its personal numbers, dates and addresses replaced by pseudonyms."""
+    """Every document with its personal numbers, dates and addresses replaced by pseudonyms.
+
+    PSEUDONYM_KEY names the key; without it, one is drawn for this run and forgotten.
+    """
     docs = read(spark, folder, "documents").select("doc_id", "text")
-    return pseudonyms.pseudonymise(docs, key=os.environ.get("PSEUDONYM_KEY", "stockwave"))
+    return pseudonyms.pseudonymise(docs, key=os.environ.get("PSEUDONYM_KEY") or os.urandom(16).hex())
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Operators on text and vectors against brute force, on small made-up tables with odd rows."""
 
 import re
+from datetime import datetime
 
 import numpy as np
 import pyarrow as pa
@@ -98,6 +99,16 @@ def test_phone_numbers_are_replaced_and_other_numbers_stay(spark):
     assert all(t not in got[i]["text"] for i, t in enumerate(phones))
 
 
+def test_dates_keep_the_order_they_were_read_in(spark):
+    # Invented dates.
+    dates = ["2020-02-13", "13/02/2020", "02/13/2020", "02/14/2020", "02/15/2020", "02/16/2020", "99/99/2020"]
+    rows = spark.createDataFrame(list(enumerate(dates)), "doc_id long, text string")
+    got = [r["text"] for r in pseudonyms.pseudonymise(rows, "key").orderBy("doc_id").collect()]
+    day = datetime.strptime(got[0], "%Y-%m-%d")
+    assert got[1] == day.strftime("%d/%m/%Y") and got[2] == day.strftime("%m/%d/%Y") and got[6] == dates[6]
+    assert all(datetime.strptime(d, "%m/%d/%Y") for d in got[2:6])
+
+
 def test_repeated_passages_go_from_the_later_document(spark, docs):
     got = {r["doc_id"]: r for r in passages.remove_repeated_passages(spark, docs).collect()}
     assert got[4]["n_removed"] == got[4]["n_words"] == 120 and got[0]["n_removed"] == 0
