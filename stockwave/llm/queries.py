@@ -85,12 +85,13 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Where each document holds credentials, with those that stay with their owner counted as live."""
     found = secrets.find_secrets(spark, read(spark, folder, "documents"))
     of_kind = [F.size(F.filter("base", lambda s: s["kind"] == n)).cast("long").alias(f"n_{k}") for n, k in enumerate(secrets.BASE)]
+    live_base = F.size(F.filter("live", lambda s: s["kind"] < len(secrets.BASE)))
     return found.select(
         "doc_id",
         *of_kind,
         F.sha2(secrets.written(F.col("base")), 256).alias("base_sha256"),
         secrets.written(F.col("all")).alias("spans"),
-        F.size(F.array_intersect("all", "live")).cast("long").alias("n_live"),
+        (live_base + F.size("all") - F.size("base")).cast("long").alias("n_live"),
     )
 
 

@@ -8,7 +8,9 @@ manual, one that stays with its owner looks live.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockwave.plans.storage import Rounds
@@ -25,6 +27,17 @@ KINDS = {
 }
 BASE = ["assign", "access", "hex"]
 SPAN = "struct<start:int,kind:int,end:int,value:string>"
+#: Lengths are summed over pieces of this many matches, so that the place of each takes few additions.
+PIECE = 256
+
+
+def total(numbers: Column) -> Column:
+    return F.aggregate(numbers, F.lit(0), lambda seen, x: seen + x)
+
+
+def given(value: Column, result: Callable[[Column], Column]) -> Column:
+    """The result for a value that is computed once, however often the result reads it."""
+    return F.transform(F.array(value), result)[0]
 
 
 def located(text: Column, kind: str) -> Column:
@@ -39,15 +52,21 @@ def located(text: Column, kind: str) -> Column:
     between = F.transform(F.split(text, pattern, -1), F.char_length)
     value = (lambda m: F.regexp_extract(m, pattern, group)) if group else (lambda m: m)
 
-    def add(seen: Column, item: Column) -> Column:
-        start = seen["at"] + item["gap"]
+    def span(item: Column, before: Column) -> Column:
+        start = before + item["gap"]
         end = start + F.char_length(item["match"])
-        span = F.struct(start.alias("start"), F.lit(number).alias("kind"), end.alias("end"), value(item["match"]).alias("value"))
-        return F.struct(end.alias("at"), F.concat(seen["spans"], F.array(span)).alias("spans"))
+        return F.struct(start.alias("start"), F.lit(number).alias("kind"), end.alias("end"), value(item["match"]).alias("value"))
+
+    def placed(items: Column, lengths: Column) -> Column:
+        pieces = F.sequence(F.lit(0), F.floor(F.size(lengths) / PIECE).cast("int"))
+        sums = F.transform(pieces, lambda p: total(F.slice(lengths, p * PIECE + 1, PIECE)))
+        before = lambda done, i: total(F.slice(done, 1, F.floor(i / PIECE).cast("int"))) + total(F.slice(lengths, i - i % PIECE + 1, i % PIECE))
+        return given(sums, lambda done: F.transform(items, lambda item, i: span(item, before(done, i))))
 
     items = F.zip_with(matches, F.slice(between, 1, F.size(matches)), lambda m, g: F.struct(m.alias("match"), g.alias("gap")))
+    lengths = lambda items: F.transform(items, lambda item: item["gap"] + F.char_length(item["match"]))
+    spans = given(items, lambda items: given(lengths(items), lambda known: placed(items, known)))
     nothing = F.array().cast(f"array<{SPAN}>")
-    spans = F.aggregate(items, F.struct(F.lit(0).alias("at"), nothing.alias("spans")), add, lambda seen: seen["spans"])
     # The test runs first, so that texts without a match are read once and nothing is built for them.
     return F.when(text.rlike(pattern), F.filter(spans, lambda s: F.char_length(s["value"]) >= least)).otherwise(nothing)
 
@@ -97,14 +116,24 @@ def find_secrets(
     live = rounds.save(
         owners.where((F.col("owners") <= most_owners) & (F.col("repositories") <= 10 * F.col("owners"))).select("mark")
     )
+    # A span of another kind counts only if no base span of its text reaches into it from either side.
+    start, end, is_base = F.col("span")["start"], F.col("span")["end"], F.col("span")["kind"] < len(BASE)
+    before = Window.partitionBy("row").orderBy(start, F.col("span")["kind"]).rowsBetween(Window.unboundedPreceding, -1)
+    after = Window.partitionBy("row").orderBy(start.desc(), F.col("span")["kind"].desc()).rowsBetween(Window.unboundedPreceding, -1)
+    touched = (F.max(F.when(is_base, end)).over(before) > start) | (F.min(F.when(is_base, start)).over(after) < end)
     owned = (
-        values.join(live, "mark", "left_semi").groupBy("row").agg(F.array_sort(F.collect_list("span")).alias("live"))
-        .withColumnRenamed("row", "of")
+        values.join(live.withColumn("is_live", F.lit(True)), "mark", "left")
+        .withColumn("other", ~is_base & ~F.coalesce(touched, F.lit(False)))
+        .where("is_live").groupBy(F.col("row").alias("of"))
+        .agg(
+            F.array_sort(F.collect_list("span")).alias("live"),
+            F.collect_list(F.when(F.col("other"), F.col("span"))).alias("others"),
+        )
     )
+    nothing = F.filter("spans", lambda s: F.lit(False))
     base = F.filter("spans", lambda s: s["kind"] < len(BASE))
-    apart = lambda s: ~F.exists("base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
     return (
         found.join(owned, F.col("row") == F.col("of"), "left")
-        .select("doc_id", base.alias("base"), F.coalesce("live", F.filter("spans", lambda s: F.lit(False))).alias("live"))
-        .withColumn("all", F.array_sort(F.concat("base", F.filter("live", lambda s: (s["kind"] >= len(BASE)) & apart(s)))))
+        .select("doc_id", base.alias("base"), F.coalesce("live", nothing).alias("live"), F.coalesce("others", nothing).alias("others"))
+        .select("doc_id", "base", "live", F.array_sort(F.concat("base", "others")).alias("all"))
     )
