@@ -113,8 +113,11 @@ def distance(values: Column, center: Column, inverse: Column) -> Column:
     return total
 
 
-def estimates(rows: DataFrame) -> DataFrame:
-    """Center and inverse covariance of the rows of each group."""
+def estimates(rows: DataFrame, common: np.ndarray, weight: int) -> DataFrame:
+    """Center and inverse covariance of the rows of each group.
+
+    The spread ``common`` to all documents counts as much as ``weight`` rows of the group.
+    """
     n = len(LEAST_SPREAD)
     v = [F.col("values")[i] for i in range(n)]
     sums = rows.groupBy("group").agg(
@@ -130,14 +133,14 @@ def estimates(rows: DataFrame) -> DataFrame:
                 center = np.asarray(total) / count
                 spread = np.asarray(product).reshape(n, n) / count - np.outer(center, center)
                 # The closest three quarters of a normal cloud are narrower than the whole: by 1.86 in five dimensions.
-                spread = 1.86 * spread + np.diag(LEAST_SPREAD**2)
+                spread = (1.86 * count * spread + weight * np.diag(common**2)) / (count + weight) + np.diag(LEAST_SPREAD**2)
                 out.append((group, center.tolist(), np.linalg.inv(spread).ravel().tolist()))
             yield pd.DataFrame(out, columns=["of", "center", "inverse"])
 
     return sums.mapInPandas(invert, "of string, center array<double>, inverse array<double>")
 
 
-def keep_typical(spark: SparkSession, docs: DataFrame, farthest: float = 30.86, least_group: int = 200) -> DataFrame:
+def keep_typical(spark: SparkSession, docs: DataFrame, farthest: float = 30.86, common_weight: int = 200) -> DataFrame:
     """Judge every document: doc_id, the COUNTS, base_failed, distance and kept.
 
     ``docs`` needs doc_id, text, lang and source; other columns are ignored.
@@ -145,10 +148,12 @@ def keep_typical(spark: SparkSession, docs: DataFrame, farthest: float = 30.86,
     over 30% of its words in repeated eight-word windows) or its squared
     Mahalanobis distance from its group exceeds ``farthest`` (by default what one in 100,000 of a
     normal cloud exceeds, in five dimensions). A null language
-    or source is a value of its own. Groups of fewer than ``least_group``
-    documents, too few for a spread of their own, are measured from their own
-    medians by the spread of all documents. All statistics are computed over all documents
-    that pass the base rule; an empty table gives no rows.
+    or source is a value of its own. Every group has a center of its own. Its
+    spread is blended with that of all documents, which weighs as much as
+    ``common_weight`` documents, so small groups lean on it and large ones
+    hardly notice. All statistics are computed over all documents that pass
+    the base rule. Groups without such a document are measured from the
+    medians of all; an empty table gives no rows.
     """
     rounds = Rounds(spark, "typical-texts")
     words = F.col("n_words")
@@ -156,41 +161,27 @@ def keep_typical(spark: SparkSession, docs: DataFrame, farthest: float = 30.86,
         count_texts(docs, ["doc_id", "lang", "source"])
         .withColumn("base_failed", (words < 20) | (100 * F.col("n_repeat_words") > 30 * words))
         .withColumn("values", F.array(*statistics()))
-        .withColumn("own", F.to_json(F.array("lang", "source")))
-    )
-    passing = counted.where(~F.col("base_failed"))
-    large = passing.groupBy("own").count().where(F.col("count") >= least_group).select(F.col("own").alias("group"))
-    everyone = F.lit("all").alias("group")
-    grouped = rounds.save(
-        passing.select(F.col("own").alias("group"), "values").join(large, "group", "left_semi")
-        .unionByName(passing.select(everyone, "values"))
+        .withColumn("group", F.to_json(F.array("lang", "source")))
     )
+    passing = counted.where(~F.col("base_failed")).select("group", "values")
     # The start: median and spread of each statistic alone, which a quarter of outliers cannot move far.
     n = len(LEAST_SPREAD)
-    quartiles = [F.percentile_approx(F.col("values")[i], [0.25, 0.5, 0.75], 1000) for i in range(n)]
-    start = grouped.groupBy("group").agg(F.array(*quartiles).alias("q"))
-    spread = [F.greatest((F.col("q")[i][2] - F.col("q")[i][0]) / 1.35, F.lit(float(LEAST_SPREAD[i]))) for i in range(n)]
-    inverse = [1 / (spread[i] * spread[i]) if i == j else F.lit(0.0) for i in range(n) for j in range(n)]
-    center = F.array(*[F.col("q")[i][1] for i in range(n)])
-    fitted = rounds.save(start.select(F.col("group").alias("of"), center.alias("center"), F.array(*inverse).alias("inverse")))
+    quartiles = F.array(*[F.percentile_approx(F.col("values")[i], [0.25, 0.5, 0.75], 1000) for i in range(n)])
+    everywhere = np.array([q or [0.0] * 3 for q in passing.agg(quartiles).first()[0]])
+    common = np.maximum((everywhere[:, 2] - everywhere[:, 0]) / 1.35, LEAST_SPREAD)
+    common_center = F.array(*[F.lit(float(x)) for x in everywhere[:, 1]])
+    common_inverse = F.array(*[F.lit(float(x)) for x in np.diag(common**-2.0).ravel()])
+    medians = passing.groupBy(F.col("group").alias("of")).agg(quartiles.alias("q"))
+    fitted = rounds.save(medians.select("of", F.transform("q", lambda q: q[1]).alias("center"), common_inverse.alias("inverse")))
     for _ in range(STEPS):
-        measured = grouped.join(fitted, F.col("group") == F.col("of")).select(
+        measured = passing.join(fitted, F.col("group") == F.col("of")).select(
             "group", "values", distance(F.col("values"), F.col("center"), F.col("inverse")).alias("d")
         )
         near = measured.groupBy("group").agg(F.percentile_approx("d", KEPT_SHARE, 1000).alias("most"))
         near = rounds.save(near.withColumnRenamed("group", "of"))  # a table of known size, so no large group is gathered to join it
-        fitted = rounds.save(estimates(measured.join(near, F.col("group") == F.col("of")).where(F.col("d") <= F.col("most"))))
-    pooled = fitted.where(F.col("of") == "all").select(F.col("center").alias("all_center"), F.col("inverse").alias("all_inverse"))
-    medians = F.array(*[F.percentile_approx(F.col("values")[i], 0.5, 1000) for i in range(n)])
-    small = passing.join(large, F.col("own") == F.col("group"), "left_anti").groupBy(F.col("own").alias("of")).agg(medians.alias("center"))
-    small = small.crossJoin(F.broadcast(pooled)).select("of", "center", F.col("all_inverse").alias("inverse"))
-    known = rounds.save(fitted.where(F.col("of") != "all").unionByName(small))
-    # A group without a passing document has no center; its distances are those from all documents.
-    center, inverse = F.coalesce("center", "all_center"), F.coalesce("inverse", "all_inverse")
-    judged = (
-        counted.join(known, F.col("own") == F.col("of"), "left")
-        .join(F.broadcast(pooled), F.lit(True), "left")
-        .withColumn("distance", distance(F.col("values"), center, inverse))
-    )
+        closest = measured.join(near, F.col("group") == F.col("of")).where(F.col("d") <= F.col("most"))
+        fitted = rounds.save(estimates(closest, common, common_weight))
+    center, inverse = F.coalesce("center", common_center), F.coalesce("inverse", common_inverse)
+    judged = counted.join(fitted, F.col("group") == F.col("of"), "left").withColumn("distance", distance(F.col("values"), center, inverse))
     kept = ~F.col("base_failed") & (F.col("distance") <= farthest)
-    return judged.select("doc_id", *COUNTS, "base_failed", F.coalesce(kept, F.lit(False)).alias("kept"), "distance")
+    return judged.select("doc_id", *COUNTS, "base_failed", kept.alias("kept"), "distance")
