@@ -4,8 +4,10 @@ Each source gets a target number of words. Every document of the source is
 taken as many whole times as the target covers the source for certain, and
 the rest of the target is filled by Pareto order sampling: documents are
 ranked by their random odds divided by their inclusion odds, and the first
-ones are taken until the words are reached. The size of the sample is thus
-fixed while documents keep unequal chances.
+ones are taken until the next one no longer fits. A second pass goes on in the
+same order with the documents that still do, and the one whose size comes
+nearest to the words still missing closes the gap. The size of the sample is
+thus fixed while documents keep unequal chances.
 """
 
 from __future__ import annotations
@@ -49,6 +51,33 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], share: float, m
     return levelled.select("source", "source_size", "documents", target.alias("target"))
 
 
+def words_missing(chosen: DataFrame) -> DataFrame:
+    """Words that the documents chosen so far leave open in each source: of, missing."""
+    taken = F.sum(F.when(F.col("fits"), F.col("size")).otherwise(0))
+    return chosen.groupBy(F.col("source").alias("of")).agg((F.first("rest") - taken).alias("missing"))
+
+
+def take_in_order(chosen: DataFrame, missing: DataFrame) -> DataFrame:
+    """Choose further documents in the order of place, for as long as they fit into the words missing.
+
+    Documents too long for that are passed over. Sums run within slices of a source and over its slices.
+    """
+    still = chosen.join(missing, F.col("source").eqNullSafe(F.col("of"))).drop("of")
+    still = still.withColumn("open", ~F.col("fits") & (F.col("missing") > 0) & (F.col("size") <= F.col("missing")))
+    size = F.when(F.col("open"), F.col("size")).otherwise(0)
+    earlier = Window.partitionBy("source").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    slices = still.groupBy("source", "slice").agg(F.sum(size).alias("in_slice")).select(
+        F.col("source").alias("of"), F.col("slice").alias("of_slice"), F.coalesce(F.sum("in_slice").over(earlier), F.lit(0)).alias("before")
+    )
+    upto = Window.partitionBy("source", "slice").orderBy("place", "doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        still.withColumn("in_slice", F.sum(size).over(upto))
+        .join(slices, F.col("source").eqNullSafe(F.col("of")) & (F.col("slice") == F.col("of_slice")))
+        .withColumn("fits", F.col("fits") | (F.col("open") & (F.col("before") + F.col("in_slice") <= F.col("missing"))))
+        .select(chosen.columns)
+    )
+
+
 def mix_sources(
     spark: SparkSession,
     docs: DataFrame,
@@ -72,7 +101,8 @@ def mix_sources(
         importance = F.log(F.col("size") + 2.0)
     rounds = Rounds(spark, "source-mix")
     words = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    sizes = rounds.save(docs.select(F.col("doc_id").cast("long"), "source", words.alias("size")))
+    row = F.monotonically_increasing_id().alias("row")
+    sizes = rounds.save(docs.select(F.col("doc_id").cast("long"), "source", words.alias("size"), row))
     targets = rounds.save(source_targets(sizes, weights, share, max_copies))
 
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("doc_id")), 11) + 0.5) / float(1 << 53)
@@ -88,16 +118,19 @@ def mix_sources(
         # A source of n documents is summed in about sqrt(n) slices of as many documents each.
         .withColumn("slice", F.floor(F.col("place") * F.ceil(F.sqrt("documents"))))
     )
-    slices = ranked.groupBy("source", "slice").agg(F.sum("size").alias("in_slice"))
-    earlier = Window.partitionBy("source").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    slices = slices.select(
-        F.col("source").alias("of"), F.col("slice").alias("of_slice"), F.coalesce(F.sum("in_slice").over(earlier), F.lit(0)).alias("before")
+    chosen = ranked.withColumn("fits", F.lit(False))
+    for _ in range(2):
+        chosen = rounds.save(take_in_order(chosen, rounds.save(words_missing(chosen))))
+    missing = rounds.save(words_missing(chosen))
+    off = F.abs(F.col("missing") - F.col("size"))
+    last = (
+        chosen.where(~F.col("fits")).join(missing, F.col("source").eqNullSafe(F.col("of"))).where(off < F.col("missing"))
+        .groupBy("source").agg(F.min(F.struct(off.alias("off"), "place", "doc_id", "row")).alias("best"))
     )
-    upto = Window.partitionBy("source", "slice").orderBy("place", "doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)
-    reached = F.col("before") + F.sum("size").over(upto)
-    extra = (reached - F.col("size") / 2 < F.col("rest")).cast("long")  # the last one counts if it ends nearer to the target
+    last = rounds.save(last.select(F.col("best.row").alias("last_row")))
+    extra = (F.col("fits") | F.col("last_row").isNotNull()).cast("long")
     return (
-        ranked.join(slices, F.col("source").eqNullSafe(F.col("of")) & (F.col("slice") == F.col("of_slice")))
+        chosen.join(last, F.col("row") == F.col("last_row"), "left")
         .withColumn("copies", F.col("whole") + extra)
         .select("doc_id", "source", "size", "source_size", "target", "copies")
     )

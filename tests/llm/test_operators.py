@@ -1,6 +1,7 @@
 """Operators on text and vectors against brute force, on small made-up tables with odd rows."""
 
 import re
+import time
 from datetime import datetime
 
 import numpy as np
@@ -46,6 +47,20 @@ def test_mix_meets_targets_without_exceeding_them(spark, docs):
     assert sorted(map(str, rows)) == sorted(map(str, mixing.mix_sources(spark, docs).collect()))
 
 
+def test_words_taken_come_near_the_target_of_small_sources(spark):
+    draw = np.random.default_rng(8)
+    rows = [(40 * s + i, words(int(draw.choice([30, 200, 1500])), 40 * s + i), f"s{s}") for s in range(6) for i in range(40)]
+    rows += rows[:5]
+    got = mixing.mix_sources(spark, spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert len(got) == len(rows) and all(0 <= r["copies"] <= 2 for r in got)
+    for source in {r["source"] for r in got}:
+        own = [r for r in got if r["source"] == source]
+        missing = own[0]["target"] - sum(r["copies"] * r["size"] for r in own)
+        assert abs(missing) <= 750  # half the longest document
+        most = max(r["copies"] for r in own)
+        assert missing <= 100 or all(r["size"] > missing for r in own if r["copies"] < most)
+
+
 def test_vector_search_is_exact_with_ties(spark):
     values = np.random.default_rng(0).integers(-3, 4, (60, 4)).tolist()
     table = spark.createDataFrame([*enumerate(values), (60, None)], "vec_id long, units array<long>")
@@ -241,6 +256,45 @@ def test_a_rare_kind_of_text_is_measured_from_its_own_median(spark):
     assert not got[2001]["kept"] and got[2001]["distance"] is not None
 
 
+def test_one_more_document_changes_no_clear_verdict(spark):
+    rows = [(i, words(50 + i % 60, i), "en", "s") for i in range(201)]
+    rows += [(i, re.sub(" ", " ### ", words(60, i)), "en", "s") for i in range(300, 303)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    verdicts = []
+    for size in (196, 197, 201):
+        some = outliers.keep_typical(spark, table.where(f"doc_id < {size} or doc_id >= 300"))
+        verdicts.append({r["doc_id"]: r["distance"] for r in some.collect()})
+    assert all(d < 30.86 if i < 300 else d > 30.86 for v in verdicts for i, d in v.items())
+    assert all(abs(verdicts[0][i] - verdicts[1][i]) < 0.2 * verdicts[0][i] + 0.2 for i in verdicts[0])
+
+
+def python_spans(text):
+    """Base spans of a text, by Python's own regular expressions."""
+    spans = []
+    for kind, (pattern, group, least) in enumerate([secrets.KINDS[k] for k in secrets.BASE]):
+        spans += [(m.start(), kind, m.end()) for m in re.finditer(pattern, text, re.ASCII) if len(m[group]) >= least]
+    return ",".join(f"{secrets.BASE[k]}:{a}:{b}" for a, k, b in sorted(spans))
+
+
+def test_base_spans_equal_those_of_a_plain_scan(spark):
+    # Invented credentials, in random order between words of several alphabets.
+    draw = np.random.default_rng(9)
+    parts = ["token=abc123", "API_KEY: 'x/y+z=='", "secret=short", "pwd", "passwd=a", "AKIA" + "Q7RT2MZX" * 2, "AKIASHORT", "0a" * 12, "0a" * 11, "é", "\U0001f511", "\n"]
+    texts = [draw.choice([" ", "", "\t"]).join(draw.choice(parts, draw.integers(0, 300))) for _ in range(60)]
+    table = spark.createDataFrame([(i, t, f"o{i % 7}") for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    got = secrets.find_secrets(spark, table).select("doc_id", secrets.written(F.col("base")).alias("spans")).collect()
+    assert {r["doc_id"]: r["spans"] for r in got} == {i: python_spans(t) for i, t in enumerate(texts)}
+
+
+def test_a_text_of_many_secrets_is_searched_in_time_with_their_number(spark):
+    # Invented credentials: one text repeats two kinds 20,000 times each.
+    text = " ".join(f"token={i:08d} k{i:08d}-{i:016d}" for i in range(20_000))
+    table = spark.createDataFrame([(1, text, "o")], "doc_id long, text string, source string")
+    begun = time.monotonic()
+    row = secrets.find_secrets(spark, table).select(F.size("base").alias("base"), F.size("all").alias("all")).first()
+    assert tuple(row) == (20_000, 40_000) and time.monotonic() - begun < 120
+
+
 def test_secrets_that_many_owners_have_are_no_live_ones(spark):
     # Invented credentials.
     common, own = "AKIA" + "EXAMPLE0" * 2, "AKIA" + "Q7RT2MZX" * 2
