@@ -1,4 +1,4 @@
-"""Remove passages that an earlier document already has, by relative Lempel-Ziv parsing.
+"""Remove passages that an earlier document already has, by factors as in relative Lempel-Ziv parsing.
 
 All phrases of a fixed number of words that more than one text may have are
 indexed with the place where they come first. A document is then parsed
@@ -6,7 +6,8 @@ greedily against that index: a factor begins at the first phrase an earlier
 document has and grows for as long as the next phrase goes on at the same
 place. Where a factor ends, the phrases that reach over its end are looked up
 as well, so none is lost between two factors. Words inside factors are
-duplicates; the others are kept.
+duplicates; the others are kept. Unlike a full parsing, it looks for no longer
+match elsewhere, so a copied passage may come as several factors.
 """
 
 from __future__ import annotations
