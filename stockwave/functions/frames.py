@@ -38,16 +38,51 @@ def expand_counts(df: DataFrame, count_col: str, chunk: int = 65_536) -> DataFra
     )
 
 
-def spread_join(rows: DataFrame, table: DataFrame, key: str, how: str, ways: int = 16) -> DataFrame:
-    """Join many rows to a table that has one row per key, without gathering a busy key's rows in one task.
+#: Rows of one key that a task can take; a key with more is dealt over several.
+TASK_ROWS = 1_000_000
 
-    Each key's rows are dealt over ``ways`` tasks by their other values, and
-    the table is repeated as often, which is cheap while it is much smaller.
-    Works for inner, left, left_semi and left_anti joins.
+#: The busiest keys are listed up to this number. Any other key has at most one ten-thousandth of all rows.
+LISTED_KEYS = 10_000
+
+
+def busy_keys(rows: DataFrame, keys: list[str], task_rows: int = TASK_ROWS) -> DataFrame | None:
+    """The keys with more than ``task_rows`` rows and the ``_ways`` to deal each over, or None if there are none.
+
+    Counts are combined before they are shuffled, and at most ``LISTED_KEYS``
+    keys reach the driver, so the list can be broadcast whatever the input.
+    """
+    counts = rows.groupBy(*keys).agg(F.ceil(F.count(F.lit(1)) / task_rows).cast("long").alias("_ways"))
+    busiest = counts.where(F.col("_ways") > 1).orderBy(F.desc("_ways")).limit(LISTED_KEYS)
+    listed = busiest.collect()
+    return rows.sparkSession.createDataFrame(listed, busiest.schema) if listed else None
+
+
+def spread_join(
+    rows: DataFrame, table: DataFrame, key: str | list[str], how: str, busy: DataFrame | None, deal_by: Column | None = None
+) -> DataFrame:
+    """Join many rows to a smaller table without gathering a busy key's rows in one task.
+
+    ``busy`` is what :func:`busy_keys` says of the rows; without busy keys
+    this is a plain join. The rows of a busy key, null included, are dealt
+    over its ways, and only its rows of the table are repeated as often.
+    Rows are dealt by a hash of their values, which a repeated task gives
+    again. Where rows repeat, pass a row number of a table scan as
+    ``deal_by``. Works for inner, left, left_semi and left_anti joins.
     """
-    way = F.pmod(F.xxhash64(*rows.columns), F.lit(ways)).alias("_way")
-    repeated = table.withColumn("_way", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(ways - 1).cast("long"))))
-    return rows.select("*", way).join(repeated, [key, "_way"], how).drop("_way")
+    keys = [key] if isinstance(key, str) else key
+    if busy is None:
+        return rows.join(table, keys, how)
+    ways = F.broadcast(busy.select(*[F.col(k).alias(f"_busy_{k}") for k in keys], "_ways"))
+
+    def with_ways(df: DataFrame) -> DataFrame:
+        same = [F.col(k).eqNullSafe(F.col(f"_busy_{k}")) for k in keys]
+        return df.join(ways, same, "left").withColumn("_ways", F.coalesce("_ways", F.lit(1)))
+
+    number = F.xxhash64(*rows.columns) if deal_by is None else deal_by
+    dealt = with_ways(rows.withColumn("_way", number)).select(*rows.columns, F.pmod("_way", "_ways").alias("_way"))
+    every_way = F.explode(F.sequence(F.lit(0).cast("long"), F.col("_ways") - 1))
+    repeated = with_ways(table).select(*table.columns, every_way.alias("_way"))
+    return dealt.join(repeated, [*keys, "_way"], how).drop("_way")
 
 
 def prior_max(

@@ -13,6 +13,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockwave.functions.frames import busy_keys, spread_join
 from stockwave.plans.storage import Rounds
 
 
@@ -108,9 +109,9 @@ def _large_star(edges: DataFrame) -> DataFrame:
         edges.select(F.col("lo").alias("x"), F.col("hi").alias("y"))
     )
     smallest = both.groupBy("x").agg(F.least(F.min("y"), F.col("x")).alias("m"))
+    larger = both.where(F.col("y") > F.col("x"))
     return (
-        both.where(F.col("y") > F.col("x"))
-        .join(smallest, "x")
+        spread_join(larger, smallest, "x", "inner", busy_keys(larger, ["x"]))
         .select(F.col("y").alias("hi"), F.col("m").alias("lo"))
         .distinct()
     )
@@ -120,7 +121,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     """Connect a node and its smaller neighbours to the smallest of them."""
     smallest = edges.groupBy("hi").agg(F.min("lo").alias("m"))
     moved = (
-        edges.join(smallest, "hi")
+        spread_join(edges, smallest, "hi", "inner", busy_keys(edges, ["hi"]))
         .select(F.col("lo").alias("hi"), F.col("m").alias("lo"))
         .where(F.col("hi") != F.col("lo"))
     )
@@ -135,7 +136,8 @@ def retweet_communities(retweets: DataFrame, max_rounds: int = 200) -> DataFrame
     is linear in the edges, no node's neighbourhood is paired up, and the
     edge set converges to one star per component centred on its smallest id.
     A round is one job writing the new edge set and one comparing it with the
-    previous set (a full outer join counting unmatched edges).
+    previous set (a full outer join counting unmatched edges). The links of a
+    user with very many neighbours are dealt over several tasks.
     """
     spark = retweets.sparkSession
     rounds = Rounds(spark, "communities")
@@ -180,7 +182,8 @@ def message_distances(retweets: DataFrame, message_users: DataFrame, max_rounds:
     before. Depth is unbounded (``max_rounds=None``); the search stops when a
     frontier is empty, which it must, as every round reaches new pairs.
     Every frontier is written once; the pairs seen so far are the union of the
-    written frontiers. Returns (USER_ID, MESSAGE_ID, dist).
+    written frontiers. The edges of a user whose message very many subscribers
+    took are dealt over several tasks. Returns (USER_ID, MESSAGE_ID, dist).
     """
     spark = retweets.sparkSession
     rounds = Rounds(spark, "cascade_distances")
@@ -190,19 +193,20 @@ def message_distances(retweets: DataFrame, message_users: DataFrame, max_rounds:
         .select("USER_ID", "MESSAGE_ID")
         .distinct()
     )
-    hops = rounds.save(
+    edges = (
         retweets.where(F.col("USER_ID").isNotNull() & F.col("SUBSCRIBER_ID").isNotNull() & m.isNotNull())
         .select("USER_ID", "SUBSCRIBER_ID", "MESSAGE_ID")
         .distinct()
-        .join(owners.select("MESSAGE_ID").distinct(), "MESSAGE_ID", "left_semi")
     )
+    owned = owners.select("MESSAGE_ID").distinct()
+    hops = rounds.save(spread_join(edges, owned, "MESSAGE_ID", "left_semi", busy_keys(retweets, ["MESSAGE_ID"])))
+    busy = busy_keys(hops, ["USER_ID", "MESSAGE_ID"])
     frontier = rounds.save(owners.withColumn("dist", F.lit(0)))
     seen = frontier
     depths = itertools.count(1) if max_rounds is None else range(1, max_rounds + 1)
     for depth in depths:
         reached = (
-            frontier.select("USER_ID", "MESSAGE_ID")
-            .join(hops, ["USER_ID", "MESSAGE_ID"])
+            spread_join(hops, frontier.select("USER_ID", "MESSAGE_ID"), ["USER_ID", "MESSAGE_ID"], "inner", busy)
             .select(F.col("SUBSCRIBER_ID").alias("USER_ID"), "MESSAGE_ID")
             .distinct()
             .join(seen.select("USER_ID", "MESSAGE_ID"), ["USER_ID", "MESSAGE_ID"], "left_anti")
@@ -224,9 +228,9 @@ def waved_edges(retweets: DataFrame, message_users: DataFrame) -> DataFrame:
     Rows reached from no owner are left out; repeated rows stay repeated.
     """
     dist = message_distances(retweets, message_users)
-    return retweets.join(dist, ["USER_ID", "MESSAGE_ID"], "inner").withColumn(
-        "wave", (F.col("dist") + 1).cast("int")
-    )
+    pair = ["USER_ID", "MESSAGE_ID"]
+    joined = spread_join(retweets, dist, pair, "inner", busy_keys(retweets, pair), deal_by=F.monotonically_increasing_id())
+    return joined.withColumn("wave", (F.col("dist") + 1).cast("int"))
 
 
 def retweet_waves(retweets: DataFrame, message_users: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockwave.functions.columns import MS_PER_DAY, day_of, mean_from_parts, twice_rounded_mean
-from stockwave.functions.frames import prior_max, spread_join
+from stockwave.functions.frames import busy_keys, prior_max, spread_join
 
 # Default moment of the as-of report: 2026-10-31 00:00 UTC.
 DEFAULT_AS_OF_MS = 1_793_404_800_000
@@ -250,8 +250,9 @@ def reading_anomalies(amounts: DataFrame, min_readings: int = 10, sigmas: float
         .where((F.col("_n") >= min_readings) & (F.col("sd") > 0))
         .drop("_n")
     )
+    busy = busy_keys(known, ["positionId"])
     return (
-        spread_join(known, stats, "positionId", "inner")
+        spread_join(known, stats, "positionId", "inner", busy, deal_by=F.monotonically_increasing_id())
         .where(F.abs(value - F.col("mean")) > F.lit(sigmas) * F.col("sd"))
         .select("positionId", "eventTime", "amount", "mean", "sd")
     )

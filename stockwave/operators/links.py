@@ -2,7 +2,7 @@
 
 Candidates are exposures: subscriber s retweeted a message owned by user u
 from someone else, but has never retweeted from u directly. Each exposure
-edge yields one candidate row (an edge joined to its message's owners), so
+edge yields one candidate row per owner of its message, so
 candidate generation is linear in the edges and never pairs up a user's
 neighbours.
 
@@ -22,20 +22,24 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockwave.functions.frames import busy_keys, spread_join
+from stockwave.plans.storage import Rounds
+
 FEATURES = ["f_exposures", "f_messages", "f_user_out", "f_subscriber_in", "f_reverse"]
 HIDDEN_SHARE = 5  # one pair in five is hidden when learning
 SEED = 7
 
 
 def _edges(retweets: DataFrame, users: DataFrame) -> DataFrame:
+    """Retweets between two different known users, as counts of distinct (user, subscriber, message), written once."""
     known = users.where(F.col("USER_ID").isNotNull()).select("USER_ID").distinct()
+    subscribers = known.withColumnRenamed("USER_ID", "SUBSCRIBER_ID")
     u, s = F.col("USER_ID"), F.col("SUBSCRIBER_ID")
-    return (
-        retweets.where(u.isNotNull() & s.isNotNull() & (u != s))
-        .join(known, "USER_ID", "left_semi")
-        .join(known.withColumnRenamed("USER_ID", "SUBSCRIBER_ID"), "SUBSCRIBER_ID", "left_semi")
-        .select("USER_ID", "SUBSCRIBER_ID", "MESSAGE_ID")
-    )
+    rows = retweets.where(u.isNotNull() & s.isNotNull() & (u != s))
+    edges = rows.groupBy("USER_ID", "SUBSCRIBER_ID", "MESSAGE_ID").agg(F.count(F.lit(1)).alias("copies"))
+    of_users = spread_join(edges, known, "USER_ID", "left_semi", busy_keys(rows, ["USER_ID"]))
+    both = spread_join(of_users, subscribers, "SUBSCRIBER_ID", "left_semi", busy_keys(rows, ["SUBSCRIBER_ID"]))
+    return Rounds(retweets.sparkSession, "link_edges").save(both)
 
 
 def candidate_features(edges: DataFrame, message_users: DataFrame) -> DataFrame:
@@ -45,36 +49,35 @@ def candidate_features(edges: DataFrame, message_users: DataFrame) -> DataFrame:
         .select(F.col("USER_ID").alias("OWNER_ID"), "MESSAGE_ID")
         .distinct()
     )
+    messages = edges.where(F.col("MESSAGE_ID").isNotNull())
     exposed = (
-        edges.where(F.col("MESSAGE_ID").isNotNull())
-        .join(owners, "MESSAGE_ID")
+        spread_join(messages, owners, "MESSAGE_ID", "inner", busy_keys(messages, ["MESSAGE_ID"]))
         .where((F.col("OWNER_ID") != F.col("USER_ID")) & (F.col("OWNER_ID") != F.col("SUBSCRIBER_ID")))
         .groupBy(F.col("OWNER_ID").alias("USER_ID"), "SUBSCRIBER_ID")
-        .agg(F.count(F.lit(1)).alias("exposures"), F.countDistinct("MESSAGE_ID").alias("messages"))
+        .agg(F.sum("copies").alias("exposures"), F.countDistinct("MESSAGE_ID").alias("messages"))
     )
-    direct = edges.groupBy("USER_ID", "SUBSCRIBER_ID").agg(F.count(F.lit(1)).alias("_direct"))
+    direct = edges.groupBy("USER_ID", "SUBSCRIBER_ID").agg(F.sum("copies").alias("_direct"))
     reverse = direct.select(
         F.col("SUBSCRIBER_ID").alias("USER_ID"), F.col("USER_ID").alias("SUBSCRIBER_ID"), F.col("_direct").alias("_rev")
     )
-    out_deg = edges.groupBy("USER_ID").agg(F.count(F.lit(1)).alias("_out"))
-    in_deg = edges.groupBy("SUBSCRIBER_ID").agg(F.count(F.lit(1)).alias("_in"))
+    out_deg = edges.groupBy("USER_ID").agg(F.sum("copies").alias("_out"))
+    in_deg = edges.groupBy("SUBSCRIBER_ID").agg(F.sum("copies").alias("_in"))
+    candidates = Rounds(edges.sparkSession, "link_candidates").save(
+        exposed.join(direct, ["USER_ID", "SUBSCRIBER_ID"], "left_anti").join(reverse, ["USER_ID", "SUBSCRIBER_ID"], "left")
+    )
+    with_out = spread_join(candidates, out_deg, "USER_ID", "left", busy_keys(candidates, ["USER_ID"]))
+    with_both = spread_join(with_out, in_deg, "SUBSCRIBER_ID", "left", busy_keys(candidates, ["SUBSCRIBER_ID"]))
     zero = F.lit(0)
-    return (
-        exposed.join(direct, ["USER_ID", "SUBSCRIBER_ID"], "left_anti")
-        .join(reverse, ["USER_ID", "SUBSCRIBER_ID"], "left")
-        .join(out_deg, "USER_ID", "left")
-        .join(in_deg, "SUBSCRIBER_ID", "left")
-        .select(
-            "USER_ID",
-            "SUBSCRIBER_ID",
-            "exposures",
-            "messages",
-            F.log1p("exposures").alias("f_exposures"),
-            F.log1p("messages").alias("f_messages"),
-            F.log1p(F.coalesce("_out", zero)).alias("f_user_out"),
-            F.log1p(F.coalesce("_in", zero)).alias("f_subscriber_in"),
-            F.log1p(F.coalesce("_rev", zero)).alias("f_reverse"),
-        )
+    return with_both.select(
+        "USER_ID",
+        "SUBSCRIBER_ID",
+        "exposures",
+        "messages",
+        F.log1p("exposures").alias("f_exposures"),
+        F.log1p("messages").alias("f_messages"),
+        F.log1p(F.coalesce("_out", zero)).alias("f_user_out"),
+        F.log1p(F.coalesce("_in", zero)).alias("f_subscriber_in"),
+        F.log1p(F.coalesce("_rev", zero)).alias("f_reverse"),
     )
 
 
@@ -84,7 +87,10 @@ def _hidden(pair_user: F.Column, pair_sub: F.Column) -> F.Column:
 
 def learning_set(retweets: DataFrame, message_users: DataFrame, users: DataFrame) -> DataFrame:
     """Candidates of the graph without its hidden pairs, labelled 1 if the pair was hidden."""
-    edges = _edges(retweets, users)
+    return _learning_set(_edges(retweets, users), message_users)
+
+
+def _learning_set(edges: DataFrame, message_users: DataFrame) -> DataFrame:
     hidden = _hidden(F.col("USER_ID"), F.col("SUBSCRIBER_ID"))
     visible = edges.where(~hidden)
     hidden_pairs = edges.where(hidden).select("USER_ID", "SUBSCRIBER_ID").distinct().withColumn("label", F.lit(1.0))
@@ -124,8 +130,9 @@ def retweet_link_prediction(retweets: DataFrame, message_users: DataFrame, users
     With nothing to learn from (no candidates once pairs are hidden) there is
     no model, and candidates get no score.
     """
-    candidates = candidate_features(_edges(retweets, users), message_users)
-    learning = learning_set(retweets, message_users, users)
+    edges = _edges(retweets, users)
+    candidates = candidate_features(edges, message_users)
+    learning = _learning_set(edges, message_users)
     if learning.isEmpty():
         return candidates.select(
             "USER_ID", "SUBSCRIBER_ID", "exposures", "messages", F.lit(None).cast("double").alias("score")

@@ -9,7 +9,7 @@ over many tasks. No window is partitioned by a group of copies.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockwave.functions.frames import expand_counts, spread_join
+from stockwave.functions.frames import busy_keys, expand_counts, spread_join
 
 READING_COLUMNS = ["positionId", "amount", "eventTime"]
 EDGE_COLUMNS = ["USER_ID", "SUBSCRIBER_ID", "MESSAGE_ID"]
@@ -28,16 +28,15 @@ def validate_readings(amounts: DataFrame, positions: DataFrame) -> DataFrame:
     pass, as do different amounts at the same time.
     """
     known = _known_ids(positions, "positionId", "positionId").withColumn("_known", F.lit(True))
-    flagged = spread_join(amounts, known, "positionId", "left")
+    distinct = amounts.groupBy(*READING_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
+    flagged = spread_join(distinct, known, "positionId", "left", busy_keys(amounts, ["positionId"]))
     problem = (
         F.when(F.col("positionId").isNull(), "null_position")
         .when(F.col("eventTime").isNull(), "null_time")
         .when(F.col("amount").isNull(), "null_amount")
         .when(F.col("_known").isNull(), "unknown_position")
     )
-    counted = flagged.select(*READING_COLUMNS, problem.alias("problem")).groupBy(
-        *READING_COLUMNS, "problem"
-    ).agg(F.count(F.lit(1)).alias("_n"))
+    counted = flagged.select(*READING_COLUMNS, problem.alias("problem"), "_n")
     failing = counted.where(F.col("problem").isNotNull())
     clean = counted.where(F.col("problem").isNull())
     first_copies = clean.select(*READING_COLUMNS, "problem")
@@ -56,7 +55,9 @@ def orphan_readings(amounts: DataFrame, positions: DataFrame) -> DataFrame:
     """Readings, as stored, whose known positionId has no positions row."""
     ids = _known_ids(positions, "positionId", "positionId")
     known = amounts.where(F.col("positionId").isNotNull())
-    return spread_join(known, ids, "positionId", "left_anti").select(*READING_COLUMNS)
+    busy = busy_keys(known, ["positionId"])
+    orphans = spread_join(known, ids, "positionId", "left_anti", busy, deal_by=F.monotonically_increasing_id())
+    return orphans.select(*READING_COLUMNS)
 
 
 def positions_without_readings(positions: DataFrame, amounts: DataFrame) -> DataFrame:
@@ -84,52 +85,39 @@ def duplicate_position_ids(positions: DataFrame) -> DataFrame:
 
 
 # The checks of retweet_reference_check, in report order.
-RETWEET_CHECKS = [
-    "null_user",
-    "null_subscriber",
-    "null_message",
-    "unknown_user",
-    "unknown_subscriber",
-    "unknown_message",
-    "self_retweet",
-    "repeat",
-]
-
-
 def retweet_reference_check(retweets: DataFrame, users: DataFrame, messages: DataFrame) -> DataFrame:
     """Number of retweet rows failing each reference or shape check; all eight checks always listed.
 
-    Edges are first counted per distinct (USER_ID, SUBSCRIBER_ID, MESSAGE_ID),
-    so the reference joins run on distinct edges and a repeated edge is one row
-    with a count.
+    References are checked on row counts per id, combined before they are
+    shuffled, so no busy user's or message's rows meet in one task.
     """
-    edges = retweets.groupBy(*EDGE_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
-    user_ids = _known_ids(users, "USER_ID", "USER_ID").withColumn("_user_known", F.lit(True))
-    sub_ids = _known_ids(users, "USER_ID", "SUBSCRIBER_ID").withColumn("_sub_known", F.lit(True))
-    msg_ids = _known_ids(messages, "MESSAGE_ID", "MESSAGE_ID").withColumn("_msg_known", F.lit(True))
-    e = (
-        edges.transform(spread_join, user_ids, "USER_ID", "left")
-        .transform(spread_join, sub_ids, "SUBSCRIBER_ID", "left")
-        .transform(spread_join, msg_ids, "MESSAGE_ID", "left")
-    )
-    n = F.col("_n")
     u, s, m = F.col("USER_ID"), F.col("SUBSCRIBER_ID"), F.col("MESSAGE_ID")
+    n = F.col("_n")
 
-    def rows_where(cond):
-        return F.coalesce(F.sum(F.when(cond, n)), F.lit(0)).cast("bigint")
-
-    totals = e.agg(
-        rows_where(u.isNull()).alias("null_user"),
-        rows_where(s.isNull()).alias("null_subscriber"),
-        rows_where(m.isNull()).alias("null_message"),
-        rows_where(u.isNotNull() & F.col("_user_known").isNull()).alias("unknown_user"),
-        rows_where(s.isNotNull() & F.col("_sub_known").isNull()).alias("unknown_subscriber"),
-        rows_where(m.isNotNull() & F.col("_msg_known").isNull()).alias("unknown_message"),
-        rows_where(u.isNotNull() & s.isNotNull() & (u == s)).alias("self_retweet"),
-        F.coalesce(F.sum(n - 1), F.lit(0)).cast("bigint").alias("repeat"),
+    def total(rows):
+        return F.coalesce(F.sum(rows), F.lit(0)).cast("bigint")
+
+    def unknown(check, column, table, id_column):
+        counts = retweets.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
+        missing = counts.join(_known_ids(table, id_column, column), column, "left_anti")
+        return missing.agg(total(n).alias("rows")).select(F.lit(check).alias("check"), "rows")
+
+    shapes = {
+        "null_user": F.when(u.isNull(), n),
+        "null_subscriber": F.when(s.isNull(), n),
+        "null_message": F.when(m.isNull(), n),
+        "self_retweet": F.when(u == s, n),
+        "repeat": n - 1,
+    }
+    edges = retweets.groupBy(*EDGE_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
+    pairs = ", ".join(f"'{c}', `{c}`" for c in shapes)
+    return (
+        edges.agg(*[total(rows).alias(check) for check, rows in shapes.items()])
+        .select(F.expr(f"stack({len(shapes)}, {pairs}) AS (check, rows)"))
+        .union(unknown("unknown_user", "USER_ID", users, "USER_ID"))
+        .union(unknown("unknown_subscriber", "SUBSCRIBER_ID", users, "USER_ID"))
+        .union(unknown("unknown_message", "MESSAGE_ID", messages, "MESSAGE_ID"))
     )
-    pairs = ", ".join(f"'{c}', `{c}`" for c in RETWEET_CHECKS)
-    return totals.select(F.expr(f"stack({len(RETWEET_CHECKS)}, {pairs}) AS (check, rows)"))
 
 
 # Expected results as DuckDB SQL over views named after the tables.

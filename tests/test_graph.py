@@ -1,11 +1,13 @@
 """Graph jobs against brute-force versions on the sf0.01 retweet graph."""
 
 from collections import defaultdict, deque
+from functools import partial
 
 import numpy as np
 import pytest
 
-from stockwave.operators import graph
+from stockwave.functions.frames import busy_keys
+from stockwave.operators import graph, links
 from stockwave.sources.tables import read_table, table_path
 
 
@@ -121,3 +123,27 @@ def test_communities_on_several_components(spark):
     want.update({i: 2 for i in range(20, 41)})
     want[2] = 2
     assert got == want
+
+
+def test_busy_users_and_messages_change_no_result(spark, monkeypatch):
+    # User 1 is taken from by everybody, message 5 goes everywhere, and rows repeat.
+    rows = [(1, s, 5) for s in range(2, 12)] * 2 + [(s, s + 1, 5) for s in range(2, 11)] + [(20, 21, 6), (21, 1, 6), (2, 21, 7)]
+    retweets = spark.createDataFrame(rows, "USER_ID long, SUBSCRIBER_ID long, MESSAGE_ID long")
+    owners = spark.createDataFrame([(1, 5), (3, 5), (20, 6)], "USER_ID long, MESSAGE_ID long")
+    users = spark.createDataFrame([(u,) for u in range(1, 22)], "USER_ID long")
+
+    def results():
+        edges = links._edges(retweets, users)
+        jobs = [
+            graph.retweet_communities(retweets),
+            graph.retweet_waves(retweets, owners),
+            graph.cascade_reach(retweets, owners),
+            links.candidate_features(edges, owners),
+        ]
+        return [sorted(map(str, job.collect())) for job in jobs]
+
+    plain = results()
+    assert all(plain)
+    for module in (graph, links):
+        monkeypatch.setattr(module, "busy_keys", partial(busy_keys, task_rows=2))
+    assert results() == plain
