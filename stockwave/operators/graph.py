@@ -135,7 +135,7 @@ def retweet_communities(retweets: DataFrame, max_rounds: int = 200) -> DataFrame
     "Connected Components in MapReduce and Beyond" (SoCC 2014): every round
     is linear in the edges, no node's neighbourhood is paired up, and the
     edge set converges to one star per component centred on its smallest id.
-    A round is one job writing the new edge set and one comparing it with the
+    A round writes the edges after each of the two steps and compares them with the
     previous set (a full outer join counting unmatched edges). The links of a
     user with very many neighbours are dealt over several tasks.
     """
@@ -154,7 +154,9 @@ def retweet_communities(retweets: DataFrame, max_rounds: int = 200) -> DataFrame
         .distinct()
     )
     for _ in range(max_rounds):
-        nxt = rounds.save(_small_star(_large_star(edges)))
+        large = rounds.save(_large_star(edges))
+        nxt = rounds.save(_small_star(large))
+        rounds.discard(large)
         settled = (
             nxt.withColumn("_new", F.lit(1))
             .join(edges.withColumn("_old", F.lit(1)), ["hi", "lo"], "full_outer")
