@@ -124,6 +124,14 @@ def test_dates_keep_the_order_they_were_read_in(spark):
     assert all(datetime.strptime(d, "%m/%d/%Y") for d in got[2:6])
 
 
+def test_long_runs_of_digits_and_labels_do_not_exhaust_the_stack(spark):
+    """All made up for the test: numbers and a host name far longer than real ones."""
+    texts = ["1" * 20_000, "12 " * 10_000 + "x", "a@b" + ".c" * 20_000, "1-" * 10_000 + "4111 1111 1111 1111"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = [r["n_replaced"] for r in pseudonyms.pseudonymise(rows, "key").orderBy("doc_id").collect()]
+    assert got == [0, 0, 1, 1]
+
+
 def test_repeated_passages_go_from_the_later_document(spark, docs):
     got = {r["doc_id"]: r for r in passages.remove_repeated_passages(spark, docs).collect()}
     assert got[4]["n_removed"] == got[4]["n_words"] == 120 and got[0]["n_removed"] == 0
