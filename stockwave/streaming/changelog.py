@@ -58,9 +58,12 @@ class Changelog:
             self._fold(batch.sparkSession, sink, batch_id - 1)
         batch.write.mode("overwrite").parquet(f"{sink}/{BATCH_COLUMN}={batch_id}")
 
-    def read(self, spark: SparkSession, sink: str) -> DataFrame:
-        """The changes that still count, without the batch they came from."""
-        return self.reduce(self._changes(spark, sink)).drop(BATCH_COLUMN)
+    def read(self, spark: SparkSession, sink: str, before: int | None = None) -> DataFrame:
+        """The changes that still count, without the batch they came from; only those before the newest batch if it is given."""
+        changes = self._changes(spark, sink)
+        if before is not None:
+            changes = changes.where(F.col(BATCH_COLUMN) < before)
+        return self.reduce(changes).drop(BATCH_COLUMN)
 
     def _changes(self, spark: SparkSession, sink: str) -> DataFrame:
         log = read_sink(spark, sink, self.schema)
