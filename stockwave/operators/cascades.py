@@ -220,16 +220,18 @@ def second_wave_by_originator(retweets: DataFrame) -> DataFrame:
 
 
 def message_retweet_counts(retweets: DataFrame) -> DataFrame:
-    """Per known message: edges, distinct subscribers and distinct senders."""
-    return (
-        retweets.where(F.col("MESSAGE_ID").isNotNull())
-        .groupBy("MESSAGE_ID")
-        .agg(
-            F.count(F.lit(1)).alias("retweets"),
-            F.countDistinct("SUBSCRIBER_ID").alias("subscribers"),
-            F.countDistinct("USER_ID").alias("senders"),
-        )
+    """Per known message: edges, distinct subscribers and distinct senders.
+
+    Subscribers and senders are counted apart: counting both at once would
+    take three rows for each edge, and a task would hold them all.
+    """
+    edges = retweets.where(F.col("MESSAGE_ID").isNotNull())
+    subscribers = (
+        edges.groupBy("MESSAGE_ID", "SUBSCRIBER_ID").agg(F.count(F.lit(1)).alias("_edges"))
+        .groupBy("MESSAGE_ID").agg(F.sum("_edges").alias("retweets"), F.count("SUBSCRIBER_ID").alias("subscribers"))
     )
+    senders = edges.select("MESSAGE_ID", "USER_ID").distinct().groupBy("MESSAGE_ID").agg(F.count("USER_ID").alias("senders"))
+    return subscribers.join(senders, "MESSAGE_ID")
 
 
 def top_retweeted_messages(retweets: DataFrame, messages: DataFrame, k: int = 10) -> DataFrame:
