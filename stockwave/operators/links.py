@@ -49,12 +49,13 @@ def candidate_features(edges: DataFrame, message_users: DataFrame) -> DataFrame:
         .select(F.col("USER_ID").alias("OWNER_ID"), "MESSAGE_ID")
         .distinct()
     )
-    messages = edges.where(F.col("MESSAGE_ID").isNotNull())
+    # Pairs with a direct edge are left out below, so here it does not matter from whom a subscriber took the message.
+    taken = edges.where(F.col("MESSAGE_ID").isNotNull()).groupBy("SUBSCRIBER_ID", "MESSAGE_ID").agg(F.sum("copies").alias("copies"))
     exposed = (
-        spread_join(messages, owners, "MESSAGE_ID", "inner", busy_keys(messages, ["MESSAGE_ID"]))
-        .where((F.col("OWNER_ID") != F.col("USER_ID")) & (F.col("OWNER_ID") != F.col("SUBSCRIBER_ID")))
+        spread_join(taken, owners, "MESSAGE_ID", "inner", busy_keys(taken, ["MESSAGE_ID"]))
+        .where(F.col("OWNER_ID") != F.col("SUBSCRIBER_ID"))
         .groupBy(F.col("OWNER_ID").alias("USER_ID"), "SUBSCRIBER_ID")
-        .agg(F.sum("copies").alias("exposures"), F.countDistinct("MESSAGE_ID").alias("messages"))
+        .agg(F.sum("copies").alias("exposures"), F.count(F.lit(1)).alias("messages"))
     )
     direct = edges.groupBy("USER_ID", "SUBSCRIBER_ID").agg(F.sum("copies").alias("_direct"))
     reverse = direct.select(
@@ -132,7 +133,8 @@ def retweet_link_prediction(retweets: DataFrame, message_users: DataFrame, users
     """
     edges = _edges(retweets, users)
     candidates = candidate_features(edges, message_users)
-    learning = _learning_set(edges, message_users)
+    found = _learning_set(edges, message_users).select("label", *FEATURES)
+    learning = Rounds(retweets.sparkSession, "link_learning").save(found)
     if learning.isEmpty():
         return candidates.select(
             "USER_ID", "SUBSCRIBER_ID", "exposures", "messages", F.lit(None).cast("double").alias("score")

@@ -3,8 +3,10 @@
 import math
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
+from stockwave import schemas
 from stockwave.operators import forecast, links
 from stockwave.sources.tables import read_table, table_path
 
@@ -83,3 +85,21 @@ def test_forecast_beats_the_last_reading_on_stored_readings(spark, sf001):
     )
     model_error, last_error = errors.agg(F.median("model"), F.median("last")).first()
     assert model_error < last_error
+
+
+def test_link_model_learns_from_a_written_table(spark, monkeypatch):
+    """Made-up graph: 60 subscribers took a message of user 1 from user 2. Learning passes over its rows many times."""
+    learned = []
+
+    class Recorder:
+        def fit(self, rows):
+            learned.append(rows)
+            raise InterruptedError
+
+    monkeypatch.setattr(links, "_pipeline", Recorder)
+    retweets = spark.createDataFrame([(2, s, 9) for s in range(3, 63)], schemas.RETWEETS)
+    owners = spark.createDataFrame([(1, 9)], schemas.MESSAGE_USERS)
+    users = spark.range(1, 63).withColumnRenamed("id", "USER_ID")
+    with pytest.raises(InterruptedError):
+        links.retweet_link_prediction(retweets, owners, users)
+    assert learned[0].count() > 0 and "Join" not in learned[0]._jdf.queryExecution().optimizedPlan().toString()
