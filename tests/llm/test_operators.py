@@ -166,11 +166,29 @@ def test_lines_of_97_percent_edit_similarity_are_repeats(spark):
         line = words(size, 1000 + n).split()
         changed = [f"new{k}" if k % 17 == 5 and k // 17 < edits else w for k, w in enumerate(line)]
         rows += [(len(rows), " ".join(line)), (len(rows) + 1, " ".join(changed))]
-        if 100 * edits <= 3 * size:
+        if 100 * edits <= 20 * size:
             similar.add(len(rows) - 1)
     got = lines.drop_repeated_lines(spark, spark.createDataFrame(rows, "doc_id long, text string")).where("text = ''").collect()
-    gone = {r["doc_id"] for r in got}
-    assert gone <= similar and len(gone) >= 0.9 * len(similar)
+    assert {r["doc_id"] for r in got} == similar
+
+
+def test_no_line_of_80_percent_edit_similarity_is_missed(spark):
+    draw = np.random.default_rng(8)
+    rows, similar = [], set()
+    for n in range(600):
+        size = 4 + n // 8
+        line = [f"w{n}x{k}" if k % 3 else "the" for k in range(size)]
+        changed, edits = list(line), min(size // 5 + n % 2, size - 1)
+        if n % 8 == 0:
+            changed, edits = [*line[: size // 2], "new", *line[size // 2 :]], 1
+        else:
+            for k in draw.choice(np.arange(size), edits, replace=False):
+                changed[k] = f"new{n}x{k}"
+        rows += [(2 * n, " ".join(line)), (2 * n + 1, " ".join(changed))]
+        if 100 * edits <= 20 * max(size, len(changed)):
+            similar.add(2 * n + 1)
+    got = lines.drop_repeated_lines(spark, spark.createDataFrame(rows, "doc_id long, text string")).where("n_lines_removed = 1").collect()
+    assert {r["doc_id"] for r in got} == similar
 
 
 def test_edits_agree_with_a_full_table():
