@@ -2,6 +2,7 @@
 
 import re
 import time
+import tracemalloc
 from datetime import datetime
 
 import numpy as np
@@ -257,6 +258,22 @@ def test_similar_lines_connect_as_all_pairs_do():
         assert [forests[0].root(i) for i in range(120)] == [forests[1].root(i) for i in range(120)]
 
 
+def test_lines_under_one_key_are_compared_in_little_memory():
+    counts, maps = np.full(2000, 20), np.zeros((2000, lines.WIDE_MAPS), np.uint64)
+    tracemalloc.start()
+    pairs = sum(len(others) for _, others in lines.may_be_similar(np.array([0, 2000]), counts, maps, 80))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert pairs == 2000 * 1999 // 2
+    assert peak < 64 << 20
+
+
+def test_connected_lines_are_not_compared_again():
+    words = [np.arange(10, dtype=np.uint64) for _ in range(4)]
+    links = lines.similar_lines(np.array([0, 4]), words, 80, groups=np.array([7, 7, 9, 9]))
+    assert len(links) == 1 and {i // 2 for i in links[0]} == {0, 1}
+
+
 def test_classifier_tells_held_out_junk_from_prose():
     junk = [re.sub(" ", " | ", words(30, s)) for s in range(100)]
     texts, good = pa.array([words(30, s + 500) for s in range(100)] + junk), np.arange(200) < 100
