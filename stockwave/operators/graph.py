@@ -8,7 +8,10 @@ costs at most one round.
 """
 
 import itertools
+from collections.abc import Callable
 
+import numpy as np
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,12 +20,90 @@ from stockwave.functions.frames import busy_keys, spread_join
 from stockwave.plans.storage import Rounds
 
 
+def _rank_steps(damping: float, sent_as: str) -> tuple[Callable, Callable, Callable]:
+    """The work of one block of users in a rank computation: describe its edges, do a round, name its ranks.
+
+    A block's edges go out as one number for each other user they reach,
+    always in the same order, so only the first message has to name those
+    users. Rows with the source -1 are what a block keeps for itself. The
+    functions carry all they use, so workers need not have this package.
+    """
+
+    def link(edges: pa.Table) -> pa.Table:
+        block, to, dst, w = (edges[name].to_numpy() for name in ("block", "to", "dst", "w"))
+        ids, place = np.unique(edges["id"].to_numpy(), return_inverse=True)
+        total = np.bincount(place, w)
+        order = np.lexsort((dst, to))
+        place, w, to, dst = place[order], w[order], to[order], dst[order]
+        another = np.concatenate([[True], dst[1:] != dst[:-1]])
+        begins = np.flatnonzero(another)
+        blocks, first = np.unique(to[begins], return_index=True)
+        reached = [part.tobytes() for part in np.split(dst[begins], first[1:])]
+        own = [place.astype(np.int32), w, total, another, blocks, first]
+        return pa.table({
+            "to": pa.array([block[0], *blocks], pa.int64()),
+            "source": pa.array([-1] + [block[0]] * len(blocks), pa.int64()),
+            "ids": pa.array([ids.tobytes(), *reached], pa.binary()),
+            "links": pa.array([[part.tobytes() for part in own]] + [None] * len(blocks), pa.list_(pa.binary())),
+        })
+
+    def numbers(column: pa.ChunkedArray, kind: str) -> np.ndarray:
+        return np.frombuffer(b"".join(column.to_pylist()), kind)
+
+    def users(linked: pa.Table) -> tuple[np.ndarray, np.ndarray, int, list[bytes] | None]:
+        """The block's users in order, where each id of its rows stands among them, how many of these ids endorse others, and its links."""
+        linked = linked.sort_by("source")
+        ids, place = np.unique(numbers(linked["ids"], "i8"), return_inverse=True)
+        if linked["source"][0].as_py() != -1:
+            return ids, place, 0, None
+        return ids, place, len(linked["ids"][0].as_py()) // 8, linked["links"][0].as_py()
+
+    def advance(n: int, dangling: float) -> Callable[[pa.Table, pa.Table], pa.Table]:
+        def one_round(sent: pa.Table, linked: pa.Table) -> pa.Table:
+            block = linked["to"][0].as_py()
+            ids, place, endorsing, links = users(linked)
+            rank, change = np.ones(len(ids)), 1.0
+            if sent.num_rows:
+                sent = sent.sort_by("source")
+                old = np.frombuffer(sent["values"][0].as_py())
+                received = np.bincount(place[endorsing:], numbers(sent["values"][1:], sent_as), len(ids))
+                rank = 1 - damping + damping * (received + dangling / n)
+                change = float(np.max(np.abs(rank - old) / rank))
+            silent = np.ones(len(ids), bool)
+            silent[place[:endorsing]] = False
+            to, values = [block], [rank.tobytes()]
+            if links:
+                at, w, total, another, blocks, first = (np.frombuffer(part, kind) for part, kind in zip(links, ("i4", "i8", "f8", "?", "i8", "i8")))
+                given = np.add.reduceat((rank[place[:endorsing]] / total)[at] * w, np.flatnonzero(another)).astype(sent_as)
+                to, values = [block, *blocks], [*values, *(part.tobytes() for part in np.split(given, first[1:]))]
+            rest = [None] * (len(to) - 1)
+            return pa.table({
+                "to": pa.array(to, pa.int64()),
+                "source": pa.array([-1] + [block] * len(rest), pa.int64()),
+                "values": pa.array(values, pa.binary()),
+                "users": pa.array([len(ids), *rest], pa.int64()),
+                "change": pa.array([change, *rest], pa.float64()),
+                "dangling": pa.array([float(rank[silent].sum()), *rest], pa.float64()),
+            })
+
+        return one_round
+
+    def name(n: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+        def ranks(sent: pa.Table, linked: pa.Table) -> pa.Table:
+            return pa.table({"USER_ID": users(linked)[0], "rank": np.frombuffer(sent["values"][0].as_py()) / n})
+
+        return ranks
+
+    return link, advance, name
+
+
 def user_influence_rank(
     retweets: DataFrame,
     damping: float = 0.85,
     tolerance: float = 1e-6,
     max_rounds: int = 500,
     rounds_per_cut: int = 4,
+    block_edges: int = 2_000_000,
 ) -> DataFrame:
     """PageRank of users, where a subscriber retweeting from a user endorses that user.
 
@@ -33,72 +114,45 @@ def user_influence_rank(
     ``tolerance`` relative to itself; the result then lies within about
     ``tolerance * damping / (1 - damping)`` of the fixed point.
 
-    Edges, nodes and ranks are hash-partitioned by node id and kept in memory
-    (spilling to disk), so a round joins them without moving them and has a
-    single shuffle: the rank each user receives. The round's one action
-    returns the largest relative change and the rank mass of users that
-    endorse nobody. Every ``rounds_per_cut`` rounds the ranks are written to
-    the shared folder and read back, which bounds what a lost executor must
-    recompute.
+    Users are dealt by a hash over blocks of about ``block_edges`` edges, which
+    stay in memory (or on disk). In a round, a block sends each other block one
+    packed number for every user there that its own users endorse: 4 bytes, or
+    8 for a tolerance below 1e-6. The round's one action returns the largest
+    relative change and the rank mass of users that endorse nobody. Every
+    ``rounds_per_cut`` rounds what was sent is written to the shared folder and
+    read back, which bounds what a lost executor must recompute.
     """
     spark = retweets.sparkSession
     rounds = Rounds(spark, "influence_rank")
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     keep = StorageLevel.MEMORY_AND_DISK
+    link, advance, name = _rank_steps(damping, "f4" if tolerance >= 1e-6 else "f8")
+    blocks = F.lit(1 + retweets.count() // block_edges)
     u, s = F.col("USER_ID"), F.col("SUBSCRIBER_ID")
     weights = (
         retweets.where(u.isNotNull() & s.isNotNull() & (u != s))
-        .groupBy(s.alias("id"), u.alias("dst"))
+        .groupBy(s.cast("long").alias("id"), u.cast("long").alias("dst"))
         .agg(F.count(F.lit(1)).alias("w"))
+        .withColumns({"block": F.pmod(F.xxhash64("id"), blocks), "to": F.pmod(F.xxhash64("dst"), blocks)})
     )
-    out_weight = weights.groupBy("id").agg(F.sum("w").alias("total"))
-    edges = rounds.save(weights.join(out_weight, "id").select("id", "dst", (F.col("w") / F.col("total")).alias("share")))
-    edges = edges.repartition(parts, "id").persist(keep)
-    nodes = rounds.save(
-        edges.select("id")
-        .union(edges.select(F.col("dst").alias("id")))
-        .distinct()
-        .join(out_weight.select("id", F.lit(False).alias("dangling")), "id", "left")
-        .select("id", F.coalesce("dangling", F.lit(True)).alias("dangling"))
-    )
-    nodes = nodes.repartition(parts, "id").persist(keep)
-    n, dangling_count = nodes.agg(F.count(F.lit(1)), F.count(F.when(F.col("dangling"), 1))).first()
-    if n == 0:
-        return nodes.select(F.col("id").alias("USER_ID"), F.lit(0.0).alias("rank"))
-    ranks = nodes.withColumn("rank", F.lit(1.0 / n))
-    dangling_mass = dangling_count / n
-    base = (1.0 - damping) / n
-    for done in range(1, max_rounds + 1):
-        received = (
-            edges.join(ranks.select("id", "rank"), "id")
-            .groupBy(F.col("dst").alias("id"))
-            .agg(F.sum(F.col("rank") * F.col("share")).alias("received"))
-        )
-        spread = F.lit(dangling_mass / n)
-        new = nodes.join(received, "id", "left").select(
-            "id",
-            "dangling",
-            (F.lit(base) + F.lit(damping) * (F.coalesce("received", F.lit(0.0)) + spread)).alias("rank"),
-        )
-        if done % rounds_per_cut == 0:
-            new = rounds.save(new).repartition(parts, "id")
-        new = new.persist(keep)
-        change, dangling_mass = (
-            new.join(ranks.select("id", F.col("rank").alias("old")), "id")
-            .agg(
-                F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank")),
-                F.coalesce(F.sum(F.when(F.col("dangling"), F.col("rank"))), F.lit(0.0)),
-            )
-            .first()
-        )
-        ranks.unpersist()
-        ranks = new
-        if change < tolerance:
+    linked = weights.groupBy("block").applyInArrow(link, "to long, source long, ids binary, links array<binary>")
+    linked = linked.repartition(parts, "to").sortWithinPartitions("to").persist(keep)
+    schema = "to long, source long, values binary, users long, change double, dangling double"
+    sent = spark.createDataFrame([], schema)
+    n, dangling = 0, 0.0
+    for done in range(max_rounds + 1):  # the first time, every user starts with the same rank
+        new = sent.groupBy("to").cogroup(linked.groupBy("to")).applyInArrow(advance(n, dangling), schema)
+        new = rounds.save(new) if done and done % rounds_per_cut == 0 else new.persist(keep)
+        n, change, dangling = new.agg(F.sum("users"), F.max("change"), F.sum("dangling")).first()
+        sent.unpersist()
+        sent = new
+        if n is None or change < tolerance:
             break
     else:
         raise RuntimeError(f"influence rank did not converge to {tolerance} in {max_rounds} rounds")
-    result = rounds.save(ranks.select(F.col("id").alias("USER_ID"), "rank"))
-    for cached in (ranks, edges, nodes):
+    own = sent.where(F.col("source") == -1).groupBy("to").cogroup(linked.groupBy("to"))
+    result = rounds.save(own.applyInArrow(name(n), "USER_ID long, rank double"))
+    for cached in (sent, linked):
         cached.unpersist()
     return result
 

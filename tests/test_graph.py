@@ -4,6 +4,7 @@ from collections import defaultdict, deque
 from functools import partial
 
 import numpy as np
+import pyarrow.compute as pc
 import pytest
 
 from stockwave.functions.frames import busy_keys
@@ -21,8 +22,9 @@ def edge_rows(retweets):
     return [tuple(r) for r in retweets.collect()]
 
 
-def test_influence_rank_solves_the_pagerank_equation(spark, retweets, edge_rows):
-    got = {r.USER_ID: r.rank for r in graph.user_influence_rank(retweets).collect()}
+@pytest.mark.parametrize("options", [{}, {"block_edges": 3_000, "tolerance": 1e-8}])
+def test_influence_rank_solves_the_pagerank_equation(spark, retweets, edge_rows, options):
+    got = {r.USER_ID: r.rank for r in graph.user_influence_rank(retweets, **options).collect()}
     edges = [(s, u) for u, s, _ in edge_rows if u is not None and s is not None and u != s]
     nodes = sorted({x for e in edges for x in e})
     index = {v: i for i, v in enumerate(nodes)}
@@ -48,6 +50,17 @@ def test_influence_rank_solves_the_pagerank_equation(spark, retweets, edge_rows)
     assert all(abs(got[v] - rank[index[v]]) <= 1e-4 * rank[index[v]] for v in nodes)
 
 
+def test_influence_rank_sends_less_than_a_row_for_each_edge(spark):
+    edges = spark.range(40_000).selectExpr("id % 200 as USER_ID", "200 + id div 200 as SUBSCRIBER_ID", "id as MESSAGE_ID")
+    link, advance, _ = graph._rank_steps(0.85, "f4")
+    table = edges.selectExpr("0L as block", "SUBSCRIBER_ID as id", "USER_ID % 2 as to", "USER_ID as dst", "1L as w").toArrow()
+    linked = link(table)
+    of_first = linked.filter(pc.equal(linked["to"], 0))
+    sent = advance(0, 0.0)(linked.schema.empty_table(), of_first)
+    shared = sent.filter(pc.not_equal(sent["source"], -1))
+    assert sum(len(v.as_py()) for v in shared["values"]) == 4 * 200  # a number for each user reached, not for each of 40,000 edges
+
+
 def test_communities_match_union_find(spark, retweets, edge_rows):
     got = {r.USER_ID: r.component for r in graph.retweet_communities(retweets).collect()}
     parent = {}
